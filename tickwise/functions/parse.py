@@ -17,19 +17,34 @@ def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
+# Decimal number text: optional sign, digits with an optional fraction (or a bare
+# fraction), optional exponent; surrounding blanks are allowed, as Spark's casts trim them.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+
+
 def decimal_value(c: Column) -> Column:
     """Text read as an exact decimal, or null.  Rejects NaN, infinities and hex forms."""
     return _try_cast(c, _DECIMAL)
 
 
 def to_double(c: Column) -> Column:
-    """Decimal text to DOUBLE; anything that is not a decimal number gives null."""
-    return decimal_value(c).cast("double")
+    """Decimal text to DOUBLE; anything that is not a decimal number gives null.
+
+    The pattern test rejects what a bare double cast would accept ('NaN',
+    'Infinity', '12d', hex) and is cheaper than a failing cast on empty fields.
+    """
+    return F.when(c.rlike(DECIMAL_TEXT), _try_cast(c, "double"))
 
 
 def to_bigint(c: Column) -> Column:
-    """Decimal text to BIGINT, keeping the integer part ('12.7' is 12)."""
-    return _try_cast(decimal_value(c), "bigint")
+    """Decimal text to BIGINT, keeping the integer part ('12.7' is 12).
+
+    Whole numbers take a direct cast; only fractional text goes through an exact decimal.
+    """
+    return F.when(c.rlike(INTEGER_TEXT), _try_cast(c, "bigint")).when(
+        c.rlike(DECIMAL_TEXT), _try_cast(decimal_value(c), "bigint")
+    )
 
 
 def epoch_text_to_timestamp(c: Column) -> Column:

@@ -11,19 +11,29 @@ from tickwise.schema import ENVELOPE_SCHEMA, FRAME_FIELDS, TICK_COLUMNS
 _EXACT_TIMESTAMP = "timestamp decimal(38,18)"
 
 
-def _envelope_columns(value) -> tuple:
-    """(timestamp text, message) of a JSON envelope; both null if it is not a JSON object.
+def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records with the envelope parsed once: ``partition, offset, kafka_ts, env, value_text`` (+ ``keep``)."""
+    text = F.col("value").cast("string")
+    return records.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("kafka_ts"),
+        F.from_json(text, ENVELOPE_SCHEMA).alias("env"),
+        text.alias("value_text"),
+        *keep,
+    )
+
+
+def _timestamp_text() -> F.Column:
+    """The envelope's timestamp member as text, exact for JSON numbers too.
 
     A JSON-number timestamp comes back from the string parse in exponent form with
     double precision.  Those rows (and only those: the branch is evaluated lazily)
     are parsed once more with an exact decimal type, so no digit is lost.
     """
-    text = value.cast("string")
-    env = F.from_json(text, ENVELOPE_SCHEMA)
-    ts = env.getField("timestamp")
-    exact = F.from_json(text, _EXACT_TIMESTAMP).getField("timestamp").cast("string")
-    ts_text = F.when(ts.rlike("[eE]"), F.coalesce(exact, ts)).otherwise(ts)
-    return ts_text, env.getField("message")
+    ts = F.col("env.timestamp")
+    exact = F.from_json(F.col("value_text"), _EXACT_TIMESTAMP).getField("timestamp").cast("string")
+    return F.when(ts.rlike("[eE]"), F.coalesce(exact, ts)).otherwise(ts)
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
@@ -31,39 +41,41 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
     Repeated copies of one (partition, offset) are not removed here; see ``distinct_records``.
     """
-    ts_text, message = _envelope_columns(F.col("value"))
-    return records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("kafka_ts"),
-        ts_text.alias("timestamp"),
-        message.alias("message"),
+    return _parsed(records).select(
+        "partition", "offset", "kafka_ts", _timestamp_text().alias("timestamp"), F.col("env.message").alias("message")
     )
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset).  Copies under one offset are identical, so any may stay."""
-    return df.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
+
+    The log promises that records sharing (partition, offset) are identical
+    copies, and decoding is deterministic, so whole-row ``distinct`` removes
+    exactly the copies.  It plans as a hash aggregate with map-side combining,
+    where de-duplicating on the two key columns alone would sort every row.
+    Callers project to the columns they need first, so the shuffle stays narrow.
+    """
+    return df.distinct()
 
 
 def split_frames(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each record's envelope once and split its frame on '|'.
 
     Output: ``partition, offset, kafka_ts, ts_text, message, fields`` (+ ``keep``).
-    The decode sits under a generator (``inline``), which stops the optimizer from
-    copying the JSON parse and split into every filter pushed above it.
+    The parse happens in a projection below a generator (``inline``); the
+    generator stops the optimizer from copying the JSON parse and split into
+    every filter pushed above it, and nothing in it is evaluated twice.
     """
-    ts_text, message = _envelope_columns(F.col("value"))
     parts = F.struct(
         F.col("partition").alias("partition"),
         F.col("offset").alias("offset"),
-        F.col("timestamp").alias("kafka_ts"),
-        ts_text.alias("ts_text"),
-        message.alias("message"),
-        F.split(message, r"\|", -1).alias("fields"),
+        F.col("kafka_ts").alias("kafka_ts"),
+        _timestamp_text().alias("ts_text"),
+        F.col("env.message").alias("message"),
+        F.split(F.col("env.message"), r"\|", -1).alias("fields"),
         *[F.col(k).alias(k) for k in keep],
     )
-    return records.select(F.inline(F.array(parts)))
+    return _parsed(records, keep).select(F.inline(F.array(parts)))
 
 
 def is_quote_frame(message) -> F.Column:

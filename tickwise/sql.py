@@ -1,3 +1,282 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them."""
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each constant reads the input tables registered as views under their own names
+(``feed_records``, ``symbol_dictionary``, ``watchlist``, ``socket_frames``) and
+computes a job's result with no shared parsing code, so tests can compare the
+Spark job against it.  Lists are 1-based in DuckDB, so frame field ``i`` is
+``f[i + 1]``.
+"""
+
+from __future__ import annotations
+
+from tickwise.schema import FRAME_FIELDS, TICK_COLUMNS
+
+_DEC = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+_INT = r"'^\s*[+-]?\d+\s*$'"
+
+
+def _typed(i: int, kind: str) -> str:
+    f = f"f[{i + 1}]"
+    if kind == "double":
+        return f"CASE WHEN regexp_matches({f}, {_DEC}) THEN TRY_CAST(trim({f}) AS DOUBLE) END"
+    if kind == "bigint":
+        return (
+            f"CASE WHEN regexp_matches({f}, {_INT}) THEN TRY_CAST(trim({f}) AS BIGINT) "
+            f"WHEN regexp_matches({f}, {_DEC}) THEN TRY_CAST(trunc(TRY_CAST(trim({f}) AS DECIMAL(38,18))) AS BIGINT) END"
+        )
+    if kind == "symbol":
+        return f"NULLIF({f}, '')"
+    return f
+
+
+_FIELDS = ",\n    ".join(
+    f"{_typed(i, 'symbol' if name == 'symbol' else kind)} AS {name}" for i, name, kind in FRAME_FIELDS
+)
+
+# Distinct records, their envelope, and every quote frame as a typed tick.
+TICKS_CTE = f"""
+records AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS kafka_ts, value FROM feed_records
+),
+texts AS (
+  SELECT *, TRY(decode(value)) AS txt FROM records
+),
+envelopes AS (
+  SELECT "partition", "offset", kafka_ts, value,
+    CASE WHEN TRY(json_type(txt)) = 'OBJECT' THEN
+      CASE json_type(txt, '$.timestamp')
+        WHEN 'VARCHAR' THEN json_extract_string(txt, '$.timestamp')
+        WHEN 'DOUBLE' THEN regexp_extract(txt, '"timestamp"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        WHEN 'BIGINT' THEN regexp_extract(txt, '"timestamp"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        WHEN 'UBIGINT' THEN regexp_extract(txt, '"timestamp"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        ELSE json_extract(txt, '$.timestamp')::VARCHAR END
+    END AS ts_text,
+    CASE WHEN TRY(json_type(txt)) = 'OBJECT' THEN json_extract_string(txt, '$.message') END AS message
+  FROM texts
+),
+frames AS (
+  SELECT *, string_split(message, '|') AS f,
+    make_timestamp(TRY_CAST(trunc(TRY_CAST(trim(ts_text) AS DECIMAL(38,18)) * 1000000) AS BIGINT)) AS event_ts
+  FROM envelopes WHERE starts_with(message, 'S#')
+),
+ticks AS (
+  SELECT "partition", "offset", event_ts, date_trunc('second', event_ts) AS trade_timestamp,
+    substr(f[1], 3) AS instrument_id,
+    {_FIELDS},
+    len(f) AS n_fields, kafka_ts, value
+  FROM frames
+),
+ids AS (
+  SELECT instrument_id, min(symbol) AS dict_symbol FROM symbol_dictionary GROUP BY instrument_id
+),
+resolved AS (
+  SELECT t.* REPLACE (coalesce(t.symbol, i.dict_symbol) AS symbol),
+    (t.symbol IS NULL AND i.dict_symbol IS NOT NULL) AS resolved
+  FROM ticks t LEFT JOIN ids i USING (instrument_id)
+),
+identified AS (
+  SELECT * FROM resolved WHERE symbol IS NOT NULL AND session IS NOT NULL AND event_ts IS NOT NULL
+),
+priced AS (
+  SELECT * FROM identified WHERE price IS NOT NULL
+)"""
+
+_TICK_COLS = ", ".join(f'"{c}"' for c in TICK_COLUMNS)
+
+
+def _with(body: str) -> str:
+    return f"WITH {TICKS_CTE}\n{body}"
+
+
+DECODE_TICKS_SQL = _with(f"SELECT {_TICK_COLS} FROM ticks")
+
+RESOLVE_SYMBOLS_SQL = _with('SELECT "partition", "offset", instrument_id, symbol, resolved FROM resolved')
+
+IDENTIFIED_TICKS_SQL = _with(f"SELECT {_TICK_COLS} FROM identified")
+
+PRICED_TICKS_SQL = _with(f"SELECT {_TICK_COLS} FROM priced")
+
+# Local time is UTC+7 with no daylight saving.
+TRADING_HOURS_TICKS_SQL = _with(f"""
+SELECT {_TICK_COLS} FROM (
+  SELECT *, trade_timestamp + INTERVAL 7 HOUR AS lt FROM priced
+) WHERE isodow(lt) <= 5
+  AND ((CAST(lt AS TIME) >= TIME '09:00:00' AND CAST(lt AS TIME) < TIME '11:30:00')
+    OR (CAST(lt AS TIME) >= TIME '13:00:00' AND CAST(lt AS TIME) < TIME '15:00:00'))""")
+
+BOOK_DEPTH_SQL = _with("""
+SELECT "partition", "offset", symbol, trade_timestamp,
+  CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS buy_volume_depth_percentage,
+  CASE WHEN b + s <> 0 THEN s::DOUBLE / (b + s) * 100 END AS sell_volume_depth_percentage
+FROM (SELECT *, buy_volume_1 + buy_volume_2 + buy_volume_3 AS b,
+             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)""")
+
+OUT_OF_BAND_PRICES_SQL = _with("""
+SELECT "partition", "offset", symbol, trade_timestamp, price, floor, ceiling FROM priced
+WHERE floor IS NOT NULL AND ceiling IS NOT NULL AND (price < floor OR price > ceiling)""")
+
+QUARANTINE_FEED_RECORDS_SQL = f"""WITH {TICKS_CTE.split('frames AS')[0].rstrip().rstrip(',')},
+decoded AS (
+  SELECT e.*, string_split(e.message, '|') AS f,
+    make_timestamp(TRY_CAST(trunc(TRY_CAST(trim(e.ts_text) AS DECIMAL(38,18)) * 1000000) AS BIGINT)) AS event_ts
+  FROM envelopes e
+),
+ids AS (SELECT instrument_id, min(symbol) AS dict_symbol FROM symbol_dictionary GROUP BY instrument_id)
+SELECT "partition", "offset", reason, value FROM (
+  SELECT d."partition", d."offset", d.value,
+    CASE WHEN d.message IS NULL THEN 'bad_envelope'
+         WHEN NOT starts_with(d.message, 'S#') THEN 'control'
+         WHEN d.event_ts IS NULL THEN 'bad_time'
+         WHEN len(d.f) < 64 THEN 'short_frame'
+         WHEN coalesce(NULLIF(d.f[2], ''), i.dict_symbol) IS NULL THEN 'no_symbol' END AS reason
+  FROM decoded d LEFT JOIN ids i ON i.instrument_id = substr(d.f[1], 3)
+) WHERE reason IS NOT NULL"""
+
+SESSION_STARTS_SQL = _with("""
+SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day, session,
+  min(trade_timestamp) AS session_start, count(*) AS ticks
+FROM priced GROUP BY ALL""")
+
+UNKNOWN_INSTRUMENTS_SQL = _with("""
+SELECT instrument_id, count(*) AS ticks, count(t.symbol) AS with_symbol,
+  min(event_ts) AS first_seen, max(event_ts) AS last_seen
+FROM ticks t WHERE instrument_id NOT IN (SELECT instrument_id FROM symbol_dictionary)
+GROUP BY instrument_id""")
+
+# One row per (symbol, second): the last priced tick in tick order.
+_TRADES_CTE = """,
+latest AS (
+  SELECT * FROM priced
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_timestamp
+                             ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) = 1
+)"""
+
+LATEST_QUOTE_SQL = _with(_TRADES_CTE + """
+SELECT symbol,
+  arg_max(price, trade_timestamp) FILTER (WHERE price IS NOT NULL) AS price,
+  arg_max(diff_percentage, trade_timestamp) FILTER (WHERE diff_percentage IS NOT NULL) AS diff_percentage,
+  arg_max(diff_value, trade_timestamp) FILTER (WHERE diff_value IS NOT NULL) AS diff_value
+FROM latest GROUP BY symbol""")
+
+CHANGE_DIRECTION_SQL = f"""SELECT *,
+  CASE WHEN diff_percentage >= 0.0001 THEN 'up' WHEN diff_percentage < 0.0001 THEN 'not_up' END AS percent_direction,
+  CASE WHEN diff_value >= 0.00001 THEN 'up' WHEN diff_value < 0.00001 THEN 'not_up' END AS value_direction
+FROM ({LATEST_QUOTE_SQL})"""
+
+
+def _ladder_sql(side: str, measure: str) -> str:
+    cols = ",\n  ".join(
+        f"arg_max({side}_{measure}_{n}, trade_timestamp) FILTER (WHERE {side}_{measure}_{n} IS NOT NULL) AS l{n}"
+        for n in (1, 2, 3)
+    )
+    return _with(_TRADES_CTE + f"""
+SELECT symbol, level, {measure} FROM (
+  SELECT symbol, [l1, l2, l3] AS v FROM (SELECT symbol,
+  {cols}
+  FROM latest GROUP BY symbol)
+), LATERAL (SELECT unnest([1, 2, 3]) AS level, unnest(v) AS {measure})""")
+
+
+BID_PRICES_SQL = _ladder_sql("buy", "price")
+BID_VOLUMES_SQL = _ladder_sql("buy", "volume")
+ASK_PRICES_SQL = _ladder_sql("sell", "price")
+ASK_VOLUMES_SQL = _ladder_sql("sell", "volume")
+
+BOOK_SENTIMENT_SQL = f"""SELECT symbol, buy_volume_depth_percentage,
+  CASE WHEN buy_volume_depth_percentage BETWEEN 0 AND 50 THEN 'Bear'
+       WHEN buy_volume_depth_percentage > 50 AND buy_volume_depth_percentage <= 100 THEN 'Bull' END AS sentiment
+FROM (
+  SELECT d.symbol, arg_max(d.buy_volume_depth_percentage, d.trade_timestamp)
+    FILTER (WHERE d.buy_volume_depth_percentage IS NOT NULL) AS buy_volume_depth_percentage
+  FROM ({BOOK_DEPTH_SQL}) d
+  JOIN ({_with(_TRADES_CTE + ' SELECT "partition", "offset" FROM latest')}) l USING ("partition", "offset")
+  GROUP BY d.symbol
+)"""
+
+PRICE_SERIES_SQL = _with(_TRADES_CTE + """
+SELECT symbol, price::DOUBLE AS value, trade_timestamp FROM latest ORDER BY symbol, trade_timestamp""")
+
+VOLUME_SERIES_SQL = _with(_TRADES_CTE + """
+SELECT symbol, total_volume::DOUBLE AS value, trade_timestamp FROM latest ORDER BY symbol, trade_timestamp""")
+
+MARKET_BREADTH_SQL = _with(_TRADES_CTE + """
+SELECT day, count(*) AS symbols,
+  count(*) FILTER (WHERE c >= 0.0001) AS advancing,
+  count(*) FILTER (WHERE c < 0.0001) AS not_advancing,
+  count(*) FILTER (WHERE c IS NULL) AS unknown
+FROM (
+  SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day,
+    arg_max(diff_percentage, trade_timestamp) FILTER (WHERE diff_percentage IS NOT NULL) AS c
+  FROM latest GROUP BY ALL
+) GROUP BY day""")
+
+TOP_MOVERS_SQL = _with(_TRADES_CTE + """
+SELECT day, CAST(rank AS INTEGER) AS rank, symbol, diff_percentage, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY diff_percentage DESC, symbol ASC) AS rank FROM (
+    SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day,
+      arg_max(diff_percentage, trade_timestamp) AS diff_percentage,
+      arg_max(price, trade_timestamp) AS price
+    FROM latest WHERE diff_percentage IS NOT NULL GROUP BY ALL
+  )
+) WHERE rank <= 10""")
+
+# Each distinct envelope counts once in the sum; the reported volume is the latest tick's.
+DAILY_VOLUME_RECONCILIATION_SQL = _with("""
+SELECT symbol, day, summed_volume, reported_volume, reported_volume - summed_volume AS difference FROM (
+  SELECT symbol, day, sum(traded_volume) FILTER (WHERE copy = 1) AS summed_volume,
+    arg_max(total_volume, (event_ts, "partition", "offset")) FILTER (WHERE total_volume IS NOT NULL) AS reported_volume
+  FROM (
+    SELECT *, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day,
+      row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS copy
+    FROM priced
+  )
+  GROUP BY symbol, day
+)""")
+
+CONTROL_FRAME_LOG_SQL = """SELECT received_at, message FROM socket_frames
+WHERE message IS NULL OR NOT starts_with(message, 'S#')"""
+
+UNKNOWN_WATCHLIST_SYMBOLS_SQL = """SELECT DISTINCT symbol FROM watchlist
+WHERE symbol NOT IN (SELECT symbol FROM symbol_dictionary)"""
+
+REDELIVERED_RECORDS_SQL = """SELECT value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT DISTINCT "partition", "offset", value FROM feed_records)
+GROUP BY value HAVING count(*) >= 2"""
+
+FEED_OUTCOME_COUNTS_SQL = f"""WITH q AS ({QUARANTINE_FEED_RECORDS_SQL}),
+p AS ({PRICED_TICKS_SQL}),
+r AS (SELECT DISTINCT "partition", "offset", "timestamp" AS kafka_ts FROM feed_records)
+SELECT CAST(r.kafka_ts + INTERVAL 7 HOUR AS DATE) AS day,
+  coalesce(q.reason, CASE WHEN p."offset" IS NOT NULL THEN 'priced' ELSE 'unpriced' END) AS outcome,
+  count(*) AS records
+FROM r LEFT JOIN q USING ("partition", "offset") LEFT JOIN p USING ("partition", "offset")
+GROUP BY ALL"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "decode_ticks": DECODE_TICKS_SQL,
+    "resolve_symbols": RESOLVE_SYMBOLS_SQL,
+    "identified_ticks": IDENTIFIED_TICKS_SQL,
+    "priced_ticks": PRICED_TICKS_SQL,
+    "trading_hours_ticks": TRADING_HOURS_TICKS_SQL,
+    "book_depth": BOOK_DEPTH_SQL,
+    "out_of_band_prices": OUT_OF_BAND_PRICES_SQL,
+    "quarantine_feed_records": QUARANTINE_FEED_RECORDS_SQL,
+    "session_starts": SESSION_STARTS_SQL,
+    "unknown_instruments": UNKNOWN_INSTRUMENTS_SQL,
+    "latest_quote": LATEST_QUOTE_SQL,
+    "change_direction": CHANGE_DIRECTION_SQL,
+    "bid_prices": BID_PRICES_SQL,
+    "bid_volumes": BID_VOLUMES_SQL,
+    "ask_prices": ASK_PRICES_SQL,
+    "ask_volumes": ASK_VOLUMES_SQL,
+    "book_sentiment": BOOK_SENTIMENT_SQL,
+    "price_series": PRICE_SERIES_SQL,
+    "volume_series": VOLUME_SERIES_SQL,
+    "market_breadth": MARKET_BREADTH_SQL,
+    "top_movers": TOP_MOVERS_SQL,
+    "daily_volume_reconciliation": DAILY_VOLUME_RECONCILIATION_SQL,
+    "control_frame_log": CONTROL_FRAME_LOG_SQL,
+    "unknown_watchlist_symbols": UNKNOWN_WATCHLIST_SYMBOLS_SQL,
+    "redelivered_records": REDELIVERED_RECORDS_SQL,
+    "feed_outcome_counts": FEED_OUTCOME_COUNTS_SQL,
+}

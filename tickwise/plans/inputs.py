@@ -16,7 +16,8 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The symbol dictionary, marked for broadcast when its size allows."""
-    return dimension(read_dictionary(spark, table_path(folder, "symbol_dictionary")))
+    path = table_path(folder, "symbol_dictionary")
+    return dimension(read_dictionary(spark, path), path=path)
 
 
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,19 @@ def table_path(folder: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The message log (or a replay folder with the same columns) under an explicit schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files yield fewer splits than there are slots.
+
+    Decoding is the CPU-heavy step; a log held in a few large row groups would
+    otherwise decode on a few cores.  A log of many files is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_feed_stream(
@@ -55,11 +67,20 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("symbol")
 
 
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+_ROW_COUNTS: dict[str, int] = {}
+
+
+def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, path: str | None = None) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven small, else unchanged.
 
     The count of a Parquet dimension comes from file footers, so the check is cheap;
-    a dimension beyond the bound falls back to a shuffled join.
+    with ``path`` it is remembered for the session.  A dimension beyond the bound
+    falls back to a shuffled join.
     """
-    n = df.count()
+    if path is not None and path in _ROW_COUNTS:
+        n = _ROW_COUNTS[path]
+    else:
+        n = df.count()
+        if path is not None:
+            _ROW_COUNTS[path] = n
     return F.broadcast(df) if n <= max_rows else df

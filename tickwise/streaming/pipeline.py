@@ -26,6 +26,7 @@ from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators import tables as tb
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_ORDER
+from tickwise.sources.feed import spread
 from tickwise.sources.store import append_rows, read_keyed
 
 SERVING = ("trades", "order_book", "market", "foreign_flow")
@@ -50,7 +51,7 @@ class ServingSink:
         return os.path.join(self.root, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = dec.decode_records(batch, keep=("value",))
+        decoded = dec.decode_records(spread(batch), keep=("value",))
         resolved = idf.with_outcome(idf.resolve_symbols(decoded, self.dictionary))
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import dashboard as db
 from tickwise.plans import inputs
@@ -62,7 +63,7 @@ def recent_price_series(
         as_of = db.latest_second(trades)
     s = db.series(trades, "price", symbols)
     if as_of is None:
-        return s.limit(0)
+        return s.filter(F.lit(False))
     return db.recent(s, as_of, span)
 
 

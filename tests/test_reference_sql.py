@@ -34,6 +34,10 @@ JOBS = {
     "unknown_watchlist_symbols": decoding.unknown_watchlist_symbols,
     "redelivered_records": quality.redelivered_records,
     "feed_outcome_counts": quality.feed_outcome_counts,
+    "latest_market_stats": dashboard.latest_market_stats,
+    "latest_foreign_flow": dashboard.latest_foreign_flow,
+    "daily_market_summary": reports.daily_market_summary,
+    "feed_silence_gaps": quality.feed_silence_gaps,
 }
 
 
@@ -52,3 +56,20 @@ def test_matches_reference_sql(spark, name, scale):
 
 def test_every_reference_has_a_job():
     assert set(REFERENCE_SQL) == set(JOBS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [(rolling.aggregate_trades, "AGGREGATE_TRADES_ROLLING_SQL"), (rolling.aggregate_foreign, "AGGREGATE_FOREIGN_ROLLING_SQL")],
+)
+def test_rolling_windows_match_reference_sql(spark, job, sql, scale):
+    import tickwise.sql as ref
+
+    folder = data_dir(scale)
+    got = job(spark, folder).drop("uuid")
+    con = duck(folder)
+    want = con.execute(getattr(ref, sql)).fetchall()
+    assert [d[0] for d in con.description] == got.columns
+    problem = diff(got.collect(), want)
+    assert problem is None, problem

@@ -55,7 +55,7 @@ def read_serving(spark: SparkSession, path: str, name: str) -> DataFrame | None:
 
 def write_serving(spark: SparkSession, rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace the days ``rows`` covers in the stored table and return the stored table."""
-    replace_days(spark, rows, path)
+    replace_days(spark, rows, path, reads_target=False)
     return read_serving(spark, path, name)
 
 

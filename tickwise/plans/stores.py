@@ -28,7 +28,7 @@ def archive_ticks(spark: SparkSession, identified_ticks: DataFrame, path: str,
     t = identified_ticks.select(*TICK_COLUMNS, local_date(F.col("trade_timestamp"), zone).alias("day"))
     if days is not None:
         t = t.filter(F.col("day").isin(list(days)))
-    replace_days(spark, inputs.distinct(t), path)
+    replace_days(spark, inputs.distinct(t), path, reads_target=False)
     written = spark.read.parquet(path)
     if days is not None:
         written = written.filter(F.col("day").isin(list(days)))
@@ -47,7 +47,7 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date, tables_root: st
     for name in SERVING_TABLES:
         rows = serving_rows(spark, folder, name).filter(F.col("day") == F.lit(day))
         path = os.path.join(tables_root, name)
-        replace_days(spark, rows, path)
+        replace_days(spark, rows, path, reads_target=False)
         stored = read_serving(spark, path, name)
         n = stored.filter(local_date(F.col("trade_timestamp")) == F.lit(day)).count()
         counts.append((name, n))

@@ -42,12 +42,16 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ("day",)
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def replace_days(spark: SparkSession, df: DataFrame, path: str) -> None:
+def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bool = True) -> None:
     """Replace the ``day`` partitions present in ``df``; other days stay as they are.
 
-    When ``df`` reads from ``path`` itself, the rows are first written to a staging
-    folder inside the table (ignored by readers, as its name starts with ``_``).
+    When ``df`` reads from ``path`` itself (``reads_target``), the rows are first
+    written to a staging folder inside the table (ignored by readers, as its name
+    starts with ``_``), since Spark cannot overwrite what it is reading.
     """
+    if not reads_target:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        return
     staging = os.path.join(path, "_staging", _uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)

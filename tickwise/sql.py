@@ -252,6 +252,82 @@ SELECT CAST(r.kafka_ts + INTERVAL 7 HOUR AS DATE) AS day,
 FROM r LEFT JOIN q USING ("partition", "offset") LEFT JOIN p USING ("partition", "offset")
 GROUP BY ALL"""
 
+
+# The market and foreign-flow tables: last qualifying tick per (symbol, second).
+_MARKET_CTE = _TRADES_CTE
+_FOREIGN_CTE = """,
+flow AS (
+  SELECT * FROM identified WHERE room IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_timestamp
+                             ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) = 1
+)"""
+
+
+def _latest_sql(cte: str, source: str, metrics: list[str]) -> str:
+    cols = ",\n  ".join(f"arg_max({m}, trade_timestamp) FILTER (WHERE {m} IS NOT NULL) AS {m}" for m in metrics)
+    return _with(cte + f"\nSELECT symbol,\n  {cols}\nFROM {source} GROUP BY symbol")
+
+
+LATEST_MARKET_STATS_SQL = _latest_sql(_MARKET_CTE, "latest", ["high", "low", "avg", "open", "close"])
+LATEST_FOREIGN_FLOW_SQL = _latest_sql(_FOREIGN_CTE, "flow", ["room", "buy", "sell"])
+
+DAILY_MARKET_SUMMARY_SQL = _with(_MARKET_CTE + """
+SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day,
+  arg_max(high, trade_timestamp) FILTER (WHERE high IS NOT NULL) AS high,
+  arg_max(low, trade_timestamp) FILTER (WHERE low IS NOT NULL) AS low,
+  arg_max(avg, trade_timestamp) FILTER (WHERE avg IS NOT NULL) AS avg,
+  arg_max(open, trade_timestamp) FILTER (WHERE open IS NOT NULL) AS open,
+  arg_max(close, trade_timestamp) FILTER (WHERE close IS NOT NULL) AS close,
+  max(trade_timestamp) AS last_update
+FROM latest GROUP BY ALL""")
+
+# Consecutive distinct receipt times over 120 s apart inside a trading period (local UTC+7, Mon-Fri).
+FEED_SILENCE_GAPS_SQL = _with("""
+SELECT day, gap_start, gap_end, seconds FROM (
+  SELECT day, lag(event_ts) OVER (PARTITION BY day, period ORDER BY event_ts) AS gap_start, event_ts AS gap_end,
+    (epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY day, period ORDER BY event_ts))) / 1e6 AS seconds
+  FROM (
+    SELECT DISTINCT event_ts, CAST(event_ts + INTERVAL 7 HOUR AS DATE) AS day,
+      CASE WHEN CAST(event_ts + INTERVAL 7 HOUR AS TIME) >= TIME '09:00:00'
+            AND CAST(event_ts + INTERVAL 7 HOUR AS TIME) < TIME '11:30:00' THEN 0
+           WHEN CAST(event_ts + INTERVAL 7 HOUR AS TIME) >= TIME '13:00:00'
+            AND CAST(event_ts + INTERVAL 7 HOUR AS TIME) < TIME '15:00:00' THEN 1 END AS period
+    FROM ticks WHERE event_ts IS NOT NULL AND isodow(event_ts + INTERVAL 7 HOUR) <= 5
+  ) WHERE period IS NOT NULL
+) WHERE seconds > 120""")
+
+
+def _rolling_sql(source: str, length: int, slide: int, measures: str) -> str:
+    return _with(f""",
+src AS ({source}),
+placed AS (
+  SELECT src.*, w.start_us FROM src,
+  LATERAL (SELECT (epoch_us(src.event_ts) // {slide * 1000000} - k) * {slide * 1000000} AS start_us
+           FROM range(0, {length // slide}) t(k)) w
+  WHERE epoch_us(src.event_ts) < w.start_us + {length * 1000000}
+)
+SELECT make_timestamp(start_us + {length * 1000000}) AS ingest_time, symbol,
+  arg_max(session, (event_ts, "partition", "offset")) AS session,
+  {measures}
+FROM placed GROUP BY symbol, start_us""".replace("WITH ", "", 0))
+
+
+AGGREGATE_TRADES_ROLLING_SQL = _rolling_sql(
+    """SELECT *, CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS bp,
+         CASE WHEN b + s <> 0 THEN s::DOUBLE / (b + s) * 100 END AS sp
+       FROM (SELECT *, buy_volume_1 + buy_volume_2 + buy_volume_3 AS b,
+             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)""",
+    10, 5,
+    """avg(price) AS rolling_price, avg(diff_value) AS rolling_diff_value, avg(diff_percentage) AS rolling_diff_percentage,
+  avg(bp) AS rolling_buy_power, avg(sp) AS rolling_sell_power, sum(traded_volume) AS rolling_volume,
+  coalesce(CAST(round(sum(price * traded_volume)) AS BIGINT), 0) AS rolling_total""",
+)
+
+AGGREGATE_FOREIGN_ROLLING_SQL = _rolling_sql(
+    "SELECT * FROM identified WHERE room IS NOT NULL", 60, 30,
+    "avg(buy) AS rolling_buy, avg(sell) AS rolling_sell, avg(room) AS rolling_room",
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_ticks": DECODE_TICKS_SQL,
     "resolve_symbols": RESOLVE_SYMBOLS_SQL,
@@ -279,4 +355,8 @@ REFERENCE_SQL: dict[str, str] = {
     "unknown_watchlist_symbols": UNKNOWN_WATCHLIST_SYMBOLS_SQL,
     "redelivered_records": REDELIVERED_RECORDS_SQL,
     "feed_outcome_counts": FEED_OUTCOME_COUNTS_SQL,
+    "latest_market_stats": LATEST_MARKET_STATS_SQL,
+    "latest_foreign_flow": LATEST_FOREIGN_FLOW_SQL,
+    "daily_market_summary": DAILY_MARKET_SUMMARY_SQL,
+    "feed_silence_gaps": FEED_SILENCE_GAPS_SQL,
 }

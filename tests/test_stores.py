@@ -66,3 +66,20 @@ def test_archive_rerun_replaces_only_covered_days(spark):
     assert again == {day: counts[day]}
     total = {r.day: r.rows for r in stores.archive_decoded_ticks(spark, folder).collect()}
     assert total == counts
+
+
+def test_catalog_tables_read_the_serving_folders(spark):
+    from tickwise.sources.catalog import create_tables
+    from tickwise.operators.dashboard import time_lookup
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    replace_days(spark, serving_rows(spark, folder, "trades"), os.path.join(root, "trades"), reads_target=False)
+    names = create_tables(spark, "quotes_test", root, replace=True)
+    assert "quotes_test.trades" in names
+    stored = spark.table("quotes_test.trades")
+    assert stored.count() == serving.built(spark, folder, "trades").count()
+    at = stored.first().trade_timestamp
+    plan = time_lookup(stored, at)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert time_lookup(stored, at).count() >= 1

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.functions.labels import (
     UP_THRESHOLD_PERCENT,
     UP_THRESHOLD_VALUE,
@@ -82,9 +83,16 @@ def latest_second(table: DataFrame) -> datetime | None:
     return table.agg(F.max("trade_timestamp")).first()[0]
 
 
-def time_lookup(trades: DataFrame, at: datetime) -> DataFrame:
-    """All symbols' rows at exactly one second."""
-    return trades.filter(F.col("trade_timestamp") == F.lit(at))
+def time_lookup(trades: DataFrame, at: datetime, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """All symbols' rows at exactly one second.
+
+    On a stored table (with a ``day`` partition column) the matching day is added
+    as a predicate, so only that day's partition is read.
+    """
+    cond = F.col("trade_timestamp") == F.lit(at)
+    if "day" in trades.columns:
+        cond = cond & (F.col("day") == local_date(F.lit(at), zone))
+    return trades.filter(cond)
 
 
 def latest_market_stats(market: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:

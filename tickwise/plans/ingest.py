@@ -29,6 +29,12 @@ def publish_envelopes(spark: SparkSession, envelopes: DataFrame, log_path: str,
     ing.as_log_records(envelopes, topic, start).write.mode("append").parquet(log_path)
 
 
+def publish_to_kafka(envelopes: DataFrame, servers: str, topic: str = TOPIC) -> None:
+    """Send envelopes to a Kafka topic keyed by instrument id (needs the Kafka connector)."""
+    records = ing.as_log_records(envelopes, topic).select("key", "value")
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
 def log_control_frames(control: DataFrame, path: str) -> None:
     control.write.mode("append").parquet(path)
 

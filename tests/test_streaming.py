@@ -99,3 +99,29 @@ def test_rolling_and_latest_streams_match_batch(spark):
     from tickwise.plans.dashboard import latest_quote
 
     assert rows_of(got.collect()) == rows_of(latest_quote(spark, folder).collect())
+
+
+def test_late_ticks_update_keys_only_when_later_in_tick_order(spark):
+    import datetime as dt
+
+    import pytest
+
+    from tests.frames import envelope, epoch, frame, full_tick, records
+    from tickwise.operators.identify import UnknownWatchlistSymbols, watched_ids
+
+    t0 = epoch(dt.datetime(2025, 3, 3, 3, 0, 0))
+    dictionary = spark.createDataFrame([("AAA", "hose:1")], "symbol string, instrument_id string")
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    sink = pl.ServingSink(dictionary, root, pl.SERVING + ("daily_reference",))
+    newer = envelope(frame(**full_tick(price=200, f61=101)), t0 + 0.8)
+    older = envelope(frame(**full_tick(price=100, f61=99)), t0 + 0.2)
+    sink(records(spark, [(10, newer)]), 0)
+    sink(records(spark, [(11, older)]), 1)
+    trades = read_serving(spark, os.path.join(root, "trades"), "trades").collect()
+    assert [r.price for r in trades] == [200.0]
+    ref = read_serving(spark, os.path.join(root, "daily_reference"), "daily_reference").collect()
+    assert [r.ref_price for r in ref] == [99.0]
+
+    watch = spark.createDataFrame([("AAA",), ("NOPE",), ("NOPE",)], "symbol string")
+    with pytest.raises(UnknownWatchlistSymbols, match="NOPE"):
+        watched_ids(watch, dictionary)

@@ -13,7 +13,7 @@ from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.operators import merge as mg
 from tickwise.operators import tables as tb
 from tickwise.plans import inputs
-from tickwise.plans.serving import read_serving, serving_rows
+from tickwise.plans.serving import serving_rows
 from tickwise.schema import DAILY_REFERENCE_COLUMNS, TICK_COLUMNS, TRADES_COLUMNS
 from tickwise.session import work_root
 from tickwise.sources.feed import table_path
@@ -41,19 +41,40 @@ def archive_decoded_ticks(spark: SparkSession, folder: str, days: Sequence[dt.da
     return archive_ticks(spark, inputs.identified_copies(spark, folder), path, days)
 
 
-def backfill_day(spark: SparkSession, folder: str, day: dt.date, tables_root: str) -> DataFrame:
-    """Rebuild one local day of the four serving tables from the log; other days stay untouched."""
+def backfill_day(spark: SparkSession, folder: str, day: dt.date, tables_root: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Rebuild one local day of the four serving tables from the log; other days stay untouched.
+
+    The log is decoded once; the day's identified ticks are kept (persisted) and
+    every table is built from them, the three price tables from one shared
+    latest-per-second reduction.
+    """
+    day_ticks = inputs.identified_copies(spark, folder).filter(
+        local_date(F.col("trade_timestamp"), zone) == F.lit(day)
+    ).persist()
+    latest = tb.latest_priced(day_ticks.filter(F.col("price").isNotNull())).persist()
+    rows = {
+        "trades": tb.trades_rows(latest, zone),
+        "order_book": tb.order_book_rows(latest, zone),
+        "market": tb.market_rows(latest, zone),
+        "foreign_flow": tb.foreign_flow_rows(day_ticks, zone),
+    }
     counts = []
     for name in SERVING_TABLES:
-        rows = serving_rows(spark, folder, name).filter(F.col("day") == F.lit(day))
         path = os.path.join(tables_root, name)
-        replace_days(spark, rows, path, reads_target=False)
-        stored = read_serving(spark, path, name)
-        n = stored.filter(local_date(F.col("trade_timestamp")) == F.lit(day)).count()
+        replace_days(spark, rows[name], path, reads_target=False)
+        stored = spark.read.parquet(path).filter(F.col("day") == F.lit(day))
+        n = read_keyed_count(stored, tb.SERVING_KEY)
         counts.append((name, n))
+    latest.unpersist()
+    day_ticks.unpersist()
     return spark.createDataFrame(counts, "table_name string, day_rows bigint")
 
 
+def read_keyed_count(stored: DataFrame, keys: list[str]) -> int:
+    """Rows of a stored day with the key rule applied (distinct keys)."""
+    return stored.select(*keys).distinct().count()
+
+
 def backfill_serving_day(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Backfill ``day`` (default: the log's latest trading day) into the serving tables."""
     if day is None:

@@ -83,3 +83,20 @@ def test_catalog_tables_read_the_serving_folders(spark):
     plan = time_lookup(stored, at)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert time_lookup(stored, at).count() >= 1
+
+
+def test_compaction_keeps_the_table_and_leaves_one_row_per_key(spark):
+    from tickwise.schema import TICK_ORDER
+    from tickwise.sources.store import append_rows, compact_days
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    path = os.path.join(root, "trades")
+    rows = serving_rows(spark, folder, "trades")
+    append_rows(rows, path)
+    append_rows(rows, path)  # a replayed micro-batch
+    before = rows_of(read_serving(spark, path, "trades").collect())
+    assert spark.read.parquet(path).count() == 2 * rows.count()
+    compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
+    assert spark.read.parquet(path).count() == rows.count()
+    assert rows_of(read_serving(spark, path, "trades").collect()) == before

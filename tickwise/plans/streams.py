@@ -134,3 +134,28 @@ def stream_watchlist_quotes(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.watchlist_ticks(t, ids))
     )
     return pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])
+
+
+def compact_serving_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stream-fed serving tables day by day as exactly one row per key.
+
+    Micro-batches append, so a table holds superseded rows and replayed copies
+    until compaction.  Returns per table and day the stored rows before and after.
+    """
+    from tickwise.schema import TICK_ORDER
+    from tickwise.sources.store import compact_days
+
+    tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING)
+    out = None
+    for name in pl.SERVING:
+        path = os.path.join(tables_root, name)
+        before = spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows_before")).persist()
+        before.count()
+        compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
+        after = spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows_after"))
+        per_day = before.join(after, "day", "full").select(
+            F.lit(name).alias("table_name"), "day",
+            F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        )
+        out = per_day if out is None else out.unionByName(per_day)
+    return out

@@ -103,18 +103,19 @@ def latest_foreign_flow(flow: DataFrame, symbols: Sequence[str] | None = None) -
     return latest_values(flow, FOREIGN_METRICS, symbols)
 
 
-def watchlist_dashboard(watched: DataFrame, trades: DataFrame, book: DataFrame) -> DataFrame:
+def watchlist_dashboard(watched: DataFrame, latest_ticks: DataFrame) -> DataFrame:
     """One row per distinct watched symbol with the quote, labels, ladder and sentiment.
 
-    ``watched`` holds distinct symbols, marked for broadcast by the caller when small.
+    ``latest_ticks`` is the last priced tick of each (symbol, second) with depth:
+    the rows behind both the trades and the order-book tables, so one
+    latest-value aggregation answers every panel.  ``watched`` holds distinct
+    symbols, marked for broadcast by the caller when small.
     """
-    trades_w = trades.join(watched, "symbol", "left_semi")
-    book_w = book.join(watched, "symbol", "left_semi")
-    quote = change_direction(latest_quote(trades_w))
     book_cols = [f"{side}_{m}_{n}" for side in ("buy", "sell") for n in LEVELS for m in ("price", "volume")]
-    levels = latest_values(book_w, book_cols + ["buy_volume_depth_percentage"])
-    levels = levels.withColumn("sentiment", sentiment(F.col("buy_volume_depth_percentage")))
-    out = watched.join(quote, "symbol", "left").join(levels, "symbol", "left")
+    rows = latest_ticks.join(watched, "symbol", "left_semi")
+    values = latest_values(rows, QUOTE_METRICS + book_cols + ["buy_volume_depth_percentage"])
+    labelled = change_direction(values).withColumn("sentiment", sentiment(F.col("buy_volume_depth_percentage")))
+    out = watched.join(labelled, "symbol", "left")
     return out.select(
         "symbol", "price", "diff_percentage", "diff_value", "percent_direction", "value_direction",
         *book_cols, "buy_volume_depth_percentage", "sentiment",

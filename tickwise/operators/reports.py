@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.functions.labels import UP_THRESHOLD_PERCENT
-from tickwise.functions.latest import latest_not_null
 from tickwise.operators.dashboard import MARKET_METRICS
 
 
@@ -16,11 +15,13 @@ def _with_day(table: DataFrame, zone: str) -> DataFrame:
 
 
 def daily_market_summary(market: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Per (symbol, local day): each statistic's latest non-null value and the last update."""
+    """Per (symbol, local day): each statistic's latest non-null value and the last update, in one aggregation."""
     m = _with_day(market, zone)
-    stats = latest_not_null(m, ["symbol", "day"], MARKET_METRICS, "trade_timestamp")
-    last = m.groupBy("symbol", "day").agg(F.max("trade_timestamp").alias("last_update"))
-    return stats.join(last, ["symbol", "day"]).select("symbol", "day", *MARKET_METRICS, "last_update")
+    o = F.col("trade_timestamp")
+    return m.groupBy("symbol", "day").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c) for c in MARKET_METRICS],
+        F.max(o).alias("last_update"),
+    )
 
 
 def _day_change(trades: DataFrame, zone: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import dashboard as db
+from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
 from tickwise.plans.serving import TABLES, built
 from tickwise.sources.feed import dimension
@@ -102,4 +103,5 @@ def latest_foreign_flow(spark: SparkSession, folder: str, symbols: Sequence[str]
 
 def watchlist_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     watched = dimension(inputs.watchlist(spark, folder).distinct())
-    return db.watchlist_dashboard(watched, built(spark, folder, "trades"), built(spark, folder, "order_book"))
+    latest = with_depth(inputs.latest_priced_ticks(spark, folder))
+    return db.watchlist_dashboard(watched, latest)

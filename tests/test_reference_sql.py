@@ -61,7 +61,12 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job,sql",
-    [(rolling.aggregate_trades, "AGGREGATE_TRADES_ROLLING_SQL"), (rolling.aggregate_foreign, "AGGREGATE_FOREIGN_ROLLING_SQL")],
+    [
+        (rolling.aggregate_trades, "AGGREGATE_TRADES_ROLLING_SQL"),
+        (rolling.aggregate_foreign, "AGGREGATE_FOREIGN_ROLLING_SQL"),
+        (rolling.aggregate_trades_after_warmup, "AGGREGATE_TRADES_AFTER_WARMUP_SQL"),
+        (rolling.aggregate_foreign_after_warmup, "AGGREGATE_FOREIGN_AFTER_WARMUP_SQL"),
+    ],
 )
 def test_rolling_windows_match_reference_sql(spark, job, sql, scale):
     import tickwise.sql as ref

@@ -34,11 +34,11 @@ def session_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregate_trades_after_warmup(spark: SparkSession, folder: str, warmup_seconds: int = r.TRADES_WARMUP_SECONDS) -> DataFrame:
     ticks = trade_window_inputs(spark, folder)
-    windows = r.aggregate_trades_windows(ticks)
-    return r.trades_published(r.after_warmup(windows, ticks, warmup_seconds))
+    kept = r.windows_after_warmup(ticks, *r.TRADES_WINDOW, r.trade_measures(), warmup_seconds)
+    return r.trades_published(r.finish_trades(kept))
 
 
 def aggregate_foreign_after_warmup(spark: SparkSession, folder: str, warmup_seconds: int = r.FOREIGN_WARMUP_SECONDS) -> DataFrame:
     ticks = foreign_window_inputs(spark, folder)
-    windows = r.aggregate_foreign_windows(ticks)
-    return r.foreign_published(r.after_warmup(windows, ticks, warmup_seconds))
+    kept = r.windows_after_warmup(ticks, *r.FOREIGN_WINDOW, r.foreign_measures(), warmup_seconds)
+    return r.foreign_published(kept)

@@ -297,7 +297,7 @@ SELECT day, gap_start, gap_end, seconds FROM (
 ) WHERE seconds > 120""")
 
 
-def _rolling_sql(source: str, length: int, slide: int, measures: str) -> str:
+def _rolling_sql(source: str, length: int, slide: int, measures: str, extra: str = "") -> str:
     return _with(f""",
 src AS ({source}),
 placed AS (
@@ -308,24 +308,44 @@ placed AS (
 )
 SELECT make_timestamp(start_us + {length * 1000000}) AS ingest_time, symbol,
   arg_max(session, (event_ts, "partition", "offset")) AS session,
-  {measures}
-FROM placed GROUP BY symbol, start_us""".replace("WITH ", "", 0))
+  {measures}{extra}
+FROM placed GROUP BY symbol, start_us""")
 
 
-AGGREGATE_TRADES_ROLLING_SQL = _rolling_sql(
-    """SELECT *, CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS bp,
+_PRICED_WITH_DEPTH = """SELECT *, CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS bp,
          CASE WHEN b + s <> 0 THEN s::DOUBLE / (b + s) * 100 END AS sp
        FROM (SELECT *, buy_volume_1 + buy_volume_2 + buy_volume_3 AS b,
-             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)""",
-    10, 5,
-    """avg(price) AS rolling_price, avg(diff_value) AS rolling_diff_value, avg(diff_percentage) AS rolling_diff_percentage,
+             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)"""
+_TRADE_MEASURES = """avg(price) AS rolling_price, avg(diff_value) AS rolling_diff_value, avg(diff_percentage) AS rolling_diff_percentage,
   avg(bp) AS rolling_buy_power, avg(sp) AS rolling_sell_power, sum(traded_volume) AS rolling_volume,
-  coalesce(CAST(round(sum(price * traded_volume)) AS BIGINT), 0) AS rolling_total""",
+  coalesce(CAST(round(sum(price * traded_volume)) AS BIGINT), 0) AS rolling_total"""
+_FOREIGN_SOURCE = "SELECT * FROM identified WHERE room IS NOT NULL"
+_FOREIGN_MEASURES = "avg(buy) AS rolling_buy, avg(sell) AS rolling_sell, avg(room) AS rolling_room"
+
+AGGREGATE_TRADES_ROLLING_SQL = _rolling_sql(_PRICED_WITH_DEPTH, 10, 5, _TRADE_MEASURES)
+AGGREGATE_FOREIGN_ROLLING_SQL = _rolling_sql(_FOREIGN_SOURCE, 60, 30, _FOREIGN_MEASURES)
+
+
+def _after_warmup_sql(rolling: str, source: str, warmup: int, columns: str) -> str:
+    """Windows kept from ``warmup`` seconds after the first second of their session and local day."""
+    return f"""WITH w AS ({rolling}),
+s AS (SELECT * FROM ({_with(f" SELECT symbol, session, trade_timestamp FROM ({source})")})),
+starts AS (SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day, session,
+                  min(trade_timestamp) AS session_start FROM s GROUP BY ALL)
+SELECT {columns} FROM w JOIN starts ON w.symbol = starts.symbol AND w.session = starts.session
+  AND CAST(w.last_ts + INTERVAL 7 HOUR AS DATE) = starts.day
+WHERE w.ingest_time >= starts.session_start + INTERVAL {warmup} SECOND"""
+
+
+_LAST_TS = ',\n  arg_max(trade_timestamp, (event_ts, "partition", "offset")) AS last_ts'
+AGGREGATE_TRADES_AFTER_WARMUP_SQL = _after_warmup_sql(
+    _rolling_sql(_PRICED_WITH_DEPTH, 10, 5, _TRADE_MEASURES, _LAST_TS), "SELECT * FROM priced", 15,
+    "w.ingest_time, w.symbol, w.session, rolling_price, rolling_diff_value, rolling_diff_percentage, "
+    "rolling_buy_power, rolling_sell_power, rolling_volume, rolling_total",
 )
-
-AGGREGATE_FOREIGN_ROLLING_SQL = _rolling_sql(
-    "SELECT * FROM identified WHERE room IS NOT NULL", 60, 30,
-    "avg(buy) AS rolling_buy, avg(sell) AS rolling_sell, avg(room) AS rolling_room",
+AGGREGATE_FOREIGN_AFTER_WARMUP_SQL = _after_warmup_sql(
+    _rolling_sql(_FOREIGN_SOURCE, 60, 30, _FOREIGN_MEASURES, _LAST_TS), _FOREIGN_SOURCE, 90,
+    "w.ingest_time, w.symbol, w.session, rolling_buy, rolling_sell, rolling_room",
 )
 
 REFERENCE_SQL: dict[str, str] = {

@@ -38,8 +38,19 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Rows grouped for a day-partitioned write.
+
+    The ``rebalance`` hint shuffles rows by day and lets adaptive execution split
+    a large day over several tasks and merge small ones, so each day gets a few
+    files of the advisory size instead of one small file per task and day.
+    """
+    return df.hint("rebalance", "day")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ("day",)) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    out = _by_day(df) if tuple(partition_by) == ("day",) else df
+    out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bool = True) -> None:
@@ -50,11 +61,11 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bo
     starts with ``_``), since Spark cannot overwrite what it is reading.
     """
     if not reads_target:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        _by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
         return
     staging = os.path.join(path, "_staging", _uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = _by_day(spark.read.parquet(staging))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

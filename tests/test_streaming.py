@@ -125,3 +125,26 @@ def test_late_ticks_update_keys_only_when_later_in_tick_order(spark):
     watch = spark.createDataFrame([("AAA",), ("NOPE",), ("NOPE",)], "symbol string")
     with pytest.raises(UnknownWatchlistSymbols, match="NOPE"):
         watched_ids(watch, dictionary)
+
+
+def test_published_stream_decodes_back_to_the_frames(spark):
+    from tickwise.operators import decode as dec
+    from tickwise.schema import FRAMES_SCHEMA
+    from tickwise.sources.feed import read_feed
+    from tickwise.streaming.publisher import start_publishing
+
+    folder = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
+    frames = spark.read.parquet(os.path.join(folder, "socket_frames.parquet"))
+    frames.repartition(3).write.parquet(os.path.join(root, "frames"))
+    stream = spark.readStream.schema(FRAMES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(os.path.join(root, "frames"))
+    q = start_publishing(spark, stream, os.path.join(root, "log"), os.path.join(root, "control"), os.path.join(root, "ckpt"))
+    q.awaitTermination()
+    assert q.exception() is None
+    log = read_feed(spark, os.path.join(root, "log"))
+    assert log.select("partition", "offset").distinct().count() == log.count()
+    decoded = dec.decode_envelopes(log).select("message").collect()
+    quotes = frames.filter(F.col("message").startswith("S#")).select("message").collect()
+    assert sorted(r.message for r in decoded) == sorted(r.message for r in quotes)
+    control = spark.read.parquet(os.path.join(root, "control"))
+    assert control.count() + len(quotes) == frames.count()

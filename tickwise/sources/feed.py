@@ -51,10 +51,20 @@ def read_feed_stream(
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        # The log is keyed by instrument, so one busy instrument fills one topic
+        # partition; splitting offset ranges keeps it from landing on one task.
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return spark.readStream.format("kafka").options(**opts).load()
     return spark.readStream.schema(FEED_SCHEMA).options(**opts).format(fmt).load(path)
 
 
+def read_feed_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The whole topic as a batch DataFrame (earliest to latest offsets), for rebuilds and backfills."""
+    opts = {"startingOffsets": "earliest", "endingOffsets": "latest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism), **options}
+    return spark.read.format("kafka").options(**opts).load()
+
+
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FRAMES_SCHEMA).parquet(path)
 

@@ -148,3 +148,19 @@ def test_published_stream_decodes_back_to_the_frames(spark):
     assert sorted(r.message for r in decoded) == sorted(r.message for r in quotes)
     control = spark.read.parquet(os.path.join(root, "control"))
     assert control.count() + len(quotes) == frames.count()
+
+
+def test_stream_windows_read_with_warmup_match_batch(spark):
+    from tickwise.operators.rolling import TRADES_WARMUP_SECONDS, session_starts
+
+    folder = data_dir("sf0.01")
+    src, root = _replay_folder(spark, folder, parts=3, in_log_order=True)
+    ticks = st.stream_ticks(read_feed_stream(spark, src, options={"maxFilesPerTrigger": "1"}), inputs.dictionary(spark, folder))
+    path = os.path.join(root, "agg")
+    q = st.start_update_query(st.rolling_trades(ticks), path, os.path.join(root, "ckpt"))
+    q.awaitTermination()
+    starts = session_starts(inputs.priced_copies(spark, folder))
+    cols = list(rolling_plans.r.AGGREGATE_TRADES_COLUMNS)
+    got = pl.read_windows_after_warmup(spark, path, cols, starts, TRADES_WARMUP_SECONDS)
+    want = rolling_plans.aggregate_trades_after_warmup(spark, folder)
+    assert rows_of(got.collect()) == rows_of(want.collect())

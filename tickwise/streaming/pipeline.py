@@ -112,6 +112,18 @@ def read_revised(spark: SparkSession, path: str, keys: Sequence[str], columns: S
     return None if df is None else df.select(*columns)
 
 
+def read_windows_after_warmup(
+    spark: SparkSession, path: str, columns: Sequence[str], starts: DataFrame, warmup_seconds: int
+) -> DataFrame | None:
+    """A stream-fed rolling-window table read with warm-up applied (latest revision per window)."""
+    from tickwise.operators.rolling import warmup_filter
+
+    df = read_keyed(spark, path, ["symbol", "ingest_time"], ["batch_id"])
+    if df is None:
+        return None
+    return warmup_filter(df, starts, warmup_seconds).select(*columns)
+
+
 def revision_sink(path: str, partition_by: Sequence[str] = ()):
     """``foreachBatch`` writer that appends each batch's updated rows tagged with the batch id."""
 

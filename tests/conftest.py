@@ -23,6 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", scratch)
+        .config("spark.sql.warehouse.dir", scratch + "/warehouse")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -100,3 +100,19 @@ def test_compaction_keeps_the_table_and_leaves_one_row_per_key(spark):
     compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
     assert spark.read.parquet(path).count() == rows.count()
     assert rows_of(read_serving(spark, path, "trades").collect()) == before
+
+
+def test_day_predicates_prune_stored_tables(spark):
+    from tickwise.operators.dashboard import time_lookup
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    path = os.path.join(root, "trades")
+    replace_days(spark, serving_rows(spark, folder, "trades"), path, reads_target=False)
+    stored = read_serving(spark, path, "trades", keep_day=True)
+    at = stored.first().trade_timestamp
+    looked = time_lookup(stored, at)
+    plan = looked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = [r for r in serving.built(spark, folder, "trades").collect() if r.trade_timestamp == at]
+    assert rows_of(looked.drop("day").collect()) == rows_of(want)

@@ -45,12 +45,20 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return os.path.join(work_root(spark, folder, "serving"), name)
 
 
-def read_serving(spark: SparkSession, path: str, name: str) -> DataFrame | None:
-    """A stored serving table with one row per key."""
+def read_serving(spark: SparkSession, path: str, name: str, keep_day: bool = False) -> DataFrame | None:
+    """A stored serving table with one row per key.
+
+    ``day`` is a function of the key's second, so it joins the key rule's
+    partitioning: a day predicate on the result is pushed below the rule and
+    prunes the table's day partitions.
+    """
     columns, key = TABLES[name]
     earliest = name == "daily_reference"
-    df = read_keyed(spark, path, key, TICK_ORDER, earliest=earliest)
-    return None if df is None else df.select(*columns)
+    keys = key if "day" in key else [*key, "day"]
+    df = read_keyed(spark, path, keys, TICK_ORDER, earliest=earliest)
+    if df is None:
+        return None
+    return df.select(*columns, "day") if keep_day and "day" not in columns else df.select(*columns)
 
 
 def write_serving(spark: SparkSession, rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck
 from tests.conftest import data_dir
-from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling
+from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling, streams
 from tickwise.sql import REFERENCE_SQL
 
 JOBS = {
@@ -38,6 +38,12 @@ JOBS = {
     "latest_foreign_flow": dashboard.latest_foreign_flow,
     "daily_market_summary": reports.daily_market_summary,
     "feed_silence_gaps": quality.feed_silence_gaps,
+    "watchlist_ticks": decoding.watchlist_ticks,
+    "stream_latest_quote": streams.stream_latest_quote,
+    "stream_watchlist_quotes": streams.stream_watchlist_quotes,
+    "stream_book_sentiment": streams.stream_book_sentiment,
+    "stream_quarantine": streams.stream_quarantine,
+    "feed_to_serving_tables": streams.feed_to_serving_tables,
 }
 
 

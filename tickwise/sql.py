@@ -348,6 +348,45 @@ AGGREGATE_FOREIGN_AFTER_WARMUP_SQL = _after_warmup_sql(
     "w.ingest_time, w.symbol, w.session, rolling_buy, rolling_sell, rolling_room",
 )
 
+# Watched instruments: watchlist symbols turned into ids through the dictionary.
+_WATCHED_IDS = "SELECT DISTINCT d.instrument_id FROM watchlist w JOIN symbol_dictionary d ON d.symbol = w.symbol"
+
+WATCHLIST_TICKS_SQL = _with(f"SELECT {_TICK_COLS} FROM ticks WHERE instrument_id IN ({_WATCHED_IDS})")
+
+
+def _current_sql(source: str, metrics: list[str]) -> str:
+    """Per symbol, each metric's value from the latest tick in tick order where it is not null."""
+    cols = ",\n  ".join(
+        f'arg_max({m}, (event_ts, "partition", "offset")) FILTER (WHERE {m} IS NOT NULL) AS {m}' for m in metrics
+    )
+    return f"SELECT symbol,\n  {cols}\nFROM ({source}) GROUP BY symbol"
+
+
+STREAM_LATEST_QUOTE_SQL = _with(_current_sql("SELECT * FROM priced", ["price", "diff_percentage", "diff_value"]))
+
+STREAM_WATCHLIST_QUOTES_SQL = _with(_current_sql(
+    f"SELECT * FROM priced WHERE instrument_id IN ({_WATCHED_IDS})", ["price", "diff_percentage", "diff_value"]
+))
+
+STREAM_BOOK_SENTIMENT_SQL = f"""SELECT symbol, buy_volume_depth_percentage,
+  CASE WHEN buy_volume_depth_percentage BETWEEN 0 AND 50 THEN 'Bear'
+       WHEN buy_volume_depth_percentage > 50 AND buy_volume_depth_percentage <= 100 THEN 'Bull' END AS sentiment
+FROM ({_with(_current_sql(
+    '''SELECT *, CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS buy_volume_depth_percentage
+       FROM (SELECT *, buy_volume_1 + buy_volume_2 + buy_volume_3 AS b,
+             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)''',
+    ["buy_volume_depth_percentage"]))})"""
+
+# Row counts of the four serving tables: one row per (symbol, second) with a priced tick,
+# and per (symbol, second) with a room for foreign flow.
+FEED_TO_SERVING_TABLES_SQL = _with("""
+SELECT table_name, row_count FROM (
+  SELECT 'trades' AS table_name, count(DISTINCT (symbol, trade_timestamp)) AS row_count FROM priced
+  UNION ALL SELECT 'order_book', count(DISTINCT (symbol, trade_timestamp)) FROM priced
+  UNION ALL SELECT 'market', count(DISTINCT (symbol, trade_timestamp)) FROM priced
+  UNION ALL SELECT 'foreign_flow', count(DISTINCT (symbol, trade_timestamp)) FROM identified WHERE room IS NOT NULL
+)""")
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_ticks": DECODE_TICKS_SQL,
     "resolve_symbols": RESOLVE_SYMBOLS_SQL,
@@ -379,4 +418,10 @@ REFERENCE_SQL: dict[str, str] = {
     "latest_foreign_flow": LATEST_FOREIGN_FLOW_SQL,
     "daily_market_summary": DAILY_MARKET_SUMMARY_SQL,
     "feed_silence_gaps": FEED_SILENCE_GAPS_SQL,
+    "watchlist_ticks": WATCHLIST_TICKS_SQL,
+    "stream_latest_quote": STREAM_LATEST_QUOTE_SQL,
+    "stream_watchlist_quotes": STREAM_WATCHLIST_QUOTES_SQL,
+    "stream_book_sentiment": STREAM_BOOK_SENTIMENT_SQL,
+    "stream_quarantine": QUARANTINE_FEED_RECORDS_SQL,
+    "feed_to_serving_tables": FEED_TO_SERVING_TABLES_SQL,
 }

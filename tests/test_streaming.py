@@ -164,3 +164,25 @@ def test_stream_windows_read_with_warmup_match_batch(spark):
     got = pl.read_windows_after_warmup(spark, path, cols, starts, TRADES_WARMUP_SECONDS)
     want = rolling_plans.aggregate_trades_after_warmup(spark, folder)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_replayed_publish_batch_is_written_once(spark):
+    from tickwise.plans.ingest import next_batch, publish_envelopes
+    from tickwise.operators.ingest import publish_feed
+    from tickwise.sources.feed import read_feed
+    from tickwise.streaming.publisher import PublishSink
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
+    frames = spark.read.parquet(os.path.join(folder, "socket_frames.parquet"))
+    sink = PublishSink(os.path.join(root, "log"), os.path.join(root, "control"))
+    sink(frames, 0)
+    sink(frames, 0)
+    log = read_feed(spark, os.path.join(root, "log"))
+    quotes = frames.filter(F.col("message").startswith("S#")).count()
+    assert log.count() == quotes
+    assert next_batch(spark, os.path.join(root, "log")) == 1
+    assert publish_envelopes(spark, publish_feed(frames), os.path.join(root, "log")) == 1
+    log = read_feed(spark, os.path.join(root, "log"))
+    assert log.count() == 2 * quotes
+    assert log.select("partition", "offset").distinct().count() == 2 * quotes

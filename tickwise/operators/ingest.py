@@ -32,21 +32,23 @@ def control_frames(frames: DataFrame) -> DataFrame:
     return frames.filter(~_is_quote(F.col("message"))).select("received_at", "message")
 
 
-def as_log_records(envelopes: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
+def as_log_records(envelopes: DataFrame, topic: str, batch: int = 0) -> DataFrame:
     """Envelopes as log records for a replay folder: keyed by instrument, one log partition per task.
 
-    Offsets increase within each log partition and start at ``first_offset``, so
-    appending a later run after the folder's highest offset keeps positions unique.
+    A record's position is (task, batch << 33 | row within the task), so positions
+    are unique without reading the log and grow within each log partition from one
+    batch to the next.  ``batch`` is carried as a column for the folder's layout.
     """
     instrument = F.regexp_extract(F.col("message"), r"^S#([^|]*)", 1)
-    mid = F.monotonically_increasing_id()
     part = F.spark_partition_id()
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     return envelopes.select(
         F.encode(instrument, "UTF-8").alias("key"),
         F.col("value"),
         F.lit(topic).alias("topic"),
         part.alias("partition"),
-        (F.lit(first_offset).cast("bigint") + (mid - F.shiftleft(part.cast("bigint"), 33))).alias("offset"),
+        (F.shiftleft(F.lit(batch).cast("bigint"), 33) + row_in_task).alias("offset"),
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        F.lit(batch).cast("bigint").alias("batch"),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickwise.operators import ingest as ing
 from tickwise.session import work_root
 from tickwise.sources.feed import read_frames, table_path
-from tickwise.sources.store import read_table
 
 TOPIC = "quote-frames"
 
@@ -19,19 +18,42 @@ def frames(spark: SparkSession, folder: str) -> DataFrame:
     return read_frames(spark, table_path(folder, "socket_frames"))
 
 
-def publish_envelopes(spark: SparkSession, envelopes: DataFrame, log_path: str, topic: str = TOPIC) -> None:
-    """Append envelopes to a replay folder after its highest offset."""
-    existing = read_table(spark, log_path)
-    start = 0
-    if existing is not None:
-        top = existing.agg(F.max("offset")).first()[0]
-        start = 0 if top is None else top + 1
-    ing.as_log_records(envelopes, topic, start).write.mode("append").parquet(log_path)
+def next_batch(spark: SparkSession, log_path: str) -> int:
+    """One more than the highest ``batch=N`` folder of a replay log (a listing, not a scan)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return 0
+    numbers = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("batch=")
+    ]
+    return max(numbers, default=-1) + 1
+
+
+def write_log_batch(envelopes: DataFrame, log_path: str, batch: int, topic: str = TOPIC) -> None:
+    """Write one batch of envelopes to a replay log; writing the same batch again replaces it."""
+    (
+        ing.as_log_records(envelopes, topic, batch)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(log_path)
+    )
+
+
+def publish_envelopes(spark: SparkSession, envelopes: DataFrame, log_path: str, topic: str = TOPIC) -> int:
+    """Append envelopes to a replay log as its next batch; returns the batch number."""
+    batch = next_batch(spark, log_path)
+    write_log_batch(envelopes, log_path, batch, topic)
+    return batch
 
 
 def publish_to_kafka(envelopes: DataFrame, servers: str, topic: str = TOPIC) -> None:
     """Send envelopes to a Kafka topic keyed by instrument id (needs the Kafka connector)."""
-    records = ing.as_log_records(envelopes, topic).select("key", "value")
+    records = ing.as_log_records(envelopes, topic).select("key", "value")  # the broker assigns positions
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 

@@ -51,7 +51,8 @@ class ServingSink:
         return os.path.join(self.root, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = dec.decode_records(spread(batch), keep=("value",))
+        keep = ("value",) if "quarantine" in self.tables else ()
+        decoded = dec.decode_records(spread(batch), keep=keep)
         resolved = idf.with_outcome(idf.resolve_symbols(decoded, self.dictionary))
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:

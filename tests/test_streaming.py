@@ -186,3 +186,17 @@ def test_replayed_publish_batch_is_written_once(spark):
     log = read_feed(spark, os.path.join(root, "log"))
     assert log.count() == 2 * quotes
     assert log.select("partition", "offset").distinct().count() == 2 * quotes
+
+
+def test_stream_jobs_read_a_log_stored_as_a_folder(spark):
+    from tickwise.plans import streams
+
+    folder = data_dir("sf0.001")
+    copy = tempfile.mkdtemp(prefix="folder-", dir="/tmp")
+    inputs.records(spark, folder).repartition(4).write.parquet(os.path.join(copy, "feed_records.parquet"))
+    spark.read.parquet(os.path.join(folder, "symbol_dictionary.parquet")).write.parquet(
+        os.path.join(copy, "symbol_dictionary.parquet")
+    )
+    got = streams.stream_trades_sink(spark, copy).drop("uuid")
+    want = serving.built(spark, folder, "trades").drop("uuid")
+    assert rows_of(got.collect()) == rows_of(want.collect())

@@ -20,6 +20,7 @@ from tickwise.plans.serving import built, read_serving
 from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
 from tickwise.session import work_root
 from tickwise.sources.feed import dimension, read_feed_stream, table_path
+from tickwise.sources.store import is_dir
 from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
 
@@ -27,7 +28,7 @@ from tickwise.streaming import state as st
 def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The folder's log replayed as a stream of files."""
     opts = {"pathGlobFilter": "feed_records.parquet"}
-    if os.path.isdir(table_path(folder, "feed_records")):
+    if is_dir(spark, table_path(folder, "feed_records")):
         return read_feed_stream(spark, table_path(folder, "feed_records"), options=_max(max_files))
     return read_feed_stream(spark, folder, options={**opts, **_max(max_files)})
 

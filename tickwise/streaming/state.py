@@ -29,13 +29,13 @@ def _deduplicated(ticks: DataFrame, delay: str) -> DataFrame:
 
 def rolling_trades(ticks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     priced = with_depth(idf.priced(ticks)).select(*r.TRADE_INPUTS)
-    windows = r.finish_trades(r._windowed(_deduplicated(priced, delay), *r.TRADES_WINDOW, r.trade_measures()))
+    windows = r.finish_trades(r.windowed(_deduplicated(priced, delay), *r.TRADES_WINDOW, r.trade_measures()))
     return windows.select(*r.AGGREGATE_TRADES_COLUMNS, F.col("last.trade_timestamp").alias("last_second"))
 
 
 def rolling_foreign(ticks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     flow = ticks.filter(F.col("room").isNotNull()).select(*r.FOREIGN_INPUTS)
-    windows = r._windowed(_deduplicated(flow, delay), *r.FOREIGN_WINDOW, r.foreign_measures())
+    windows = r.windowed(_deduplicated(flow, delay), *r.FOREIGN_WINDOW, r.foreign_measures())
     return windows.select(*r.AGGREGATE_FOREIGN_COLUMNS, F.col("last.trade_timestamp").alias("last_second"))
 
 

@@ -53,12 +53,13 @@ def test_receipt_time_string_and_number(spark):
 
 
 def test_bad_envelopes_and_control_text_are_quarantined(spark):
-    rows = [(1, b'{"timestamp": "1", "mess'), (2, envelope("I#ping", T0)), (3, envelope(frame(f1="AAA"), "soon")),
+    rows = [(1, b'{"timestamp": "1", "mess'), (2, envelope("I#ping", T0)), (7, b'{"timestamp": "1", "message": "S#\xff"}'), (3, envelope(frame(f1="AAA"), "soon")),
             (4, envelope(frame(n_fields=63, f1="AAA"), T0)), (5, envelope(frame(instrument="x:9", f63="S"), T0)),
             (6, envelope(frame(f1="AAA", f63=""), T0))]
     summary = idf.resolve_symbols(dec.record_summary(records(spark, rows)), _dictionary(spark))
     got = {r.offset: r.reason for r in idf.with_outcome(summary).collect()}
-    assert got == {1: "bad_envelope", 2: "control", 3: "bad_time", 4: "short_frame", 5: "no_symbol", 6: None}
+    assert got == {1: "bad_envelope", 2: "control", 3: "bad_time", 4: "short_frame", 5: "no_symbol", 6: None,
+                   7: "bad_envelope"}
 
 
 def test_sixty_four_fields_is_enough_and_blank_session_kept(spark):

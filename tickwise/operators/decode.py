@@ -12,8 +12,12 @@ _EXACT_TIMESTAMP = "timestamp decimal(38,18)"
 
 
 def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Records with the envelope parsed once: ``partition, offset, kafka_ts, env, value_text`` (+ ``keep``)."""
-    text = F.col("value").cast("string")
+    """Records with the envelope parsed once: ``partition, offset, kafka_ts, env, value_text`` (+ ``keep``).
+
+    Bytes that are not valid UTF-8 are not a UTF-8 JSON envelope, so they parse to nothing.
+    """
+    raw = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw)
     return records.select(
         "partition",
         "offset",

@@ -60,10 +60,10 @@ def watchlist_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot become stored ticks, with the first reason each fails."""
-    return inputs.distinct(quarantined(spark, folder))
+    return inputs.distinct(_quarantined(spark, folder))
 
 
-def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+def _quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records (copies kept): ``partition, offset, reason, value``."""
     summary = dec.record_summary(inputs.records(spark, folder), keep=("value",))
     resolved = idf.resolve_symbols(summary, inputs.dictionary(spark, folder))

@@ -14,7 +14,7 @@ from tickwise.sources.feed import read_frames, table_path
 TOPIC = "quote-frames"
 
 
-def frames(spark: SparkSession, folder: str) -> DataFrame:
+def _frames(spark: SparkSession, folder: str) -> DataFrame:
     return read_frames(spark, table_path(folder, "socket_frames"))
 
 
@@ -66,7 +66,7 @@ def publish_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the envelopes published by this run.
     """
-    f = frames(spark, folder)
+    f = _frames(spark, folder)
     root = work_root(spark, folder, "publish")
     envelopes = ing.publish_feed(f).select("received_at", "timestamp", "message", "value")
     envelopes = envelopes.persist()
@@ -76,4 +76,4 @@ def publish_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_frame_log(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.control_frames(frames(spark, folder))
+    return ing.control_frames(_frames(spark, folder))

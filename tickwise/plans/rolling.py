@@ -10,22 +10,22 @@ from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
 
 
-def trade_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def _trade_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct priced ticks with depth: every tick counts, each record once."""
     return inputs.distinct(with_depth(inputs.priced_copies(spark, folder)).select(*r.TRADE_INPUTS))
 
 
-def foreign_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def _foreign_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
     ticks = inputs.identified_copies(spark, folder).filter(F.col("room").isNotNull())
     return inputs.distinct(ticks.select(*r.FOREIGN_INPUTS))
 
 
 def aggregate_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return r.trades_published(r.aggregate_trades_windows(trade_window_inputs(spark, folder)))
+    return r.trades_published(r.aggregate_trades_windows(_trade_window_inputs(spark, folder)))
 
 
 def aggregate_foreign(spark: SparkSession, folder: str) -> DataFrame:
-    return r.foreign_published(r.aggregate_foreign_windows(foreign_window_inputs(spark, folder)))
+    return r.foreign_published(r.aggregate_foreign_windows(_foreign_window_inputs(spark, folder)))
 
 
 def session_starts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +33,12 @@ def session_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregate_trades_after_warmup(spark: SparkSession, folder: str, warmup_seconds: int = r.TRADES_WARMUP_SECONDS) -> DataFrame:
-    ticks = trade_window_inputs(spark, folder)
+    ticks = _trade_window_inputs(spark, folder)
     kept = r.windows_after_warmup(ticks, *r.TRADES_WINDOW, r.trade_measures(), warmup_seconds)
     return r.trades_published(r.finish_trades(kept))
 
 
 def aggregate_foreign_after_warmup(spark: SparkSession, folder: str, warmup_seconds: int = r.FOREIGN_WARMUP_SECONDS) -> DataFrame:
-    ticks = foreign_window_inputs(spark, folder)
+    ticks = _foreign_window_inputs(spark, folder)
     kept = r.windows_after_warmup(ticks, *r.FOREIGN_WINDOW, r.foreign_measures(), warmup_seconds)
     return r.foreign_published(kept)

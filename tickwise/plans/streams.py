@@ -25,7 +25,7 @@ from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
 
 
-def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def _feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The folder's log replayed as a stream of files."""
     opts = {"pathGlobFilter": "feed_records.parquet"}
     if is_dir(spark, table_path(folder, "feed_records")):
@@ -48,7 +48,7 @@ def run_serving(spark: SparkSession, folder: str, job: str, tables) -> str:
     root = work_root(spark, folder, job)
     tables_root = os.path.join(root, "tables")
     q = pl.start_serving(
-        spark, feed_stream(spark, folder), inputs.dictionary(spark, folder), tables_root,
+        spark, _feed_stream(spark, folder), inputs.dictionary(spark, folder), tables_root,
         os.path.join(root, "checkpoint"), tables,
     )
     _await(q)
@@ -101,7 +101,7 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_update(spark: SparkSession, folder: str, job: str, build) -> str:
     root = work_root(spark, folder, job)
-    ticks = st.stream_ticks(feed_stream(spark, folder), inputs.dictionary(spark, folder))
+    ticks = st.stream_ticks(_feed_stream(spark, folder), inputs.dictionary(spark, folder))
     path = os.path.join(root, "table")
     _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
     return path

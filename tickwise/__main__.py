@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m tickwise latest_quote /data/quotes --out /data/out/latest_quote
+    spark-submit --py-files tickwise.zip --conf spark.checkpoint.dir=<shared folder> \
+        tickwise/__main__.py latest_quote /data/quotes --out /data/out/latest_quote
     python -m tickwise --list
 
 Jobs are the functions of ``tickwise.plans`` taking ``(spark, folder)``.

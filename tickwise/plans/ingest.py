@@ -69,7 +69,6 @@ def publish_feed(spark: SparkSession, folder: str) -> DataFrame:
     f = _frames(spark, folder)
     root = work_root(spark, folder, "publish")
     envelopes = ing.publish_feed(f).select("received_at", "timestamp", "message", "value")
-    envelopes = envelopes.persist()
     publish_envelopes(spark, envelopes, os.path.join(root, "log"))
     log_control_frames(ing.control_frames(f), os.path.join(root, "control"))
     return envelopes

@@ -31,16 +31,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder jobs write their tables and checkpoints to, shared by all executors.
 
-    Jobs that must write intermediate or output tables put them here, so every
-    executor and a restarted driver see the same files.
+    The cluster's checkpoint folder (``spark.checkpoint.dir``, or the context's
+    checkpoint directory) when set; otherwise a folder inside the session's
+    warehouse (``spark.sql.warehouse.dir``), which a cluster also keeps on shared
+    storage.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        return warehouse.rstrip("/") + "/_tickwise"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d

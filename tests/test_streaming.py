@@ -197,6 +197,6 @@ def test_stream_jobs_read_a_log_stored_as_a_folder(spark):
     spark.read.parquet(os.path.join(folder, "symbol_dictionary.parquet")).write.parquet(
         os.path.join(copy, "symbol_dictionary.parquet")
     )
-    got = streams.stream_trades_sink(spark, copy).drop("uuid")
+    got = streams.stream_trades_sink(spark, copy, max_files=1).drop("uuid")
     want = serving.built(spark, folder, "trades").drop("uuid")
     assert rows_of(got.collect()) == rows_of(want.collect())

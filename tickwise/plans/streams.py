@@ -43,29 +43,29 @@ def _await(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def run_serving(spark: SparkSession, folder: str, job: str, tables) -> str:
-    """Run the serving pipeline over the whole log; returns the tables folder."""
+def run_serving(spark: SparkSession, folder: str, job: str, tables, max_files: int | None = None) -> str:
+    """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder."""
     root = work_root(spark, folder, job)
     tables_root = os.path.join(root, "tables")
     q = pl.start_serving(
-        spark, _feed_stream(spark, folder), inputs.dictionary(spark, folder), tables_root,
+        spark, _feed_stream(spark, folder, max_files), inputs.dictionary(spark, folder), tables_root,
         os.path.join(root, "checkpoint"), tables,
     )
     _await(q)
     return tables_root
 
 
-def _serving_table(spark: SparkSession, folder: str, job: str, name: str) -> DataFrame:
-    tables_root = run_serving(spark, folder, job, (name,))
+def _serving_table(spark: SparkSession, folder: str, job: str, name: str, max_files: int | None = None) -> DataFrame:
+    tables_root = run_serving(spark, folder, job, (name,), max_files)
     df = read_serving(spark, os.path.join(tables_root, name), name)
     if df is None:
         return spark.createDataFrame([], built(spark, folder, name).schema)
     return df
 
 
-def feed_to_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+def feed_to_serving_tables(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Keep trades, order_book, market and foreign_flow current from the log; row count per table."""
-    tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING)
+    tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING, max_files)
     counts = []
     for name in pl.SERVING:
         df = read_serving(spark, os.path.join(tables_root, name), name)
@@ -73,47 +73,51 @@ def feed_to_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def stream_trades_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _serving_table(spark, folder, "stream_trades", "trades")
+def stream_trades_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _serving_table(spark, folder, "stream_trades", "trades", max_files)
 
 
-def stream_order_book_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _serving_table(spark, folder, "stream_order_book", "order_book")
+def stream_order_book_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _serving_table(spark, folder, "stream_order_book", "order_book", max_files)
 
 
-def stream_market_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _serving_table(spark, folder, "stream_market", "market")
+def stream_market_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _serving_table(spark, folder, "stream_market", "market", max_files)
 
 
-def stream_foreign_flow_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _serving_table(spark, folder, "stream_foreign_flow", "foreign_flow")
+def stream_foreign_flow_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _serving_table(spark, folder, "stream_foreign_flow", "foreign_flow", max_files)
 
 
-def stream_daily_reference_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _serving_table(spark, folder, "stream_daily_reference", "daily_reference")
+def stream_daily_reference_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _serving_table(spark, folder, "stream_daily_reference", "daily_reference", max_files)
 
 
-def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Quarantine rejected records as the stream runs, with the serving tables fed alongside."""
-    tables_root = run_serving(spark, folder, "stream_quarantine", pl.SERVING + ("quarantine",))
+    tables_root = run_serving(spark, folder, "stream_quarantine", pl.SERVING + ("quarantine",), max_files)
     return pl.read_quarantine(spark, os.path.join(tables_root, "quarantine"))
 
 
-def _run_update(spark: SparkSession, folder: str, job: str, build) -> str:
+def _run_update(spark: SparkSession, folder: str, job: str, build, max_files: int | None = None) -> str:
     root = work_root(spark, folder, job)
-    ticks = st.stream_ticks(_feed_stream(spark, folder), inputs.dictionary(spark, folder))
+    ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), inputs.dictionary(spark, folder))
     path = os.path.join(root, "table")
     _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
     return path
 
 
-def stream_aggregate_trades(spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY) -> DataFrame:
-    path = _run_update(spark, folder, "stream_aggregate_trades", lambda t: st.rolling_trades(t, delay))
+def stream_aggregate_trades(
+    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None
+) -> DataFrame:
+    path = _run_update(spark, folder, "stream_aggregate_trades", lambda t: st.rolling_trades(t, delay), max_files)
     return pl.read_revised(spark, path, ["symbol", "ingest_time"], AGGREGATE_TRADES_COLUMNS)
 
 
-def stream_aggregate_foreign(spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY) -> DataFrame:
-    path = _run_update(spark, folder, "stream_aggregate_foreign", lambda t: st.rolling_foreign(t, delay))
+def stream_aggregate_foreign(
+    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None
+) -> DataFrame:
+    path = _run_update(spark, folder, "stream_aggregate_foreign", lambda t: st.rolling_foreign(t, delay), max_files)
     return pl.read_revised(spark, path, ["symbol", "ingest_time"], AGGREGATE_FOREIGN_COLUMNS)
 
 

@@ -116,3 +116,25 @@ def test_day_predicates_prune_stored_tables(spark):
     assert "PartitionFilters: [isnotnull(day" in plan
     want = [r for r in serving.built(spark, folder, "trades").collect() if r.trade_timestamp == at]
     assert rows_of(looked.drop("day").collect()) == rows_of(want)
+
+
+def test_stored_daily_reference_rows_never_change(spark):
+    from tests.frames import envelope, epoch, frame, full_tick, records
+    from tickwise.operators import decode as dec
+    from tickwise.operators import identify as idf
+    from tickwise.operators import tables as tb
+    from tickwise.plans.serving import keep_first_seen
+
+    dictionary = spark.createDataFrame([("AAA", "hose:1"), ("BBB", "hose:2")], "symbol string, instrument_id string")
+    t0 = epoch(dt.datetime(2025, 3, 3, 3, 0, 0))
+
+    def rows(frames):
+        ticks = idf.identified(idf.resolve_symbols(dec.ticks_with(records(spark, frames)), dictionary))
+        return tb.daily_reference_rows(ticks).withColumn("day", F.col("day"))
+
+    path = os.path.join(tempfile.mkdtemp(prefix="ref-", dir="/tmp"), "daily_reference")
+    keep_first_seen(spark, rows([(1, envelope(frame(**full_tick(f61=99)), t0 + 60))]), path)
+    later = [(2, envelope(frame(**full_tick(f61=120)), t0)),
+             (3, envelope(frame(instrument="hose:2", **full_tick(symbol="BBB", f61=50)), t0))]
+    got = {r.symbol: r.ref_price for r in keep_first_seen(spark, rows(later), path).collect()}
+    assert got == {"AAA": 99.0, "BBB": 50.0}

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.clock import EXCHANGE_ZONE
+from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators.tables import book_depth as _book_depth
 from tickwise.plans import inputs
-from tickwise.schema import TICK_COLUMNS
+from tickwise.schema import QUARANTINE_COLUMNS, TICK_COLUMNS
+from tickwise.session import work_root
+from tickwise.sources.store import replace_days
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +63,16 @@ def watchlist_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot become stored ticks, with the first reason each fails."""
-    return inputs.distinct(_quarantined(spark, folder))
-
+    """Records that cannot become stored ticks, with the first reason each fails.
 
-def _quarantined(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected records (copies kept): ``partition, offset, reason, value``."""
+    Written to a quarantine table partitioned by the local day of the log
+    timestamp (a rerun replaces the days it covers); returns the table.
+    """
     summary = dec.record_summary(inputs.records(spark, folder), keep=("value",))
     resolved = idf.resolve_symbols(summary, inputs.dictionary(spark, folder))
-    return idf.with_outcome(resolved).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", "value"
+    rejected = idf.with_outcome(resolved).filter(F.col("reason").isNotNull()).select(
+        *QUARANTINE_COLUMNS, local_date(F.col("kafka_ts")).alias("day")
     )
+    path = os.path.join(work_root(spark, folder, "quarantine"), "quarantine")
+    replace_days(spark, inputs.distinct(rejected), path, reads_target=False)
+    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.clock import local_date
 from tickwise.operators import rolling as r
 from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
+from tickwise.session import work_root
+from tickwise.sources.store import replace_days
 
 
 def _trade_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,12 +25,23 @@ def _foreign_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.distinct(ticks.select(*r.FOREIGN_INPUTS))
 
 
+def _write_windows(spark: SparkSession, folder: str, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a rolling table partitioned by the local day of ``ingest_time``; a rerun replaces its days."""
+    path = os.path.join(work_root(spark, folder, "rolling"), name)
+    replace_days(spark, rows.withColumn("day", local_date(F.col("ingest_time"))), path, reads_target=False)
+    return spark.read.parquet(path).select(*columns)
+
+
 def aggregate_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return r.trades_published(r.aggregate_trades_windows(_trade_window_inputs(spark, folder)))
+    """Rolling 10-second trade measures every 5 seconds, written to the ``aggregate_trades`` table."""
+    rows = r.trades_published(r.aggregate_trades_windows(_trade_window_inputs(spark, folder)))
+    return _write_windows(spark, folder, "aggregate_trades", rows, r.AGGREGATE_TRADES_COLUMNS)
 
 
 def aggregate_foreign(spark: SparkSession, folder: str) -> DataFrame:
-    return r.foreign_published(r.aggregate_foreign_windows(_foreign_window_inputs(spark, folder)))
+    """Rolling 60-second foreign measures every 30 seconds, written to the ``aggregate_foreign`` table."""
+    rows = r.foreign_published(r.aggregate_foreign_windows(_foreign_window_inputs(spark, folder)))
+    return _write_windows(spark, folder, "aggregate_foreign", rows, r.AGGREGATE_FOREIGN_COLUMNS)
 
 
 def session_starts(spark: SparkSession, folder: str) -> DataFrame:

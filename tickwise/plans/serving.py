@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.functions.clock import EXCHANGE_ZONE
 from tickwise.operators import tables as tb
+from tickwise.operators.merge import upsert
 from tickwise.plans import inputs
 from tickwise.schema import (
     DAILY_REFERENCE_COLUMNS,
@@ -18,7 +19,7 @@ from tickwise.schema import (
     TRADES_COLUMNS,
 )
 from tickwise.session import work_root
-from tickwise.sources.store import read_keyed, replace_days
+from tickwise.sources.store import read_keyed, read_table, replace_days
 
 # Published columns and key of each serving table.
 TABLES = {
@@ -89,8 +90,29 @@ def foreign_flow_table(spark: SparkSession, folder: str) -> DataFrame:
     return _build_and_write(spark, folder, "foreign_flow")
 
 
+def keep_first_seen(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write daily reference rows without changing any (symbol, day) the table already holds."""
+    existing = read_table(spark, path)
+    if existing is None:
+        replace_days(spark, rows, path, reads_target=False)
+    else:
+        rows = rows.persist()
+        touched = [r.day for r in rows.select("day").distinct().collect()]
+        stored = existing.filter(existing["day"].isin(touched))
+        columns = [*DAILY_REFERENCE_COLUMNS, *TICK_ORDER]
+        replace_days(spark, upsert(stored, rows, tb.REFERENCE_KEY, columns, new_wins=False), path)
+        rows.unpersist()
+    return read_serving(spark, path, "daily_reference")
+
+
 def daily_reference_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _build_and_write(spark, folder, "daily_reference")
+    """Each symbol's reference, floor and ceiling per local day, fixed at first sight.
+
+    Written to the ``daily_reference`` table, where a (symbol, day) row, once
+    stored, is never changed.
+    """
+    rows = serving_rows(spark, folder, "daily_reference")
+    return keep_first_seen(spark, rows, table_path(spark, folder, "daily_reference"))
 
 
 def built(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -200,3 +200,23 @@ def test_stream_jobs_read_a_log_stored_as_a_folder(spark):
     got = streams.stream_trades_sink(spark, copy, max_files=1).drop("uuid")
     want = serving.built(spark, folder, "trades").drop("uuid")
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_merge_mode_keeps_one_stored_row_per_key_after_each_batch(spark):
+    folder = data_dir("sf0.01")
+    src, root = _replay_folder(spark, folder, parts=4)
+    tables, ckpt = os.path.join(root, "tables"), os.path.join(root, "ckpt")
+    names = ("trades", "daily_reference", "quarantine")
+    feed = read_feed_stream(spark, src, options={"maxFilesPerTrigger": "2"})
+    q = pl.start_serving(spark, feed, inputs.dictionary(spark, folder), tables, ckpt, names, write_mode="merge")
+    q.awaitTermination()
+    assert q.exception() is None
+    for name in ("trades", "daily_reference"):
+        stored = spark.read.parquet(os.path.join(tables, name))
+        got = read_serving(spark, os.path.join(tables, name), name)
+        assert stored.count() == got.count()
+        assert rows_of(got.drop("uuid").collect()) == rows_of(serving.built(spark, folder, name).drop("uuid").collect())
+    from tickwise.plans.decoding import quarantine_feed_records
+
+    stored_q = spark.read.parquet(os.path.join(tables, "quarantine"))
+    assert stored_q.count() == quarantine_feed_records(spark, folder).count()

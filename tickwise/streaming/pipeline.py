@@ -27,13 +27,32 @@ from tickwise.operators import identify as idf
 from tickwise.operators import tables as tb
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_ORDER
 from tickwise.sources.feed import spread
-from tickwise.sources.store import append_rows, read_keyed
+from tickwise.functions.latest import latest_per_key
+from tickwise.sources.store import append_rows, read_keyed, read_table, replace_days
 
 SERVING = ("trades", "order_book", "market", "foreign_flow")
 
 
+# How each table's key rule picks the winner among stored rows: key columns, order, earliest first.
+KEY_RULES = {
+    "trades": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
+    "order_book": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
+    "market": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
+    "foreign_flow": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
+    "daily_reference": (["symbol", "day"], TICK_ORDER, True),
+    "quarantine": (["partition", "offset", "day"], ["partition", "offset"], False),
+}
+
+
 class ServingSink:
-    """``foreachBatch`` writer for the serving tables, daily reference and quarantine."""
+    """``foreachBatch`` writer for the serving tables, daily reference and quarantine.
+
+    ``write_mode="append"`` (the default) appends each batch and leaves the key
+    rule to readers and to compaction, so a batch costs in proportion to its own
+    size.  ``write_mode="merge"`` merges each batch into the days it touches and
+    rewrites them, so the stored files hold exactly one row per key after every
+    batch, at the cost of rewriting those days each time.
+    """
 
     def __init__(
         self,
@@ -41,11 +60,15 @@ class ServingSink:
         tables_root: str,
         tables: Sequence[str] = SERVING,
         zone: str = EXCHANGE_ZONE,
+        write_mode: str = "append",
     ):
+        if write_mode not in ("append", "merge"):
+            raise ValueError("write_mode must be 'append' or 'merge'")
         self.dictionary = dictionary
         self.root = tables_root
         self.tables = tuple(tables)
         self.zone = zone
+        self.write_mode = write_mode
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -66,19 +89,38 @@ class ServingSink:
             rejected = resolved.filter(F.col("reason").isNotNull()).select(
                 *QUARANTINE_COLUMNS, local_date(F.col("kafka_ts"), z).alias("day")
             )
-            append_rows(rejected, self.path("quarantine"))
+            self._put("quarantine", rejected)
         identified = resolved.filter(F.col("reason").isNull())
         live = [t for t in ("trades", "order_book", "market") if t in self.tables]
         if live:
             latest = tb.latest_priced(idf.priced(identified)).persist(StorageLevel.MEMORY_AND_DISK)
             build = {"trades": tb.trades_rows, "order_book": tb.order_book_rows, "market": tb.market_rows}
             for name in live:
-                append_rows(build[name](latest, z), self.path(name))
+                self._put(name, build[name](latest, z))
             latest.unpersist()
         if "foreign_flow" in self.tables:
-            append_rows(tb.foreign_flow_rows(identified, z), self.path("foreign_flow"))
+            self._put("foreign_flow", tb.foreign_flow_rows(identified, z))
         if "daily_reference" in self.tables:
-            append_rows(tb.daily_reference_rows(identified, z), self.path("daily_reference"))
+            self._put("daily_reference", tb.daily_reference_rows(identified, z))
+
+
+    def _put(self, name: str, rows: DataFrame) -> None:
+        path = self.path(name)
+        if self.write_mode == "append":
+            append_rows(rows, path)
+            return
+        keys, order, earliest = KEY_RULES[name]
+        spark = rows.sparkSession
+        batch = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged = batch
+            stored = read_table(spark, path)
+            if stored is not None:
+                touched = [r.day for r in batch.select("day").distinct().collect()]
+                merged = stored.filter(F.col("day").isin(touched)).unionByName(batch)
+            replace_days(spark, latest_per_key(merged, keys, order, earliest=earliest), path)
+        finally:
+            batch.unpersist()
 
 
 def start_serving(
@@ -90,9 +132,11 @@ def start_serving(
     tables: Sequence[str] = SERVING,
     available_now: bool = True,
     processing_time: str | None = None,
+    write_mode: str = "append",
 ):
     """Start the serving pipeline over a streaming ``feed``; returns the ``StreamingQuery``."""
-    writer = feed.writeStream.foreachBatch(ServingSink(dictionary, tables_root, tables)).option(
+    sink = ServingSink(dictionary, tables_root, tables, write_mode=write_mode)
+    writer = feed.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     if processing_time:

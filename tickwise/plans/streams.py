@@ -37,6 +37,13 @@ def _max(max_files: int | None) -> dict[str, str]:
     return {} if max_files is None else {"maxFilesPerTrigger": str(max_files)}
 
 
+def _read_once(df: DataFrame) -> DataFrame:
+    """A dimension read once at the start of a stream: cached and materialized, not re-read per micro-batch."""
+    df = df.persist()
+    df.count()
+    return df
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -47,11 +54,15 @@ def run_serving(spark: SparkSession, folder: str, job: str, tables, max_files: i
     """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder."""
     root = work_root(spark, folder, job)
     tables_root = os.path.join(root, "tables")
-    q = pl.start_serving(
-        spark, _feed_stream(spark, folder, max_files), inputs.dictionary(spark, folder), tables_root,
-        os.path.join(root, "checkpoint"), tables,
-    )
-    _await(q)
+    dictionary = _read_once(inputs.dictionary(spark, folder))
+    try:
+        q = pl.start_serving(
+            spark, _feed_stream(spark, folder, max_files), dictionary, tables_root,
+            os.path.join(root, "checkpoint"), tables,
+        )
+        _await(q)
+    finally:
+        dictionary.unpersist()
     return tables_root
 
 
@@ -99,11 +110,20 @@ def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None =
     return pl.read_quarantine(spark, os.path.join(tables_root, "quarantine"))
 
 
-def _run_update(spark: SparkSession, folder: str, job: str, build, max_files: int | None = None) -> str:
+def _run_update(
+    spark: SparkSession, folder: str, job: str, build, max_files: int | None = None, dictionary: DataFrame | None = None
+) -> str:
     root = work_root(spark, folder, job)
-    ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), inputs.dictionary(spark, folder))
-    path = os.path.join(root, "table")
-    _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
+    own = dictionary is None
+    if own:
+        dictionary = _read_once(inputs.dictionary(spark, folder))
+    try:
+        ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), dictionary)
+        path = os.path.join(root, "table")
+        _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
+    finally:
+        if own:
+            dictionary.unpersist()
     return path
 
 
@@ -133,11 +153,16 @@ def stream_book_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_watchlist_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Current quotes of watched instruments only; fails before any output on an unknown watched symbol."""
-    ids = idf.watched_ids(inputs.watchlist(spark, folder), inputs.dictionary(spark, folder))
-    ids = dimension(ids)
-    path = _run_update(
-        spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.watchlist_ticks(t, ids))
-    )
+    dictionary = _read_once(inputs.dictionary(spark, folder))
+    try:
+        ids = _read_once(dimension(idf.watched_ids(inputs.watchlist(spark, folder), dictionary)))
+        path = _run_update(
+            spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.watchlist_ticks(t, ids)),
+            dictionary=dictionary,
+        )
+        ids.unpersist()
+    finally:
+        dictionary.unpersist()
     return pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])
 
 

@@ -47,7 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+# Version of the stored-table and checkpoint layout; a new layout starts from fresh folders
+# instead of resuming checkpoints or merging tables written in an older one.
+LAYOUT_VERSION = "v2"
+
+
 def work_root(spark: SparkSession, folder: str, job: str) -> str:
     """Output folder for ``job`` run over input ``folder``, under the shared folder."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "tickwise", tag, job)
+    return os.path.join(shared_dir(spark), "tickwise", LAYOUT_VERSION, tag, job)

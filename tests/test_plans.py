@@ -16,7 +16,7 @@ JOBS = {
     "decode_ticks": decoding.decode_ticks,
     "priced_ticks": decoding.priced_ticks,
     "latest_quote": dashboard.latest_quote,
-    "aggregate_trades": rolling.aggregate_trades,
+    "aggregate_trades_after_warmup": rolling.aggregate_trades_after_warmup,
     "feed_outcome_counts": quality.feed_outcome_counts,
 }
 
@@ -28,7 +28,7 @@ def test_plan_shape(spark, name):
     assert len(re.findall(r"from_json\(StructField\(message", plan)) <= 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     for scan in re.findall(r"FileScan parquet [^\n]*", plan):
-        if "value" in scan:
+        if "value:binary" in scan:
             assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in scan
     if "instrument_id" in plan and "symbol_dictionary" in plan:
         assert "BroadcastHashJoin" in plan

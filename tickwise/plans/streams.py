@@ -20,7 +20,7 @@ from tickwise.plans.serving import built, read_serving
 from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
 from tickwise.session import work_root
 from tickwise.sources.feed import dimension, read_feed_stream, table_path
-from tickwise.sources.store import is_dir
+from tickwise.sources.store import is_dir, read_table
 from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
 
@@ -79,8 +79,10 @@ def feed_to_serving_tables(spark: SparkSession, folder: str, max_files: int | No
     tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING, max_files)
     counts = []
     for name in pl.SERVING:
-        df = read_serving(spark, os.path.join(tables_root, name), name)
-        counts.append((name, 0 if df is None else df.count()))
+        # Rows under the key rule are the distinct keys; counting them needs no sort.
+        stored = read_table(spark, os.path.join(tables_root, name))
+        n = 0 if stored is None else stored.select("symbol", "trade_timestamp").distinct().count()
+        counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -138,3 +138,23 @@ def test_stored_daily_reference_rows_never_change(spark):
              (3, envelope(frame(instrument="hose:2", **full_tick(symbol="BBB", f61=50)), t0))]
     got = {r.symbol: r.ref_price for r in keep_first_seen(spark, rows(later), path).collect()}
     assert got == {"AAA": 99.0, "BBB": 50.0}
+
+
+def test_backfill_from_the_archive_equals_backfill_from_the_log(spark):
+    folder = data_dir("sf0.01")
+    day = dt.date(2025, 3, 6)
+    archive = os.path.join(tempfile.mkdtemp(prefix="archive-", dir="/tmp"), "ticks")
+    from tickwise.plans import inputs
+
+    stores.archive_ticks(spark, inputs.identified_copies(spark, folder), archive)
+    from_log = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    from_archive = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    a = rows_of(stores.backfill_day(spark, folder, day, from_log).collect())
+    b = rows_of(stores.backfill_day(spark, folder, day, from_archive, archive=archive).collect())
+    assert a == b
+    for name in stores.SERVING_TABLES:
+        x = read_serving(spark, os.path.join(from_log, name), name).collect()
+        y = read_serving(spark, os.path.join(from_archive, name), name).collect()
+        assert rows_of(x) == rows_of(y), name
+    plan = spark.read.parquet(archive).filter(F.col("day") == F.lit(day))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

@@ -41,16 +41,24 @@ def archive_decoded_ticks(spark: SparkSession, folder: str, days: Sequence[dt.da
     return archive_ticks(spark, inputs.identified_copies(spark, folder), path, days)
 
 
-def backfill_day(spark: SparkSession, folder: str, day: dt.date, tables_root: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Rebuild one local day of the four serving tables from the log; other days stay untouched.
-
-    The log is decoded once; the day's identified ticks are kept (persisted) and
-    every table is built from them, the three price tables from one shared
-    latest-per-second reduction.
+def backfill_day(
+    spark: SparkSession, folder: str, day: dt.date, tables_root: str, zone: str = EXCHANGE_ZONE,
+    archive: str | None = None,
+) -> DataFrame:
+    """Rebuild one local day of the four serving tables; other days stay untouched.
+
+    The day's identified ticks come from the log, decoded once, or, given
+    ``archive`` (an ``archive_decoded_ticks`` folder), from that day's archive
+    partition alone, so a backfill reads one day instead of the whole log.  The
+    ticks are persisted and every table is built from them, the three price
+    tables from one shared latest-per-second reduction.
     """
-    day_ticks = inputs.identified_copies(spark, folder).filter(
-        local_date(F.col("trade_timestamp"), zone) == F.lit(day)
-    ).persist()
+    if archive is not None:
+        day_ticks = spark.read.parquet(archive).filter(F.col("day") == F.lit(day)).select(*TICK_COLUMNS).persist()
+    else:
+        day_ticks = inputs.identified_copies(spark, folder).filter(
+            local_date(F.col("trade_timestamp"), zone) == F.lit(day)
+        ).persist()
     latest = tb.latest_priced(day_ticks.filter(F.col("price").isNotNull())).persist()
     rows = {
         "trades": tb.trades_rows(latest, zone),

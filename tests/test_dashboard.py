@@ -41,3 +41,28 @@ def test_symbol_lists_restrict_exactly(spark):
     want = all_rows.filter(F.col("symbol").isin(some))
     assert rows_of(got.collect()) == rows_of(want.collect())
     assert got.filter(F.col("symbol") == "kzi").count() == 0
+
+
+def test_jobs_over_stored_tables_match_jobs_over_the_log(spark):
+    import os
+    import tempfile
+
+    from tickwise.plans import inputs, reports
+    from tickwise.streaming import pipeline as pl
+
+    folder = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    sink = pl.ServingSink(inputs.dictionary(spark, folder), root)
+    batch = inputs.records(spark, folder)
+    sink(batch, 0)
+    sink(batch, 1)  # a replayed batch: stored copies the key rule collapses
+    jobs = [d.latest_quote, d.change_direction, d.price_series, d.volume_series, d.bid_prices, d.bid_volumes,
+            d.ask_prices, d.ask_volumes, d.book_sentiment, d.recent_price_series, d.time_lookup,
+            d.latest_market_stats, d.latest_foreign_flow, d.watchlist_dashboard,
+            reports.daily_market_summary, reports.market_breadth, reports.top_movers]
+    for job in jobs:
+        got = job(spark, folder, tables_root=root)
+        want = job(spark, folder)
+        cols = [c for c in want.columns if c != "uuid"]
+        assert rows_of(got.select(*cols).collect()) == rows_of(want.select(*cols).collect()), job.__name__
+    assert os.path.isdir(os.path.join(root, "trades"))

@@ -120,3 +120,17 @@ def watchlist_dashboard(watched: DataFrame, latest_ticks: DataFrame) -> DataFram
         "symbol", "price", "diff_percentage", "diff_value", "percent_direction", "value_direction",
         *book_cols, "buy_volume_depth_percentage", "sentiment",
     )
+
+
+def watchlist_dashboard_from_tables(watched: DataFrame, trades: DataFrame, book: DataFrame) -> DataFrame:
+    """``watchlist_dashboard`` over stored trades and order-book tables: one latest-value
+    aggregation per table, joined per symbol."""
+    book_cols = [f"{side}_{m}_{n}" for side in ("buy", "sell") for n in LEVELS for m in ("price", "volume")]
+    quote = change_direction(latest_values(trades.join(watched, "symbol", "left_semi"), QUOTE_METRICS))
+    levels = latest_values(book.join(watched, "symbol", "left_semi"), book_cols + ["buy_volume_depth_percentage"])
+    levels = levels.withColumn("sentiment", sentiment(F.col("buy_volume_depth_percentage")))
+    out = watched.join(quote, "symbol", "left").join(levels, "symbol", "left")
+    return out.select(
+        "symbol", "price", "diff_percentage", "diff_value", "percent_direction", "value_direction",
+        *book_cols, "buy_volume_depth_percentage", "sentiment",
+    )

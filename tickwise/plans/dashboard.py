@@ -1,4 +1,9 @@
-"""Dashboard jobs over serving tables built from the log."""
+"""Dashboard jobs over the serving tables.
+
+By default a job builds the table it reads from the log in the same plan.  With
+``tables_root`` it reads the stored serving tables under that folder instead
+(for example those kept by ``feed_to_serving_tables``), with the key rule applied.
+"""
 
 from __future__ import annotations
 
@@ -11,44 +16,49 @@ from pyspark.sql import functions as F
 from tickwise.operators import dashboard as db
 from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
-from tickwise.plans.serving import TABLES, built
+from tickwise.plans.serving import TABLES
+from tickwise.plans.serving import table as table_of
 from tickwise.sources.feed import dimension
 
+Symbols = Sequence[str] | None
+
 
-def latest_quote(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.latest_quote(built(spark, folder, "trades"), symbols)
+def latest_quote(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.latest_quote(table_of(spark, folder, "trades", tables_root), symbols)
 
 
-def change_direction(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.change_direction(latest_quote(spark, folder, symbols))
+def change_direction(
+    spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None
+) -> DataFrame:
+    return db.change_direction(latest_quote(spark, folder, symbols, tables_root))
 
 
-def price_series(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.series(built(spark, folder, "trades"), "price", symbols)
+def price_series(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.series(table_of(spark, folder, "trades", tables_root), "price", symbols)
 
 
-def volume_series(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.series(built(spark, folder, "trades"), "total_volume", symbols)
+def volume_series(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.series(table_of(spark, folder, "trades", tables_root), "total_volume", symbols)
 
 
-def bid_prices(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.ladder(built(spark, folder, "order_book"), "buy", "price", symbols)
+def bid_prices(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.ladder(table_of(spark, folder, "order_book", tables_root), "buy", "price", symbols)
 
 
-def bid_volumes(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.ladder(built(spark, folder, "order_book"), "buy", "volume", symbols)
+def bid_volumes(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.ladder(table_of(spark, folder, "order_book", tables_root), "buy", "volume", symbols)
 
 
-def ask_prices(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.ladder(built(spark, folder, "order_book"), "sell", "price", symbols)
+def ask_prices(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.ladder(table_of(spark, folder, "order_book", tables_root), "sell", "price", symbols)
 
 
-def ask_volumes(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.ladder(built(spark, folder, "order_book"), "sell", "volume", symbols)
+def ask_volumes(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.ladder(table_of(spark, folder, "order_book", tables_root), "sell", "volume", symbols)
 
 
-def book_sentiment(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.book_sentiment(built(spark, folder, "order_book"), symbols)
+def book_sentiment(spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None) -> DataFrame:
+    return db.book_sentiment(table_of(spark, folder, "order_book", tables_root), symbols)
 
 
 def recent_price_series(
@@ -56,10 +66,11 @@ def recent_price_series(
     folder: str,
     as_of: datetime | None = None,
     span: timedelta = timedelta(minutes=30),
-    symbols: Sequence[str] | None = None,
+    symbols: Symbols = None,
+    tables_root: str | None = None,
 ) -> DataFrame:
     """The price series within ``span`` before ``as_of`` (default: the table's latest second)."""
-    trades = built(spark, folder, "trades")
+    trades = table_of(spark, folder, "trades", tables_root)
     if as_of is None:
         as_of = db.latest_second(trades)
     s = db.series(trades, "price", symbols)
@@ -73,35 +84,47 @@ def symbol_series(
     folder: str,
     table: str = "trades",
     metric: str = "price",
-    symbols: Sequence[str] | None = None,
+    symbols: Symbols = None,
+    tables_root: str | None = None,
 ) -> DataFrame:
     """Any numeric column of a serving table as a (symbol, value, trade_timestamp) series."""
     if table not in TABLES or table == "daily_reference":
         raise ValueError(f"unknown serving table {table!r}")
-    return db.series(built(spark, folder, table), metric, symbols)
+    return db.series(table_of(spark, folder, table, tables_root), metric, symbols)
 
 
-def time_lookup(spark: SparkSession, folder: str, at: datetime | None = None) -> DataFrame:
+def time_lookup(
+    spark: SparkSession, folder: str, at: datetime | None = None, tables_root: str | None = None
+) -> DataFrame:
     """Every symbol's trades row at second ``at`` (default: the busiest second of the table)."""
-    trades = built(spark, folder, "trades")
+    trades = table_of(spark, folder, "trades", tables_root)
     if at is None:
         top = trades.groupBy("trade_timestamp").count().orderBy("count", "trade_timestamp", ascending=[False, True])
         first = top.first()
         if first is None:
-            return trades.limit(0)
+            return trades.filter(F.lit(False))
         at = first["trade_timestamp"]
     return db.time_lookup(trades, at)
 
 
-def latest_market_stats(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.latest_market_stats(built(spark, folder, "market"), symbols)
+def latest_market_stats(
+    spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None
+) -> DataFrame:
+    return db.latest_market_stats(table_of(spark, folder, "market", tables_root), symbols)
 
 
-def latest_foreign_flow(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return db.latest_foreign_flow(built(spark, folder, "foreign_flow"), symbols)
+def latest_foreign_flow(
+    spark: SparkSession, folder: str, symbols: Symbols = None, tables_root: str | None = None
+) -> DataFrame:
+    return db.latest_foreign_flow(table_of(spark, folder, "foreign_flow", tables_root), symbols)
 
 
-def watchlist_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def watchlist_dashboard(spark: SparkSession, folder: str, tables_root: str | None = None) -> DataFrame:
+    """Every watched symbol's quote, labels, ladder and sentiment in one row."""
     watched = dimension(inputs.watchlist(spark, folder).distinct())
-    latest = with_depth(inputs.latest_priced_ticks(spark, folder))
-    return db.watchlist_dashboard(watched, latest)
+    if tables_root is None:
+        latest = with_depth(inputs.latest_priced_ticks(spark, folder))
+        return db.watchlist_dashboard(watched, latest)
+    trades = table_of(spark, folder, "trades", tables_root)
+    book = table_of(spark, folder, "order_book", tables_root)
+    return db.watchlist_dashboard_from_tables(watched, trades, book)

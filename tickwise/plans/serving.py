@@ -119,3 +119,13 @@ def built(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A serving table computed from the log in-plan (published columns), without writing it."""
     columns, _ = TABLES[name]
     return serving_rows(spark, folder, name).select(*columns)
+
+
+def table(spark: SparkSession, folder: str, name: str, tables_root: str | None = None) -> DataFrame:
+    """A serving table: read from ``tables_root`` (key rule applied) when given, else built from the log."""
+    if tables_root is None:
+        return built(spark, folder, name)
+    stored = read_serving(spark, os.path.join(tables_root, name), name)
+    if stored is None:
+        raise FileNotFoundError(f"no stored {name} table under {tables_root}")
+    return stored

@@ -53,6 +53,7 @@ def test_receipt_time_string_and_number(spark):
 
 
 def test_bad_envelopes_and_control_text_are_quarantined(spark):
+    # Made up for the test: torn JSON, control text, a bad time, short and unknown frames, invalid UTF-8.
     rows = [(1, b'{"timestamp": "1", "mess'), (2, envelope("I#ping", T0)), (7, b'{"timestamp": "1", "message": "S#\xff"}'), (3, envelope(frame(f1="AAA"), "soon")),
             (4, envelope(frame(n_fields=63, f1="AAA"), T0)), (5, envelope(frame(instrument="x:9", f63="S"), T0)),
             (6, envelope(frame(f1="AAA", f63=""), T0))]

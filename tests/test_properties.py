@@ -1,4 +1,7 @@
-"""Properties over generated inputs; each property runs its examples in one Spark job."""
+"""Properties over generated inputs; each property runs its examples in one Spark job.
+
+All records and frames here are generated for the tests, including deliberately malformed bytes.
+"""
 
 import datetime as dt
 import json

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck
 from tests.conftest import data_dir
-from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling, streams
+from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling, stores, streams
 from tickwise.sql import REFERENCE_SQL
 
 JOBS = {
@@ -44,6 +44,8 @@ JOBS = {
     "stream_book_sentiment": streams.stream_book_sentiment,
     "stream_quarantine": streams.stream_quarantine,
     "feed_to_serving_tables": streams.feed_to_serving_tables,
+    "archive_decoded_ticks": stores.archive_decoded_ticks,
+    "backfill_serving_day": stores.backfill_serving_day,
 }
 
 

@@ -387,6 +387,23 @@ SELECT table_name, row_count FROM (
   UNION ALL SELECT 'foreign_flow', count(DISTINCT (symbol, trade_timestamp)) FROM identified WHERE room IS NOT NULL
 )""")
 
+# Identified ticks per local day of their second: what the archive holds.
+ARCHIVE_DECODED_TICKS_SQL = _with("""
+SELECT CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day, count(*) AS rows FROM identified GROUP BY 1""")
+
+# Rows of the four serving tables on the latest local day found among identified ticks.
+BACKFILL_SERVING_DAY_SQL = _with(""",
+d AS (SELECT max(CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE)) AS day FROM identified),
+p AS (SELECT * FROM priced WHERE CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) = (SELECT day FROM d)),
+f AS (SELECT * FROM identified WHERE room IS NOT NULL
+        AND CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) = (SELECT day FROM d))
+SELECT table_name, day_rows FROM (
+  SELECT 'trades' AS table_name, count(DISTINCT (symbol, trade_timestamp)) AS day_rows FROM p
+  UNION ALL SELECT 'order_book', count(DISTINCT (symbol, trade_timestamp)) FROM p
+  UNION ALL SELECT 'market', count(DISTINCT (symbol, trade_timestamp)) FROM p
+  UNION ALL SELECT 'foreign_flow', count(DISTINCT (symbol, trade_timestamp)) FROM f
+)""")
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_ticks": DECODE_TICKS_SQL,
     "resolve_symbols": RESOLVE_SYMBOLS_SQL,
@@ -424,4 +441,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_book_sentiment": STREAM_BOOK_SENTIMENT_SQL,
     "stream_quarantine": QUARANTINE_FEED_RECORDS_SQL,
     "feed_to_serving_tables": FEED_TO_SERVING_TABLES_SQL,
+    "archive_decoded_ticks": ARCHIVE_DECODED_TICKS_SQL,
+    "backfill_serving_day": BACKFILL_SERVING_DAY_SQL,
 }

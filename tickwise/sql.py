@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Each constant reads the input tables registered as views under their own names
+Timestamps read from the tables are turned into plain UTC timestamps, so results do
+not depend on the connection's time zone.  Each constant reads the input tables
+registered as views under their own names
 (``feed_records``, ``symbol_dictionary``, ``watchlist``, ``socket_frames``) and
 computes a job's result with no shared parsing code, so tests can compare the
 Spark job against it.  Lists are 1-based in DuckDB, so frame field ``i`` is
@@ -36,7 +38,7 @@ _FIELDS = ",\n    ".join(
 # Distinct records, their envelope, and every quote frame as a typed tick.
 TICKS_CTE = f"""
 records AS (
-  SELECT DISTINCT "partition", "offset", "timestamp" AS kafka_ts, value FROM feed_records
+  SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS kafka_ts, value FROM feed_records
 ),
 texts AS (
   SELECT *, TRY(decode(value)) AS txt FROM records
@@ -233,7 +235,7 @@ SELECT symbol, day, summed_volume, reported_volume, reported_volume - summed_vol
   GROUP BY symbol, day
 )""")
 
-CONTROL_FRAME_LOG_SQL = """SELECT received_at, message FROM socket_frames
+CONTROL_FRAME_LOG_SQL = """SELECT timezone('UTC', received_at) AS received_at, message FROM socket_frames
 WHERE message IS NULL OR NOT starts_with(message, 'S#')"""
 
 UNKNOWN_WATCHLIST_SYMBOLS_SQL = """SELECT DISTINCT symbol FROM watchlist
@@ -245,7 +247,7 @@ GROUP BY value HAVING count(*) >= 2"""
 
 FEED_OUTCOME_COUNTS_SQL = f"""WITH q AS ({QUARANTINE_FEED_RECORDS_SQL}),
 p AS ({PRICED_TICKS_SQL}),
-r AS (SELECT DISTINCT "partition", "offset", "timestamp" AS kafka_ts FROM feed_records)
+r AS (SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS kafka_ts FROM feed_records)
 SELECT CAST(r.kafka_ts + INTERVAL 7 HOUR AS DATE) AS day,
   coalesce(q.reason, CASE WHEN p."offset" IS NOT NULL THEN 'priced' ELSE 'unpriced' END) AS outcome,
   count(*) AS records

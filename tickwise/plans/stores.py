@@ -86,8 +86,8 @@ def read_keyed_count(stored: DataFrame, keys: list[str]) -> int:
 def backfill_serving_day(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Backfill ``day`` (default: the log's latest trading day) into the serving tables."""
     if day is None:
-        latest = inputs.identified_copies(spark, folder).agg(F.max("trade_timestamp")).first()[0]
-        day = (latest + dt.timedelta(hours=7)).date() if latest is not None else dt.date(1970, 1, 1)
+        latest = inputs.identified_copies(spark, folder).agg(F.max(local_date(F.col("trade_timestamp")))).first()[0]
+        day = latest if latest is not None else dt.date(1970, 1, 1)
     return backfill_day(spark, folder, day, work_root(spark, folder, "serving"))
 
 

@@ -7,6 +7,7 @@ By default a job builds the table it reads from the log in the same plan.  With
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -69,10 +70,18 @@ def recent_price_series(
     symbols: Symbols = None,
     tables_root: str | None = None,
 ) -> DataFrame:
-    """The price series within ``span`` before ``as_of`` (default: the table's latest second)."""
+    """The price series within ``span`` before ``as_of`` (default: the table's latest second).
+
+    The key rule never removes a second, only extra rows of one, so the latest
+    second is taken from the priced ticks (or the stored files) without it.
+    """
     trades = table_of(spark, folder, "trades", tables_root)
     if as_of is None:
-        as_of = db.latest_second(trades)
+        if tables_root is None:
+            seconds = inputs.priced_copies(spark, folder)
+        else:
+            seconds = spark.read.parquet(os.path.join(tables_root, "trades"))
+        as_of = db.latest_second(seconds)
     s = db.series(trades, "price", symbols)
     if as_of is None:
         return s.filter(F.lit(False))

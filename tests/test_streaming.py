@@ -220,3 +220,12 @@ def test_merge_mode_keeps_one_stored_row_per_key_after_each_batch(spark):
 
     stored_q = spark.read.parquet(os.path.join(tables, "quarantine"))
     assert stored_q.count() == quarantine_feed_records(spark, folder).count()
+
+
+def test_feed_to_serving_tables_merge_mode_counts(spark):
+    from tickwise.plans import streams
+
+    folder = data_dir("sf0.001")
+    appended = {r.table_name: r.row_count for r in streams.feed_to_serving_tables(spark, folder).collect()}
+    merged = {r.table_name: r.row_count for r in streams.feed_to_serving_tables(spark, folder, write_mode="merge").collect()}
+    assert appended == merged

@@ -50,7 +50,9 @@ def _await(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def run_serving(spark: SparkSession, folder: str, job: str, tables, max_files: int | None = None) -> str:
+def run_serving(
+    spark: SparkSession, folder: str, job: str, tables, max_files: int | None = None, write_mode: str = "append"
+) -> str:
     """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder."""
     root = work_root(spark, folder, job)
     tables_root = os.path.join(root, "tables")
@@ -58,7 +60,7 @@ def run_serving(spark: SparkSession, folder: str, job: str, tables, max_files: i
     try:
         q = pl.start_serving(
             spark, _feed_stream(spark, folder, max_files), dictionary, tables_root,
-            os.path.join(root, "checkpoint"), tables,
+            os.path.join(root, "checkpoint"), tables, write_mode=write_mode,
         )
         _await(q)
     finally:
@@ -74,9 +76,17 @@ def _serving_table(spark: SparkSession, folder: str, job: str, name: str, max_fi
     return df
 
 
-def feed_to_serving_tables(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Keep trades, order_book, market and foreign_flow current from the log; row count per table."""
-    tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING, max_files)
+def feed_to_serving_tables(
+    spark: SparkSession, folder: str, max_files: int | None = None, write_mode: str = "append"
+) -> DataFrame:
+    """Keep trades, order_book, market and foreign_flow current from the log; row count per table.
+
+    ``write_mode="merge"`` upserts every micro-batch into the days it touches
+    (see ``streaming.pipeline.ServingSink``); its tables live apart from the
+    appended ones.
+    """
+    job = "stream_serving" if write_mode == "append" else f"stream_serving_{write_mode}"
+    tables_root = run_serving(spark, folder, job, pl.SERVING, max_files, write_mode)
     counts = []
     for name in pl.SERVING:
         # Rows under the key rule are the distinct keys; counting them needs no sort.

@@ -1,12 +1,14 @@
 """The serving pipeline: one stream, decoded once per micro-batch, feeding every table.
 
 Each micro-batch is decoded once and persisted; every table then takes its rows
-from that decode.  Rows are appended with the columns that decide which row
-wins a key (tick order, or the batch id for revised aggregates); readers apply
-the rule (``tickwise.sources.store.read_keyed``).  So
-
-* a replayed batch (after a restart from the checkpoint) appends identical rows
-  and leaves every table unchanged;
+from that decode.  Rows keep the columns that decide which row wins a key (tick
+order, or the batch id for revised aggregates).  By default they are appended
+and readers apply the rule (``tickwise.sources.store.read_keyed``); in merge
+mode each batch is merged into the days it touches.  So
+
+* a replayed batch (after a restart from the checkpoint) leaves every table
+  unchanged: its appended copies collapse under the rule, or it merges to the
+  same rows;
 * a late or out-of-order record updates the key it belongs to exactly when it
   is later in tick order, and is never dropped for lateness;
 * a failed write raises inside ``foreachBatch``, which stops the whole query.

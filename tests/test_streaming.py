@@ -229,3 +229,24 @@ def test_feed_to_serving_tables_merge_mode_counts(spark):
     appended = {r.table_name: r.row_count for r in streams.feed_to_serving_tables(spark, folder).collect()}
     merged = {r.table_name: r.row_count for r in streams.feed_to_serving_tables(spark, folder, write_mode="merge").collect()}
     assert appended == merged
+
+
+def test_stream_session_starts_feed_warmup_on_read(spark):
+    from tickwise.operators.rolling import FOREIGN_WARMUP_SECONDS
+
+    folder = data_dir("sf0.01")
+    src, root = _replay_folder(spark, folder, parts=3, in_log_order=True)
+    dictionary = inputs.dictionary(spark, folder)
+
+    def ticks():
+        return st.stream_ticks(read_feed_stream(spark, src, options={"maxFilesPerTrigger": "1"}), dictionary)
+
+    agg, starts = os.path.join(root, "agg"), os.path.join(root, "starts")
+    q = st.start_update_query(st.rolling_foreign(ticks()), agg, os.path.join(root, "ckpt_agg"))
+    q.awaitTermination()
+    q = st.start_update_query(st.session_start_seconds(ticks(), "room"), starts, os.path.join(root, "ckpt_starts"))
+    q.awaitTermination()
+    cols = list(rolling_plans.r.AGGREGATE_FOREIGN_COLUMNS)
+    got = pl.read_windows_after_warmup(spark, agg, cols, pl.read_session_starts(spark, starts), FOREIGN_WARMUP_SECONDS)
+    want = rolling_plans.aggregate_foreign_after_warmup(spark, folder)
+    assert rows_of(got.collect()) == rows_of(want.collect())

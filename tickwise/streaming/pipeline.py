@@ -171,6 +171,11 @@ def read_windows_after_warmup(
     return warmup_filter(df, starts, warmup_seconds).select(*columns)
 
 
+def read_session_starts(spark: SparkSession, path: str) -> DataFrame | None:
+    """Session starts kept by ``state.session_start_seconds``: the latest revision per key."""
+    return read_revised(spark, path, ["symbol", "day", "session"], ["symbol", "day", "session", "session_start"])
+
+
 def revision_sink(path: str, partition_by: Sequence[str] = ()):
     """``foreachBatch`` writer that appends each batch's updated rows tagged with the batch id."""
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.functions.labels import sentiment
 from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
@@ -39,6 +40,20 @@ def rolling_foreign(ticks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return windows.select(*r.AGGREGATE_FOREIGN_COLUMNS, F.col("last.trade_timestamp").alias("last_second"))
 
 
+def session_start_seconds(ticks: DataFrame, source: str = "priced", zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Running first trade second per (symbol, local day, session), for warm-up on read.
+
+    ``source`` picks the windows' input: "priced" ticks (trade windows) or ticks
+    with a "room" (foreign windows).  The minimum only ever moves earlier, so the
+    latest revision per key is the session start.  State holds one row per
+    symbol, day and session.
+    """
+    rows = idf.priced(ticks) if source == "priced" else ticks.filter(F.col("room").isNotNull())
+    return rows.groupBy(
+        "symbol", local_date(F.col("trade_timestamp"), zone).alias("day"), "session"
+    ).agg(F.min("trade_timestamp").alias("session_start"))
+
+
 def current_values(ticks: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per symbol, each metric's value from the latest tick (in tick order) where it is not null."""
     o = tick_order()

@@ -37,3 +37,14 @@ def test_plan_shape(spark, name):
 def test_latest_per_second_limits_before_the_shuffle(spark):
     plan = _plan(serving.built(spark, data_dir("sf0.001"), "trades"))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_per_symbol_reductions_aggregate_map_side(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(dashboard.latest_quote(spark, folder))
+    assert "partial_max_by" in plan
+    from tickwise.plans import reports
+
+    plan = _plan(reports.top_movers(spark, folder))
+    day_limit = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit [day" in line]
+    assert len(day_limit) >= 2

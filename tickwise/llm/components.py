@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on a node that itself hangs on none."""
+    hanging = edges.select("high")
+    twice = edges.groupBy("high").count().where("count > 1").select("high")
+    return edges.join(hanging.withColumnRenamed("high", "low"), "low", "left_semi").select("high").unionByName(twice).isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,18 +21,16 @@ def components(links: DataFrame) -> DataFrame:
     links is never gathered in one place.  Paths shorten geometrically, so a few rounds suffice.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
-    before, state = None, _state(edges)
-    while state != before:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
         least = both.groupBy("high").agg(F.min("low").alias("least")).select("high", F.least("high", "least").alias("least"))
         # Larger neighbours hang on the smallest.
-        larger = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
+        larger = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
         # Smaller neighbours, and the node itself, hang on the smallest.
         smallest = larger.groupBy("high").agg(F.min("low").alias("least"))
         joined = larger.join(smallest, "high")
         edges = joined.select(
             F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e")
         ).select("e.high", "e.low").where("high <> low").distinct().checkpoint()
-        before, state = state, _state(edges)
     own = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(own)

@@ -28,8 +28,8 @@ from tickwise.llm.words import blocks, mix, rolling_hash
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 KEYS, HASHES_PER_KEY = 20, 3
-# A family of more documents is searched in blocks of this many.
-BLOCK_DOCUMENTS = 2000
+# A family with more shingles than fit one task is searched in blocks of about this many.
+BLOCK_SHINGLES = 2_000_000
 # Documents of a large family that join each of its blocks, so that alike documents connect across blocks.
 PIVOTS = 32
 
@@ -99,10 +99,13 @@ class Postings(dict):
             shared = sum(1 for _ in occurrences)
             if shared < least - long:
                 continue
-            for p in probed:
+            missing = -(-LEAST_PERCENT * (len(shingles) + sizes[document]) // (100 + LEAST_PERCENT)) - shared
+            for left, p in zip(range(long, 0, -1), probed, strict=True):
+                if not 0 < missing <= left:
+                    break
                 at = bisect_left(p, document)
-                shared += at < len(p) and p[at] == document
-            if (100 + LEAST_PERCENT) * shared >= LEAST_PERCENT * (len(shingles) + sizes[document]):
+                missing -= at < len(p) and p[at] == document
+            if missing <= 0:
                 found.append(document)
         return found
 
@@ -194,7 +197,7 @@ def _search_large_families(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _last_piece():
-    return F.floor((F.col("size") - 1) / BLOCK_DOCUMENTS).cast("int")
+    return F.floor((F.col("size") - 1) / BLOCK_SHINGLES).cast("int")
 
 
 def _piece():
@@ -202,12 +205,12 @@ def _piece():
 
 
 def _links_between_similar(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """Links that connect every similar pair of ``families`` (``doc_id, family, size``)."""
+    """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
         _shingle_rows, "doc_id long, family long, size long, shingles binary"
     ).checkpoint()
-    small, large = sets.where(F.col("size") <= BLOCK_DOCUMENTS), sets.where(F.col("size") > BLOCK_DOCUMENTS)
+    small, large = sets.where(F.col("size") <= BLOCK_SHINGLES), sets.where(F.col("size") > BLOCK_SHINGLES)
     whole = small.select("doc_id", "family", "shingles", F.pmod(F.xxhash64("family"), F.lit(shards)).alias("block"))
     if large.isEmpty():
         return whole.groupBy("block").applyInArrow(_links_in_block, "a long, b long")
@@ -234,7 +237,8 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     keys = sketches.join(classes, same_set).where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key")).distinct()
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     families = components(keys.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
-    sizes = families.groupBy("component").agg(F.count("*").alias("size"))
+    shingles = families.join(classes, F.col("node") == F.col("first_id"))
+    sizes = shingles.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     families = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
     similar = components(_links_between_similar(texts, families))
     return (

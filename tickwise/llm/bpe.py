@@ -41,14 +41,18 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers, compressed with their high bytes together."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+    """Unsigned 32-bit numbers, most of them small, compressed: one byte each, and the rest of those from 255 on."""
+    large = (numbers[numbers >= 255] - 255).astype("<u4").view("u1").reshape(-1, 4).T
+    small = np.minimum(numbers, 255).astype("u1")
+    return len(small).to_bytes(4, "little") + zstandard.ZstdCompressor(level=3).compress(small.tobytes() + large.tobytes())
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "u1").reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[4:]), "u1")
+    n = int.from_bytes(data[:4], "little")
+    numbers = raw[:n].astype(np.int64)
+    numbers[numbers == 255] += np.ascontiguousarray(raw[n:].reshape(4, -1).T).view("<u4").ravel()
+    return numbers
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +70,9 @@ class _Positions(dict):
         return at
 
 
-_BLOCK = "block long, doc_ids array<long>, sizes binary, positions binary, words array<binary>"
+_BLOCK = "block long, doc_ids array<long>, sizes binary, positions binary, parts binary, words array<binary>"
 _BLOCK_SCHEMA = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("positions", pa.binary()), ("words", pa.list_(pa.binary())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("positions", pa.binary()), ("parts", pa.binary()), ("words", pa.list_(pa.binary())),
 ])
 
 
@@ -82,16 +86,22 @@ def _index_words(batch: pa.RecordBatch, block: int, parts: int) -> pa.RecordBatc
         found = np.fromiter(map(later.__getitem__, tail), np.int64, len(tail))
         documents.append(np.concatenate([[-1 - first[head]], found]))
     words = [w.encode() for w in first] + [b" " + w.encode() for w in later]
-    part = np.fromiter((crc32(w) % parts for w in words), np.int64, len(words))
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    flat = np.concatenate(documents)
+    flat = np.where(flat < 0, -1 - flat, flat + len(first))
+    # Frequent words come first, which keeps most positions small.
+    order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
     place = np.empty(len(words), np.int64)
     place[order] = np.arange(len(words))
-    flat = np.concatenate(documents)
-    flat = place[np.where(flat < 0, -1 - flat, flat + len(first))]
+    words = [words[i] for i in order]
+    part = np.fromiter((crc32(w) % parts for w in words), np.int64, len(words))
+    by_part = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
     press = zstandard.ZstdCompressor(level=3)
-    lists = [press.compress(_BETWEEN.join([words[i] for i in order[a:b]])) if a < b else None for a, b in zip(cuts, cuts[1:], strict=False)]
-    row = {"block": block, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": pack_numbers(np.array([len(d) for d in documents])), "positions": pack_numbers(flat), "words": lists}
+    lists = [press.compress(_BETWEEN.join([words[i] for i in by_part[a:b]])) if a < b else None for a, b in zip(cuts, cuts[1:], strict=False)]
+    row = {
+        "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": pack_numbers(np.array([len(d) for d in documents])),
+        "positions": pack_numbers(place[flat]), "parts": pack_numbers(part), "words": lists,
+    }
     return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
 
@@ -117,19 +127,28 @@ def _word_encoder(ranks_path: str):
     return run
 
 
+# Documents put together at once.
+_ASSEMBLED_DOCUMENTS = 200
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
 
 def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-    parts = words.sort_by("part")
-    sizes = np.concatenate([unpack_numbers(x) for x in parts.column("sizes").to_pylist()]).astype(np.int64)
-    ids = np.concatenate([unpack_numbers(x) for x in parts.column("ids").to_pylist()])
+    encoded = words.sort_by("part")
+    sizes = np.concatenate([unpack_numbers(x) for x in encoded.column("sizes").to_pylist()])
+    ids = np.concatenate([unpack_numbers(x) for x in encoded.column("ids").to_pylist()]).astype("<u4")
     block = blocks.to_pylist()[0]
-    flat, ends = gather(ids, np.concatenate([[0], np.cumsum(sizes)]), unpack_numbers(block["positions"]))
-    last = np.cumsum(unpack_numbers(block["sizes"]).astype(np.int64)) - 1
-    offsets = np.concatenate([[0], 4 * ends[last]]).astype(np.int64)
-    texts = pa.Array.from_buffers(pa.large_binary(), len(last), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
-    return pa.Table.from_arrays([pa.array(block["doc_ids"], pa.int64()), texts.cast(pa.binary())], schema=_ENCODED)
+    by_part = np.argsort(unpack_numbers(block["parts"]), kind="stable")
+    place = np.empty_like(by_part)
+    place[by_part] = np.arange(len(by_part))
+    starts, positions = np.concatenate([[0], np.cumsum(sizes)]), unpack_numbers(block["positions"])
+    last = np.concatenate([[0], np.cumsum(unpack_numbers(block["sizes"]))])
+    texts = []
+    for i in range(0, len(last) - 1, _ASSEMBLED_DOCUMENTS):
+        ends = last[i : i + _ASSEMBLED_DOCUMENTS + 1]
+        flat, ids_before = gather(ids, starts, place[positions[ends[0] : ends[-1]]])
+        offsets = np.concatenate([[0], 4 * ids_before[ends[1:] - ends[0] - 1]]).astype(np.int32)
+        texts.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(flat)]))
+    return pa.Table.from_arrays([pa.array(block["doc_ids"], pa.int64()), pa.chunked_array(texts, pa.binary())], schema=_ENCODED)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

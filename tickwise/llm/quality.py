@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+# Up to this many rejected hosts are sent to every task; more are joined by a shuffle.
+BROADCAST_HOSTS = 100_000
 # A host is rejected once its drawn-in failure rate exceeds this.
 MOST_HOST_FAILURES = 0.9
 
@@ -104,6 +106,11 @@ def host_verdicts(measured: DataFrame, most_failures: float = MOST_HOST_FAILURES
     return hosts.select("host", rate.alias("host_failure_rate"), (rate > most_failures).alias("host_rejected"))
 
 
+def _rejected_hosts(measured: DataFrame, most_failures: float) -> DataFrame:
+    rejected = host_verdicts(measured, most_failures).where("host_rejected").select(F.col("host").alias("rejected_host")).checkpoint()
+    return F.broadcast(rejected) if rejected.count() <= BROADCAST_HOSTS else rejected
+
+
 def judge_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", most_failures: float = MOST_HOST_FAILURES
 ) -> DataFrame:
@@ -114,10 +121,9 @@ def judge_documents(
     the narrow measures are checkpointed in the session's checkpoint folder.
     """
     measured = measure(docs, id_column, text_column, host_column).checkpoint()
-    rejected = host_verdicts(measured, most_failures).where("host_rejected").select("host", "host_rejected")
-    return measured.join(rejected, "host", "left").select(
+    return measured.join(_rejected_hosts(measured, most_failures), F.col("host") == F.col("rejected_host"), "left").select(
         *[c for c in measured.columns if c != "host"],
-        (~F.col("base_failed") & F.col("host_rejected").isNull()).alias("kept"), "host",
+        (~F.col("base_failed") & F.col("rejected_host").isNull()).alias("kept"), "host",
     )
 
 
@@ -129,5 +135,5 @@ def keep_good_documents(
     Texts are never shuffled: the few rejected hosts are found first, then every row is judged where it is read.
     """
     verdicts = docs.select(docs[host_column].alias("host"), fails_alone(docs[text_column]).alias("base_failed"))
-    rejected = host_verdicts(verdicts.checkpoint(), most_failures).where("host_rejected").select(F.col("host").alias("rejected_host"))
+    rejected = _rejected_hosts(verdicts.checkpoint(), most_failures)
     return docs.where(~fails_alone(docs[text_column])).join(rejected, docs[host_column] == rejected["rejected_host"], "left_anti")

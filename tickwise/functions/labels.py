@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +29,9 @@ def depth_percentages(buy_volumes: list[str], sell_volumes: list[str]) -> tuple[
     Both are null when any level's volume is null (a missing level is never read
     as 0) or when the book is empty.
     """
-    b = sum((F.col(c) for c in buy_volumes[1:]), F.col(buy_volumes[0]))
-    s = sum((F.col(c) for c in sell_volumes[1:]), F.col(sell_volumes[0]))
-    total = b + s
+    # Three damaged sizes of 19 digits overflow a bigint sum, but not a decimal one.
+    b, s = (reduce(add, [F.col(c).cast("decimal(20,0)") for c in volumes]) for volumes in (buy_volumes, sell_volumes))
+    total = (b + s).cast("double")
     buy = F.try_divide(b.cast("double"), total) * F.lit(100.0)
     sell = F.try_divide(s.cast("double"), total) * F.lit(100.0)
     return buy, sell

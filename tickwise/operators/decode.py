@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import epoch_text_to_timestamp, to_bigint, to_double
-from tickwise.schema import ENVELOPE_SCHEMA, FRAME_FIELDS, TICK_COLUMNS
+from tickwise.schema import ENVELOPES_SCHEMA, FRAME_FIELDS, TICK_COLUMNS
 
 _EXACT_TIMESTAMP = "timestamp decimal(38,18)"
+# Inside a message the quotes are escaped, so only the member itself matches.
+_TIMESTAMP_IS_STRING = r'"timestamp"\s*:\s*"'
 
 
 def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with the envelope parsed once: ``partition, offset, kafka_ts, env, value_text`` (+ ``keep``).
 
+    The text is read as the only member of a JSON array, so joined envelopes and text after one parse to nothing.
     Bytes that are not valid UTF-8 are not a UTF-8 JSON envelope, so they parse to nothing.
     """
     raw = F.col("value").cast("string")
@@ -22,10 +25,10 @@ def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_ts"),
-        F.from_json(text, ENVELOPE_SCHEMA).alias("env"),
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), ENVELOPES_SCHEMA, {"allowSingleQuotes": "false"}).alias("envs"),
         text.alias("value_text"),
         *keep,
-    )
+    ).select("partition", "offset", "kafka_ts", F.when(F.size("envs") == 1, F.get("envs", 0)).alias("env"), "value_text", *keep)
 
 
 def _timestamp_text() -> F.Column:
@@ -37,7 +40,7 @@ def _timestamp_text() -> F.Column:
     """
     ts = F.col("env.timestamp")
     exact = F.from_json(F.col("value_text"), _EXACT_TIMESTAMP).getField("timestamp").cast("string")
-    return F.when(ts.rlike("[eE]"), F.coalesce(exact, ts)).otherwise(ts)
+    return F.when(ts.rlike("[eE]") & ~F.col("value_text").rlike(_TIMESTAMP_IS_STRING), F.coalesce(exact, ts)).otherwise(ts)
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:

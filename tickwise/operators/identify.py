@@ -18,8 +18,7 @@ def resolve_symbols(ticks: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Fill a missing symbol from the dictionary by exact instrument id.
 
     A tick's own symbol is never replaced.  Adds ``resolved``: true when the symbol
-    came from the dictionary.  ``dictionary`` should already be marked for
-    broadcast when small (``sources.feed.dimension``).
+    came from the dictionary.
     """
     ids = dictionary_by_id(dictionary)
     joined = ticks.join(ids, on="instrument_id", how="left")
@@ -56,21 +55,22 @@ class UnknownWatchlistSymbols(ValueError):
     """Raised when watched symbols cannot be turned into instrument ids."""
 
 
-def watched_ids(watchlist: DataFrame, dictionary: DataFrame, shown: int = 20) -> DataFrame:
-    """Instrument ids of the watched symbols; fails naming any symbol the dictionary lacks."""
+def watched_ids(watchlist: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Instrument ids of the watched symbols; fails naming every symbol the dictionary lacks."""
     missing = unknown_watchlist_symbols(watchlist, dictionary)
-    names = [r.symbol for r in missing.orderBy("symbol").limit(shown).collect()]
+    names = [r.symbol for r in missing.orderBy("symbol").collect()]
     if names:
-        total = missing.count()
-        more = f" and {total - len(names)} more" if total > len(names) else ""
-        raise UnknownWatchlistSymbols(
-            f"watchlist symbols not in the dictionary: {', '.join(names)}{more}"
-        )
+        raise UnknownWatchlistSymbols(f"watchlist symbols not in the dictionary: {', '.join(names)}")
     return (
         watchlist.select("symbol").distinct().join(dictionary, "symbol", "inner").select("instrument_id").distinct()
     )
 
 
+def of_watched_symbols(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Ticks whose resolved symbol is watched."""
+    return ticks.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+
+
 def watchlist_ticks(ticks: DataFrame, ids: DataFrame) -> DataFrame:
     """Ticks of watched instruments, frames without a symbol included."""
     return ticks.join(ids, "instrument_id", "left_semi")

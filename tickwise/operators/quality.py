@@ -112,10 +112,10 @@ def daily_volume_reconciliation(priced_copies: DataFrame, zone: str = EXCHANGE_Z
         F.max("vol_order").alias("vol_order"),
     )
     per_day = per_value.groupBy("symbol", "day").agg(
-        F.sum("traded_volume").alias("summed_volume"),
+        F.try_sum("traded_volume").alias("summed_volume"),
         F.max_by("total_volume", "vol_order").alias("reported_volume"),
     )
-    return per_day.withColumn("difference", F.col("reported_volume") - F.col("summed_volume"))
+    return per_day.withColumn("difference", F.try_subtract(F.col("reported_volume"), F.col("summed_volume")))
 
 
 def out_of_band_prices(priced_ticks: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
 from tickwise.plans.serving import TABLES
 from tickwise.plans.serving import table as table_of
-from tickwise.sources.feed import dimension
 
 Symbols = Sequence[str] | None
 
@@ -130,7 +129,7 @@ def latest_foreign_flow(
 
 def watchlist_dashboard(spark: SparkSession, folder: str, tables_root: str | None = None) -> DataFrame:
     """Every watched symbol's quote, labels, ladder and sentiment in one row."""
-    watched = dimension(inputs.watchlist(spark, folder).distinct())
+    watched = inputs.watchlist(spark, folder).distinct()
     if tables_root is None:
         latest = with_depth(inputs.latest_priced_ticks(spark, folder))
         return db.watchlist_dashboard(watched, latest)

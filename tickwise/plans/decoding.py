@@ -14,7 +14,7 @@ from tickwise.operators.tables import book_depth as _book_depth
 from tickwise.plans import inputs
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_COLUMNS
 from tickwise.session import work_root
-from tickwise.sources.store import replace_days
+from tickwise.sources.store import merge_rows
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +59,14 @@ def watchlist_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks of watched instruments; raises ``UnknownWatchlistSymbols`` naming any unknown symbol."""
     ids = idf.watched_ids(inputs.watchlist(spark, folder), inputs.dictionary(spark, folder))
     ticks = dec.ticks_with(inputs.records(spark, folder)).select(*TICK_COLUMNS)
-    return inputs.distinct(idf.watchlist_ticks(ticks, F.broadcast(ids)).select(*TICK_COLUMNS))
+    return inputs.distinct(idf.watchlist_ticks(ticks, ids).select(*TICK_COLUMNS))
 
 
 def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot become stored ticks, with the first reason each fails.
 
     Written to a quarantine table partitioned by the local day of the log
-    timestamp (a rerun replaces the days it covers); returns the table.
+    timestamp (a rerun replaces records it rejects again); returns this log's rejected records.
     """
     summary = dec.record_summary(inputs.records(spark, folder), keep=("value",))
     resolved = idf.resolve_symbols(summary, inputs.dictionary(spark, folder))
@@ -74,5 +74,4 @@ def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
         *QUARANTINE_COLUMNS, local_date(F.col("kafka_ts")).alias("day")
     )
     path = os.path.join(work_root(spark, folder, "quarantine"), "quarantine")
-    replace_days(spark, inputs.distinct(rejected), path, reads_target=False)
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return merge_rows(spark, inputs.distinct(rejected), path, ["partition", "offset"]).select(*QUARANTINE_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.decode import distinct_records, ticks_with
 from tickwise.operators.identify import identified, priced, resolve_symbols
 from tickwise.operators.tables import latest_priced
-from tickwise.sources.feed import dimension, read_dictionary, read_feed, read_watchlist, table_path
+from tickwise.sources.feed import read_dictionary, read_feed, read_watchlist, table_path
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,9 +15,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The symbol dictionary, marked for broadcast when its size allows."""
-    path = table_path(folder, "symbol_dictionary")
-    return dimension(read_dictionary(spark, path), path=path)
+    return read_dictionary(spark, table_path(folder, "symbol_dictionary"))
 
 
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickwise.operators import rolling as r
 from tickwise.operators.tables import with_depth
 from tickwise.plans import inputs
 from tickwise.session import work_root
-from tickwise.sources.store import replace_days
+from tickwise.sources.store import merge_rows
 
 
 def _trade_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +26,10 @@ def _foreign_window_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_windows(spark: SparkSession, folder: str, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Write a rolling table partitioned by the local day of ``ingest_time``; a rerun replaces its days."""
+    """Merge windows into a table partitioned by the local day of ``ingest_time``; a rerun replaces equal keys."""
     path = os.path.join(work_root(spark, folder, "rolling"), name)
-    replace_days(spark, rows.withColumn("day", local_date(F.col("ingest_time"))), path, reads_target=False)
-    return spark.read.parquet(path).select(*columns)
+    rows = rows.withColumn("day", local_date(F.col("ingest_time")))
+    return merge_rows(spark, rows, path, ["symbol", "ingest_time"]).select(*columns)
 
 
 def aggregate_trades(spark: SparkSession, folder: str) -> DataFrame:

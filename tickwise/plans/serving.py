@@ -19,7 +19,8 @@ from tickwise.schema import (
     TRADES_COLUMNS,
 )
 from tickwise.session import work_root
-from tickwise.sources.store import read_keyed, read_table, replace_days
+from tickwise.sources.catalog import TABLE_COLUMNS
+from tickwise.sources.store import merge_rows, read_keyed, read_table, replace_days
 
 # Published columns and key of each serving table.
 TABLES = {
@@ -56,16 +57,16 @@ def read_serving(spark: SparkSession, path: str, name: str, keep_day: bool = Fal
     columns, key = TABLES[name]
     earliest = name == "daily_reference"
     keys = key if "day" in key else [*key, "day"]
-    df = read_keyed(spark, path, keys, TICK_ORDER, earliest=earliest)
+    df = read_keyed(spark, path, keys, TICK_ORDER, earliest=earliest, schema=f"{TABLE_COLUMNS[name]}, day DATE")
     if df is None:
         return None
     return df.select(*columns, "day") if keep_day and "day" not in columns else df.select(*columns)
 
 
 def write_serving(spark: SparkSession, rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Replace the days ``rows`` covers in the stored table and return the stored table."""
-    replace_days(spark, rows, path, reads_target=False)
-    return read_serving(spark, path, name)
+    """Merge ``rows`` into the stored table by key and return them with their published columns."""
+    columns, key = TABLES[name]
+    return merge_rows(spark, rows, path, key).select(*columns)
 
 
 def _build_and_write(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,7 +93,7 @@ def foreign_flow_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_first_seen(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write daily reference rows without changing any (symbol, day) the table already holds."""
-    existing = read_table(spark, path)
+    existing = read_table(spark, path, rows.schema)
     if existing is None:
         replace_days(spark, rows, path, reads_target=False)
     else:

@@ -29,7 +29,7 @@ def archive_ticks(spark: SparkSession, identified_ticks: DataFrame, path: str,
     if days is not None:
         t = t.filter(F.col("day").isin(list(days)))
     replace_days(spark, inputs.distinct(t), path, reads_target=False)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(t.schema).parquet(path)
     if days is not None:
         written = written.filter(F.col("day").isin(list(days)))
     return written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
@@ -70,7 +70,7 @@ def backfill_day(
     for name in SERVING_TABLES:
         path = os.path.join(tables_root, name)
         replace_days(spark, rows[name], path, reads_target=False)
-        stored = spark.read.parquet(path).filter(F.col("day") == F.lit(day))
+        stored = spark.read.schema(rows[name].schema).parquet(path).filter(F.col("day") == F.lit(day))
         n = read_keyed_count(stored, tb.SERVING_KEY)
         counts.append((name, n))
     latest.unpersist()

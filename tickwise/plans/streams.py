@@ -19,7 +19,7 @@ from tickwise.plans import inputs
 from tickwise.plans.serving import built, read_serving
 from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
 from tickwise.session import work_root
-from tickwise.sources.feed import dimension, read_feed_stream, table_path
+from tickwise.sources.feed import read_feed_stream, table_path
 from tickwise.sources.store import is_dir, read_table
 from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
@@ -90,7 +90,7 @@ def feed_to_serving_tables(
     counts = []
     for name in pl.SERVING:
         # Rows under the key rule are the distinct keys; counting them needs no sort.
-        stored = read_table(spark, os.path.join(tables_root, name))
+        stored = read_table(spark, os.path.join(tables_root, name), "symbol STRING, trade_timestamp TIMESTAMP, day DATE")
         n = 0 if stored is None else stored.select("symbol", "trade_timestamp").distinct().count()
         counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -164,15 +164,16 @@ def stream_book_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_watchlist_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Current quotes of watched instruments only; fails before any output on an unknown watched symbol."""
+    """Current quotes of watched symbols only; fails before any output on an unknown watched symbol."""
     dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
-        ids = _read_once(dimension(idf.watched_ids(inputs.watchlist(spark, folder), dictionary)))
+        watchlist = _read_once(inputs.watchlist(spark, folder))
+        idf.watched_ids(watchlist, dictionary)
         path = _run_update(
-            spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.watchlist_ticks(t, ids)),
+            spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.of_watched_symbols(t, watchlist)),
             dictionary=dictionary,
         )
-        ids.unpersist()
+        watchlist.unpersist()
     finally:
         dictionary.unpersist()
     return pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])

@@ -17,8 +17,8 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON envelope the producer wraps around every frame.
-ENVELOPE_SCHEMA = "timestamp STRING, message STRING"
+# The JSON envelope the producer wraps around every frame, read as a member of an array.
+ENVELOPES_SCHEMA = "array<struct<timestamp: string, message: string>>"
 
 FRAMES_SCHEMA = T.StructType(
     [T.StructField("received_at", T.TimestampType()), T.StructField("message", T.StringType())]

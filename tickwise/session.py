@@ -54,5 +54,7 @@ LAYOUT_VERSION = "v2"
 
 def work_root(spark: SparkSession, folder: str, job: str) -> str:
     """Output folder for ``job`` run over input ``folder``, under the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(qualified.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "tickwise", LAYOUT_VERSION, tag, job)

@@ -7,8 +7,8 @@ key, so later batches can be merged without losing the rule.
 * Streaming micro-batches **append**; the table is read with the key rule applied
   (``read_keyed``).  Replaying a batch appends identical rows, which the rule
   collapses, so a replay leaves the table unchanged.
-* Batch rebuilds **replace whole days** with dynamic partition overwrite, so days
-  a job does not cover are never touched.
+* Batch rebuilds are **merged by key** (``merge_rows``) into the days they touch, so
+  rows that the log no longer holds survive.
 * ``compact_days`` rewrites days as exactly one row per key.
 """
 
@@ -20,8 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.functions.latest import latest_per_key
+from tickwise.session import shared_dir
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -73,7 +75,7 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bo
         return
     staging = os.path.join(path, "_staging", _uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(staging)
-    staged = _by_day(spark.read.parquet(staging))
+    staged = _by_day(spark.read.schema(df.schema).parquet(staging))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -83,17 +85,40 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bo
     _remove_own(spark, staging)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The stored rows, or None where nothing was ever written.
+
+    With ``schema`` a table that was written without a single row reads as empty.
+    """
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+
+
+def merge_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Write ``rows`` (one per key) into the stored table, replacing rows with the same key; returns ``rows``.
+
+    Stored rows with other keys stay, also on the days that ``rows`` touches; other days are not read.  ``rows`` is
+    computed once and kept in the session's checkpoint folder.
+    """
+    shared_dir(spark)
+    rows = rows.checkpoint()
+    stored = read_table(spark, path, rows.schema)
+    if stored is None:
+        replace_days(spark, rows, path, reads_target=False)
+        return rows
+    days = rows.select("day").distinct()
+    kept = stored.join(days, "day", "left_semi").join(rows.select(*keys), list(keys), "left_anti")
+    replace_days(spark, kept.select(*rows.columns).unionByName(rows), path)
+    return rows
 
 
 def read_keyed(
-    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], earliest: bool = False
+    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], earliest: bool = False,
+    schema: str | StructType | None = None,
 ) -> DataFrame | None:
     """The table with one row per key: the winner under ``order`` among stored rows."""
-    df = read_table(spark, path)
+    df = read_table(spark, path, schema)
     if df is None:
         return None
     return latest_per_key(df, keys, order, earliest=earliest)

@@ -367,7 +367,7 @@ def _current_sql(source: str, metrics: list[str]) -> str:
 STREAM_LATEST_QUOTE_SQL = _with(_current_sql("SELECT * FROM priced", ["price", "diff_percentage", "diff_value"]))
 
 STREAM_WATCHLIST_QUOTES_SQL = _with(_current_sql(
-    f"SELECT * FROM priced WHERE instrument_id IN ({_WATCHED_IDS})", ["price", "diff_percentage", "diff_value"]
+    "SELECT * FROM priced WHERE symbol IN (SELECT symbol FROM watchlist)", ["price", "diff_percentage", "diff_value"]
 ))
 
 STREAM_BOOK_SENTIMENT_SQL = f"""SELECT symbol, buy_volume_depth_percentage,

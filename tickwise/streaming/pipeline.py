@@ -28,7 +28,6 @@ from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators import tables as tb
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_ORDER
-from tickwise.sources.feed import spread
 from tickwise.functions.latest import latest_per_key
 from tickwise.sources.store import append_rows, read_keyed, read_table, replace_days
 
@@ -77,7 +76,7 @@ class ServingSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         keep = ("value",) if "quarantine" in self.tables else ()
-        decoded = dec.decode_records(spread(batch), keep=keep)
+        decoded = dec.decode_records(batch, keep=keep)
         resolved = idf.with_outcome(idf.resolve_symbols(decoded, self.dictionary))
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -116,7 +115,7 @@ class ServingSink:
         batch = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merged = batch
-            stored = read_table(spark, path)
+            stored = read_table(spark, path, batch.schema)
             if stored is not None:
                 touched = [r.day for r in batch.select("day").distinct().collect()]
                 merged = stored.filter(F.col("day").isin(touched)).unionByName(batch)
@@ -149,7 +148,8 @@ def start_serving(
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
-    df = read_keyed(spark, path, ["partition", "offset"], ["partition", "offset"])
+    schema = "partition INT, offset BIGINT, reason STRING, value BINARY, day DATE"
+    df = read_keyed(spark, path, ["partition", "offset"], ["partition", "offset"], schema=schema)
     return None if df is None else df.select(*QUARANTINE_COLUMNS)
 
 

@@ -30,6 +30,12 @@ from tickwise.llm.texts import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Never in a UTF-8 text, so it separates words.
 _BETWEEN = b"\xff"
+# What is written and shuffled is compressed hard, since it is read back several times; small tables keep memory low.
+_PRESSING = zstandard.ZstdCompressionParameters.from_level(16, window_log=21, chain_log=20, hash_log=19)
+
+
+def _press(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(compression_params=_PRESSING).compress(data)
 
 
 @lru_cache(maxsize=2)
@@ -44,7 +50,7 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, most of them small, compressed: one byte each, and the rest of those from 255 on."""
     large = (numbers[numbers >= 255] - 255).astype("<u4").view("u1").reshape(-1, 4).T
     small = np.minimum(numbers, 255).astype("u1")
-    return len(small).to_bytes(4, "little") + zstandard.ZstdCompressor(level=3).compress(small.tobytes() + large.tobytes())
+    return len(small).to_bytes(4, "little") + _press(small.tobytes() + large.tobytes())
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:
@@ -55,6 +61,16 @@ def unpack_numbers(data: bytes) -> np.ndarray:
     return numbers
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Token ids, compressed: two bytes each where all fit, else four."""
+    width = 2 if ids.max(initial=0) < 65536 else 4
+    return bytes([width]) + _press(ids.astype(f"<u{width}").tobytes())
+
+
+def unpack_ids(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data[1:]), f"<u{data[0]}").astype("<u4")
+
+
 def gather(values: np.ndarray, offsets: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The segments ``picked`` of ``values`` one after another, and where each ends."""
     lengths = offsets[picked + 1] - offsets[picked]
@@ -83,21 +99,20 @@ def _index_words(batch: pa.RecordBatch, block: int, parts: int) -> pa.RecordBatc
     texts = batch.column("text")
     for text, odd in zip(texts, has_adjacent_white_space(texts), strict=True):
         head, *tail = split_stretches(text.as_py(), odd)
-        found = np.fromiter(map(later.__getitem__, tail), np.int64, len(tail))
-        documents.append(np.concatenate([[-1 - first[head]], found]))
+        found = np.fromiter(map(later.__getitem__, tail), np.int32, len(tail))
+        documents.append(np.concatenate([np.array([-1 - first[head]], np.int32), found]))
     words = [w.encode() for w in first] + [b" " + w.encode() for w in later]
     flat = np.concatenate(documents)
     flat = np.where(flat < 0, -1 - flat, flat + len(first))
     # Frequent words come first, which keeps most positions small.
     order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
-    place = np.empty(len(words), np.int64)
+    place = np.empty(len(words), np.int32)
     place[order] = np.arange(len(words))
     words = [words[i] for i in order]
     part = np.fromiter((crc32(w) % parts for w in words), np.int64, len(words))
     by_part = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
-    press = zstandard.ZstdCompressor(level=3)
-    lists = [press.compress(_BETWEEN.join([words[i] for i in by_part[a:b]])) if a < b else None for a, b in zip(cuts, cuts[1:], strict=False)]
+    lists = [_press(_BETWEEN.join([words[i] for i in by_part[a:b]])) if a < b else None for a, b in zip(cuts, cuts[1:], strict=False)]
     row = {
         "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": pack_numbers(np.array([len(d) for d in documents])),
         "positions": pack_numbers(place[flat]), "parts": pack_numbers(part), "words": lists,
@@ -121,7 +136,7 @@ def _word_encoder(ranks_path: str):
                     found.append(ids)
                 sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
                 yield pa.RecordBatch.from_pylist([{
-                    "block": row["block"], "part": row["part"], "sizes": pack_numbers(sizes), "ids": pack_numbers(np.frombuffer(b"".join(found), "<u4")),
+                    "block": row["block"], "part": row["part"], "sizes": pack_numbers(sizes), "ids": pack_ids(np.frombuffer(b"".join(found), "<u4")),
                 }], schema=_IDS)
 
     return run
@@ -135,7 +150,7 @@ _ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
     encoded = words.sort_by("part")
     sizes = np.concatenate([unpack_numbers(x) for x in encoded.column("sizes").to_pylist()])
-    ids = np.concatenate([unpack_numbers(x) for x in encoded.column("ids").to_pylist()]).astype("<u4")
+    ids = np.concatenate([unpack_ids(x) for x in encoded.column("ids").to_pylist()])
     block = blocks.to_pylist()[0]
     by_part = np.argsort(unpack_numbers(block["parts"]), kind="stable")
     place = np.empty_like(by_part)

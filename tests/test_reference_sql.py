@@ -4,10 +4,17 @@ import pytest
 
 from tests.compare import diff, duck
 from tests.conftest import data_dir
-from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling, stores, streams
+from tickwise.plans import analysis, dashboard, decoding, ingest, quality, reports, rolling, stores, streams
 from tickwise.sql import REFERENCE_SQL
 
 JOBS = {
+    "price_candles": analysis.price_candles,
+    "daily_order_flow": analysis.daily_order_flow,
+    "intraday_volume_profile": analysis.intraday_volume_profile,
+    "sentiment_backtest": analysis.sentiment_backtest,
+    "stream_limit_alerts": streams.stream_limit_alerts,
+    "refresh_symbol_dictionary": stores.refresh_symbol_dictionary,
+    "audit_trade_store": stores.audit_trade_store,
     "decode_ticks": decoding.decode_ticks,
     "resolve_symbols": decoding.resolve_symbols,
     "identified_ticks": decoding.identified_ticks,

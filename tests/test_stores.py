@@ -68,21 +68,50 @@ def test_archive_rerun_replaces_only_covered_days(spark):
     assert total == counts
 
 
-def test_catalog_tables_read_the_serving_folders(spark):
-    from tickwise.sources.catalog import create_tables
-    from tickwise.operators.dashboard import time_lookup
+def test_named_tables_hold_one_row_per_key_after_later_writes(spark, tmp_path):
+    from tickwise.plans.catalog import create_tables
+    from tickwise.sources.store import append_rows
 
     folder = data_dir("sf0.001")
-    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
-    replace_days(spark, serving_rows(spark, folder, "trades"), os.path.join(root, "trades"), reads_target=False)
-    names = create_tables(spark, "quotes_test", root, replace=True)
-    assert "quotes_test.trades" in names
-    stored = spark.table("quotes_test.trades")
-    assert stored.count() == serving.built(spark, folder, "trades").count()
-    at = stored.first().trade_timestamp
-    plan = time_lookup(stored, at)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
-    assert time_lookup(stored, at).count() >= 1
+    described = {r.table_name: r for r in create_tables(spark, folder, "quotes_test").collect()}
+    assert len(described) == 7
+    for name in ("trades", "order_book", "market", "foreign_flow", "daily_reference"):
+        want = serving.built(spark, folder, name)
+        assert rows_of(spark.table(f"quotes_test.{name}").collect()) == rows_of(want.collect()), name
+        assert described[name].row_count == want.count()
+    path = spark.table("quotes_test.trades").inputFiles()[0].split("/day=")[0]
+    append_rows(serving_rows(spark, folder, "trades"), path)
+    assert spark.table("quotes_test.trades").count() == described["trades"].row_count
+    again = create_tables(spark, folder, "quotes_test", replace=False)
+    assert rows_of(again.collect()) == rows_of(described.values())
+
+
+def test_compaction_leaves_days_alone_that_grow_meanwhile(spark, monkeypatch):
+    from tickwise.schema import TICK_ORDER
+    from tickwise.sources import store
+
+    path = os.path.join(tempfile.mkdtemp(prefix="tables-", dir="/tmp"), "trades")
+    rows = serving_rows(spark, data_dir("sf0.001"), "trades").persist()
+    day = rows.first().day
+    store.append_rows(rows, path)
+    store.append_rows(rows, path)
+    real = store.latest_per_key
+
+    class Slow:
+        """Stands for the compacted rows; another batch of one day lands while they are written."""
+
+        def __init__(self, df):
+            self.write = self
+            self.df = df
+
+        def parquet(self, staging):
+            self.df.write.parquet(staging)
+            store.append_rows(rows.filter(rows["day"] == day), path)
+
+    monkeypatch.setattr(store, "latest_per_key", lambda *a, **k: Slow(real(*a, **k)))
+    store.compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
+    kept = {r.day: r["count"] for r in spark.read.parquet(path).groupBy("day").count().collect()}
+    assert kept == {r.day: r["count"] * (3 if r.day == day else 1) for r in rows.groupBy("day").count().collect()}
 
 
 def test_compaction_keeps_the_table_and_leaves_one_row_per_key(spark):

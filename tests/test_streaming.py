@@ -91,11 +91,11 @@ def test_rolling_and_latest_streams_match_batch(spark):
     want = rolling_plans.aggregate_trades(spark, folder)
     assert rows_of(got.collect()) == rows_of(want.collect())
 
-    ticks = st.stream_ticks(read_feed_stream(spark, src, options={"maxFilesPerTrigger": "1"}), dictionary)
-    path = os.path.join(root, "quote")
-    q = st.start_update_query(st.current_quote(ticks), path, os.path.join(root, "ckpt_quote"))
-    q.awaitTermination()
-    got = pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])
+    path, metrics = os.path.join(root, "quote"), ["price", "diff_percentage", "diff_value"]
+    feed = read_feed_stream(spark, src, options={"maxFilesPerTrigger": "1"})
+    sink = pl.CurrentValuesSink(dictionary, path, "trades", metrics)
+    pl.start_serving(spark, feed, dictionary, path, os.path.join(root, "ckpt_quote"), sink=sink).awaitTermination()
+    got = pl.read_current_values(spark, path, metrics)
     from tickwise.plans.dashboard import latest_quote
 
     assert rows_of(got.collect()) == rows_of(latest_quote(spark, folder).collect())

@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickwise.plans import dashboard, decoding, ingest, quality, reports, rolling, serving, stores, streams
+from tickwise.plans import analysis, catalog, dashboard, decoding, ingest, quality, reports, rolling, serving, stores, streams
 from tickwise.session import configure
 
-MODULES = (decoding, serving, dashboard, reports, quality, rolling, ingest, stores, streams)
+MODULES = (decoding, serving, catalog, dashboard, analysis, reports, quality, rolling, ingest, stores, streams)
 
 
 def jobs() -> dict[str, object]:

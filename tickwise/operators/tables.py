@@ -93,5 +93,14 @@ def daily_reference_rows(identified_ticks: DataFrame, zone: str = EXCHANGE_ZONE)
     )
 
 
+def limit_alert_rows(priced_ticks: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """The first tick per (symbol, local day, side) whose price equals the ceiling or floor it carries."""
+    sides = F.array_compact(F.array(*[F.when(F.col("price") == F.col(side), side) for side in ("ceiling", "floor")]))
+    reached = priced_ticks.select(
+        "symbol", local_date(F.col("trade_timestamp"), zone).alias("day"), F.explode(sides).alias("side"), "price", *TICK_ORDER
+    )
+    return latest_per_key(reached, ["symbol", "day", "side"], TICK_ORDER, earliest=True)
+
+
 def published(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*columns)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tickwise.functions.clock import EXCHANGE_ZONE, local_date
 from tickwise.operators import merge as mg
 from tickwise.operators import tables as tb
+from tickwise.operators.decode import ticks_with
 from tickwise.plans import inputs
 from tickwise.plans.serving import serving_rows
 from tickwise.schema import DAILY_REFERENCE_COLUMNS, TICK_COLUMNS, TRADES_COLUMNS
 from tickwise.session import work_root
-from tickwise.sources.feed import table_path
+from tickwise.sources.feed import read_dictionary, table_path
 from tickwise.sources.store import read_table, replace_days
 
 SERVING_TABLES = ["trades", "order_book", "market", "foreign_flow"]
@@ -137,3 +138,26 @@ def merge_reference_store(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(work_root(spark, folder, "stores"), "reference_store")
     _working_copy(spark, table_path(folder, "reference_store"), path, mg.widen_reference_store)
     return merge_references(spark, path, serving_rows(spark, folder, "daily_reference"))
+
+
+def audit_trade_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and symbol, what the trade store lacks, adds or holds differently from the log: which days need a backfill."""
+    return mg.audit_trades(spark.read.parquet(table_path(folder, "trade_store")), serving_rows(spark, folder, "trades"))
+
+
+def refresh_symbol_dictionary(spark: SparkSession, folder: str, dictionary_path: str | None = None) -> DataFrame:
+    """Add newly listed instruments to the dictionary and write it for the next run.
+
+    ``dictionary_path`` names the dictionary to start from, by default the folder's own.  The new one is written to
+    ``refreshed_dictionary_path``.
+    """
+    dictionary = read_dictionary(spark, dictionary_path) if dictionary_path else inputs.dictionary(spark, folder)
+    ticks = ticks_with(inputs.records(spark, folder)).where("symbol is not null and session is not null and event_ts is not null")
+    path = refreshed_dictionary_path(spark, folder)
+    refreshed = mg.refresh_dictionary(dictionary, ticks).checkpoint()
+    refreshed.write.mode("overwrite").parquet(path)
+    return refreshed
+
+
+def refreshed_dictionary_path(spark: SparkSession, folder: str) -> str:
+    return os.path.join(work_root(spark, folder, "dimensions"), "symbol_dictionary")

@@ -14,13 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.labels import sentiment
 from tickwise.operators import identify as idf
+from tickwise.operators.dashboard import QUOTE_METRICS
 from tickwise.plans import inputs
 from tickwise.plans.serving import built, read_serving
 from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
 from tickwise.session import work_root
 from tickwise.sources.feed import read_feed_stream, table_path
-from tickwise.sources.store import is_dir, read_table
+from tickwise.sources.store import is_dir, read_keyed, read_table
 from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
 
@@ -122,20 +124,15 @@ def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None =
     return pl.read_quarantine(spark, os.path.join(tables_root, "quarantine"))
 
 
-def _run_update(
-    spark: SparkSession, folder: str, job: str, build, max_files: int | None = None, dictionary: DataFrame | None = None
-) -> str:
+def _run_update(spark: SparkSession, folder: str, job: str, build, max_files: int | None = None) -> str:
     root = work_root(spark, folder, job)
-    own = dictionary is None
-    if own:
-        dictionary = _read_once(inputs.dictionary(spark, folder))
+    dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
         ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), dictionary)
         path = os.path.join(root, "table")
         _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
     finally:
-        if own:
-            dictionary.unpersist()
+        dictionary.unpersist()
     return path
 
 
@@ -153,30 +150,53 @@ def stream_aggregate_foreign(
     return pl.read_revised(spark, path, ["symbol", "ingest_time"], AGGREGATE_FOREIGN_COLUMNS)
 
 
-def stream_latest_quote(spark: SparkSession, folder: str) -> DataFrame:
-    path = _run_update(spark, folder, "stream_latest_quote", st.current_quote)
-    return pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])
+def _current_values(
+    spark: SparkSession, folder: str, job: str, table: str, metrics: list[str], max_files: int | None, watchlist: DataFrame | None = None
+) -> DataFrame:
+    root = work_root(spark, folder, job)
+    tables_root = os.path.join(root, "tables")
+    dictionary = _read_once(inputs.dictionary(spark, folder))
+    try:
+        if watchlist is not None:
+            idf.watched_ids(watchlist, dictionary)
+        sink = pl.CurrentValuesSink(dictionary, tables_root, table, metrics, watchlist)
+        _await(pl.start_serving(
+            spark, _feed_stream(spark, folder, max_files), dictionary, tables_root, os.path.join(root, "checkpoint"), sink=sink
+        ))
+    finally:
+        dictionary.unpersist()
+    return pl.read_current_values(spark, tables_root, metrics)
 
 
-def stream_book_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    path = _run_update(spark, folder, "stream_book_sentiment", st.current_sentiment)
-    return pl.read_revised(spark, path, ["symbol"], ["symbol", "buy_volume_depth_percentage", "sentiment"])
+def stream_latest_quote(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Each symbol's current price and change, as ``latest_quote`` gives them over the trades table."""
+    return _current_values(spark, folder, "stream_latest_quote", "trades", QUOTE_METRICS, max_files)
 
 
-def stream_watchlist_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_book_sentiment(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Each symbol's current buy depth and its label, as ``book_sentiment`` gives them over the order book."""
+    depth = _current_values(spark, folder, "stream_book_sentiment", "order_book", ["buy_volume_depth_percentage"], max_files)
+    return depth.withColumn("sentiment", sentiment(F.col("buy_volume_depth_percentage")))
+
+
+def stream_watchlist_quotes(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Current quotes of watched symbols only; fails before any output on an unknown watched symbol."""
-    dictionary = _read_once(inputs.dictionary(spark, folder))
+    watchlist = _read_once(inputs.watchlist(spark, folder))
     try:
-        watchlist = _read_once(inputs.watchlist(spark, folder))
-        idf.watched_ids(watchlist, dictionary)
-        path = _run_update(
-            spark, folder, "stream_watchlist_quotes", lambda t: st.current_quote(idf.of_watched_symbols(t, watchlist)),
-            dictionary=dictionary,
-        )
-        watchlist.unpersist()
+        return _current_values(spark, folder, "stream_watchlist_quotes", "trades", QUOTE_METRICS, max_files, watchlist)
     finally:
-        dictionary.unpersist()
-    return pl.read_revised(spark, path, ["symbol"], ["symbol", "price", "diff_percentage", "diff_value"])
+        watchlist.unpersist()
+
+
+def stream_limit_alerts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The first time each symbol's price reached its ceiling or floor on each day."""
+    path = os.path.join(run_serving(spark, folder, "stream_limit_alerts", ("limit_alerts",), max_files), "limit_alerts")
+    keys, order, earliest = pl.KEY_RULES["limit_alerts"]
+    schema = "symbol STRING, side STRING, price DOUBLE, event_ts TIMESTAMP, `partition` INT, `offset` BIGINT, day DATE"
+    alerts = read_keyed(spark, path, keys, order, earliest, schema)
+    if alerts is None:
+        alerts = spark.createDataFrame([], schema)
+    return alerts.select("symbol", "day", "side", F.col("event_ts").alias("reached_at"), "price")
 
 
 def compact_serving_days(spark: SparkSession, folder: str) -> DataFrame:

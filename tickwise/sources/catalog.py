@@ -1,16 +1,13 @@
-"""Register the serving tables in the session catalog.
-
-Each table is an external Parquet table over its folder, partitioned by
-exchange-local ``day``, so SQL users can query it by name and every day
-predicate prunes partitions.  Dropping an external table with ``replace``
-leaves its files in place.
-"""
+"""Serving tables by name: views over their folders that give one row per key whoever wrote last."""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
+from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
+from tickwise.sources.store import append_rows
 
 _TICK_ORDER_COLUMNS = "event_ts TIMESTAMP, `partition` INT, `offset` BIGINT"
 _BOOK = ", ".join(
@@ -33,26 +30,29 @@ TABLE_COLUMNS = {
     "daily_reference": "uuid STRING, symbol STRING, ref_price DOUBLE, floor DOUBLE, ceiling DOUBLE, "
                        f"{_TICK_ORDER_COLUMNS}",
 }
+WINDOW_COLUMNS = {"aggregate_trades": AGGREGATE_TRADES_COLUMNS, "aggregate_foreign": AGGREGATE_FOREIGN_COLUMNS}
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a view or table of this name; the files of external tables stay."""
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
 
 
-def create_tables(spark: SparkSession, namespace: str, root: str, replace: bool = False) -> list[str]:
-    """Create ``namespace`` and one external table per serving table under ``root``.
+def create_keyed_table(
+    spark: SparkSession, table: str, rows: DataFrame, path: str, columns: Sequence[str], keys: Sequence[str],
+    order: Sequence[str], earliest: bool = False,
+) -> None:
+    """Store ``rows`` by day under ``path`` and name them ``table``.
 
-    With ``replace`` existing definitions are dropped first (their files stay).
-    Returns the qualified table names.
+    Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.  A file
+    without rows holds the columns of a table that is still empty.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    names = []
-    for name, columns in TABLE_COLUMNS.items():
-        qualified = f"`{namespace}`.`{name}`"
-        if replace:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        location = os.path.join(root, name)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, day DATE) USING parquet "
-            f"PARTITIONED BY (day) LOCATION '{location}'"
-        )
-        if os.path.isdir(location) or not location.startswith("/"):
-            spark.sql(f"MSCK REPAIR TABLE {qualified}")
-        names.append(f"{namespace}.{name}")
-    return names
+    append_rows(rows, path)
+    rows.drop("day").limit(0).write.mode("append").parquet(f"{path}/day=1970-01-01")
+    ranked = ", ".join(f"`{c}` {'ASC' if earliest else 'DESC'}" for c in order)
+    spark.sql(f"""
+        CREATE VIEW {table} AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
+          SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {ranked}) AS place FROM parquet.`{path}`
+        ) WHERE place = 1""")

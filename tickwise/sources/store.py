@@ -132,8 +132,16 @@ def compact_days(
     days: Sequence[str] | None = None,
     earliest: bool = False,
 ) -> None:
-    """Rewrite the given days (default all) as exactly one row per key."""
-    df = spark.read.parquet(path)
-    if days is not None:
-        df = df.filter(F.col("day").isin([str(d) for d in days]))
-    replace_days(spark, latest_per_key(df, keys, order, earliest=earliest), path)
+    """Rewrite the given days (default all) as exactly one row per key.
+
+    A day to which another writer adds files meanwhile is left as it is, for the next run.
+    """
+    stored = spark.read.parquet(path)
+    df = stored if days is None else stored.filter(F.col("day").isin([str(d) for d in days]))
+    staging = os.path.join(path, "_staging", _uuid.uuid4().hex)
+    latest_per_key(df, keys, order, earliest=earliest).write.parquet(staging)
+    added = set(spark.read.parquet(path).inputFiles()) - set(stored.inputFiles())
+    grown = sorted({file.split("/day=")[1].split("/")[0] for file in added})
+    rows = spark.read.schema(df.schema).parquet(staging).filter(~F.col("day").cast("string").isin(grown))
+    replace_days(spark, rows, path, reads_target=False)
+    _remove_own(spark, staging)

@@ -356,28 +356,7 @@ _WATCHED_IDS = "SELECT DISTINCT d.instrument_id FROM watchlist w JOIN symbol_dic
 WATCHLIST_TICKS_SQL = _with(f"SELECT {_TICK_COLS} FROM ticks WHERE instrument_id IN ({_WATCHED_IDS})")
 
 
-def _current_sql(source: str, metrics: list[str]) -> str:
-    """Per symbol, each metric's value from the latest tick in tick order where it is not null."""
-    cols = ",\n  ".join(
-        f'arg_max({m}, (event_ts, "partition", "offset")) FILTER (WHERE {m} IS NOT NULL) AS {m}' for m in metrics
-    )
-    return f"SELECT symbol,\n  {cols}\nFROM ({source}) GROUP BY symbol"
-
-
-STREAM_LATEST_QUOTE_SQL = _with(_current_sql("SELECT * FROM priced", ["price", "diff_percentage", "diff_value"]))
-
-STREAM_WATCHLIST_QUOTES_SQL = _with(_current_sql(
-    "SELECT * FROM priced WHERE symbol IN (SELECT symbol FROM watchlist)", ["price", "diff_percentage", "diff_value"]
-))
-
-STREAM_BOOK_SENTIMENT_SQL = f"""SELECT symbol, buy_volume_depth_percentage,
-  CASE WHEN buy_volume_depth_percentage BETWEEN 0 AND 50 THEN 'Bear'
-       WHEN buy_volume_depth_percentage > 50 AND buy_volume_depth_percentage <= 100 THEN 'Bull' END AS sentiment
-FROM ({_with(_current_sql(
-    '''SELECT *, CASE WHEN b + s <> 0 THEN b::DOUBLE / (b + s) * 100 END AS buy_volume_depth_percentage
-       FROM (SELECT *, buy_volume_1 + buy_volume_2 + buy_volume_3 AS b,
-             sell_volume_1 + sell_volume_2 + sell_volume_3 AS s FROM priced)''',
-    ["buy_volume_depth_percentage"]))})"""
+STREAM_WATCHLIST_QUOTES_SQL = f"SELECT * FROM ({LATEST_QUOTE_SQL}) WHERE symbol IN (SELECT symbol FROM watchlist)"
 
 # Row counts of the four serving tables: one row per (symbol, second) with a priced tick,
 # and per (symbol, second) with a room for foreign flow.
@@ -406,7 +385,117 @@ SELECT table_name, day_rows FROM (
   UNION ALL SELECT 'foreign_flow', count(DISTINCT (symbol, trade_timestamp)) FROM f
 )""")
 
+# Each distinct envelope once, at its least log position.
+_ONCE = """,
+once AS (
+  SELECT * FROM identified QUALIFY row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") = 1
+)"""
+
+PRICE_CANDLES_SQL = _with(_ONCE + """
+SELECT symbol, date_trunc('minute', event_ts) AS bar_start,
+  arg_min(price, (event_ts, "partition", "offset")) AS open, max(price) AS high, min(price) AS low,
+  arg_max(price, (event_ts, "partition", "offset")) AS close,
+  TRY_CAST(sum(traded_volume) AS BIGINT) AS volume, sum(price * traded_volume) AS turnover
+FROM once WHERE price IS NOT NULL GROUP BY ALL""")
+
+DAILY_ORDER_FLOW_SQL = _with(_ONCE + """,
+quoted AS (
+  SELECT *, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day,
+    last_value(CASE WHEN buy_price_1 IS NOT NULL AND sell_price_1 IS NOT NULL THEN {'b': buy_price_1, 's': sell_price_1} END IGNORE NULLS)
+      OVER (PARTITION BY symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) ORDER BY event_ts, "partition", "offset"
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS q
+  FROM once
+),
+sided AS (
+  SELECT *, CASE WHEN price >= q.s THEN 1 WHEN price <= q.b THEN -1 ELSE 0 END AS side
+  FROM quoted WHERE price IS NOT NULL AND traded_volume IS NOT NULL
+)
+SELECT symbol, day,
+  coalesce(sum(traded_volume) FILTER (WHERE side = 1), 0)::BIGINT AS bought,
+  coalesce(sum(traded_volume) FILTER (WHERE side = -1), 0)::BIGINT AS sold,
+  coalesce(sum(traded_volume) FILTER (WHERE side = 0), 0)::BIGINT AS undecided,
+  sum(traded_volume * side)::BIGINT AS net
+FROM sided GROUP BY ALL""")
+
+INTRADAY_VOLUME_PROFILE_SQL = _with(_ONCE + """,
+placed AS (
+  SELECT symbol, traded_volume, lt::DATE AS day, hour(lt) * 60 + minute(lt) AS m
+  FROM (SELECT *, trade_timestamp + INTERVAL 7 HOUR AS lt FROM once WHERE price IS NOT NULL AND traded_volume IS NOT NULL)
+  WHERE isodow(lt) <= 5
+)
+SELECT symbol, CASE WHEN m < 720 THEN 'morning' ELSE 'afternoon' END AS period,
+  (CASE WHEN m < 720 THEN m - 540 ELSE m - 780 END)::INT AS minute,
+  sum(traded_volume)::BIGINT AS volume, count(DISTINCT day) AS days,
+  sum(traded_volume) / nullif(sum(sum(traded_volume)) OVER (PARTITION BY symbol), 0) AS share
+FROM placed WHERE m BETWEEN 540 AND 689 OR m BETWEEN 780 AND 899 GROUP BY symbol, m""")
+
+SENTIMENT_BACKTEST_SQL = _with(_TRADES_CTE + """,
+labelled AS (
+  SELECT symbol, trade_timestamp, price,
+    (buy_volume_1 + buy_volume_2 + buy_volume_3)::DOUBLE / nullif(buy_volume_1 + buy_volume_2 + buy_volume_3
+      + sell_volume_1 + sell_volume_2 + sell_volume_3, 0) * 100 AS depth
+  FROM latest
+),
+moved AS (
+  SELECT r.symbol, CASE WHEN r.depth <= 50 THEN 'Bear' ELSE 'Bull' END AS sentiment, r.price,
+    arg_max(t.price, t.trade_timestamp) AS later
+  FROM labelled r JOIN latest t ON t.symbol = r.symbol AND t.trade_timestamp > r.trade_timestamp
+    AND t.trade_timestamp <= r.trade_timestamp + INTERVAL 5 MINUTE
+  WHERE r.depth BETWEEN 0 AND 100 AND r.price <> 0 GROUP BY r.symbol, r.trade_timestamp, r.depth, r.price
+)
+SELECT symbol, sentiment, count(*) AS readings, avg(later / price) AS mean_ratio,
+  avg(CASE WHEN sentiment = 'Bull' THEN later > price ELSE later < price END::INT) AS foretold
+FROM moved GROUP BY ALL""")
+
+STREAM_LIMIT_ALERTS_SQL = _with("""
+SELECT symbol, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day, side,
+  min(event_ts) AS reached_at, arg_min(price, (event_ts, "partition", "offset")) AS price
+FROM (SELECT *, 'ceiling' AS side FROM priced WHERE price = ceiling UNION ALL SELECT *, 'floor' FROM priced WHERE price = floor)
+GROUP BY ALL""")
+
+REFRESH_SYMBOL_DICTIONARY_SQL = _with(""",
+seen AS (
+  SELECT instrument_id, symbol, event_ts, "partition", "offset" FROM ticks
+  WHERE symbol IS NOT NULL AND session IS NOT NULL AND event_ts IS NOT NULL AND instrument_id <> ''
+    AND instrument_id NOT IN (SELECT instrument_id FROM symbol_dictionary)
+  QUALIFY row_number() OVER (PARTITION BY instrument_id ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT symbol, instrument_id, 'dictionary' AS source FROM symbol_dictionary
+UNION ALL SELECT symbol, instrument_id, 'feed' FROM (
+  SELECT * FROM seen WHERE symbol NOT IN (SELECT symbol FROM symbol_dictionary)
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) = 1
+)""")
+
+AUDIT_TRADE_STORE_SQL = _with(_TRADES_CTE + """,
+stored AS (SELECT * REPLACE (timezone('UTC', trade_timestamp) AS trade_timestamp) FROM trade_store),
+pairs AS (
+  SELECT coalesce(l.symbol, s.symbol) AS symbol, coalesce(l.trade_timestamp, s.trade_timestamp) AS second,
+    l.symbol IS NOT NULL AS in_log, s.symbol IS NOT NULL AS in_store,
+    l.symbol IS NOT NULL AND s.symbol IS NOT NULL AND NOT (
+      l.session IS NOT DISTINCT FROM s.session AND l.price IS NOT DISTINCT FROM s.price
+      AND (l.traded_volume IS NOT DISTINCT FROM s.traded_volume OR (s.traded_volume IS NULL AND abs(l.traded_volume) > 2147483647))
+      AND (l.total_volume IS NOT DISTINCT FROM s.total_volume OR (s.total_volume IS NULL AND abs(l.total_volume) > 2147483647))
+      AND (l.total_value IS NOT DISTINCT FROM s.total_value OR (s.total_value IS NULL AND abs(l.total_value) > 2147483647))
+      AND l.diff_value::FLOAT IS NOT DISTINCT FROM s.diff_value
+      AND l.diff_percentage::FLOAT IS NOT DISTINCT FROM s.diff_percentage) AS differs
+  FROM latest l FULL JOIN stored s ON l.symbol = s.symbol AND l.trade_timestamp = s.trade_timestamp
+),
+keys AS (
+  SELECT symbol, second, bool_or(in_log) AS l, bool_or(in_store) AS s, bool_or(differs) AS d, count(*) - 1 AS again FROM pairs GROUP BY ALL
+)
+SELECT CAST(second + INTERVAL 7 HOUR AS DATE) AS day, symbol, count(*) FILTER (WHERE l) AS logged, count(*) FILTER (WHERE s) AS stored,
+  count(*) FILTER (WHERE l AND NOT s) AS missing, count(*) FILTER (WHERE s AND NOT l) AS extra,
+  count(*) FILTER (WHERE d) AS different, sum(again)::BIGINT AS repeated
+FROM keys GROUP BY ALL""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "price_candles": PRICE_CANDLES_SQL,
+    "daily_order_flow": DAILY_ORDER_FLOW_SQL,
+    "intraday_volume_profile": INTRADAY_VOLUME_PROFILE_SQL,
+    "sentiment_backtest": SENTIMENT_BACKTEST_SQL,
+    "stream_limit_alerts": STREAM_LIMIT_ALERTS_SQL,
+    "refresh_symbol_dictionary": REFRESH_SYMBOL_DICTIONARY_SQL,
+    "audit_trade_store": AUDIT_TRADE_STORE_SQL,
     "decode_ticks": DECODE_TICKS_SQL,
     "resolve_symbols": RESOLVE_SYMBOLS_SQL,
     "identified_ticks": IDENTIFIED_TICKS_SQL,
@@ -438,9 +527,9 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_market_summary": DAILY_MARKET_SUMMARY_SQL,
     "feed_silence_gaps": FEED_SILENCE_GAPS_SQL,
     "watchlist_ticks": WATCHLIST_TICKS_SQL,
-    "stream_latest_quote": STREAM_LATEST_QUOTE_SQL,
+    "stream_latest_quote": LATEST_QUOTE_SQL,
     "stream_watchlist_quotes": STREAM_WATCHLIST_QUOTES_SQL,
-    "stream_book_sentiment": STREAM_BOOK_SENTIMENT_SQL,
+    "stream_book_sentiment": BOOK_SENTIMENT_SQL,
     "stream_quarantine": QUARANTINE_FEED_RECORDS_SQL,
     "feed_to_serving_tables": FEED_TO_SERVING_TABLES_SQL,
     "archive_decoded_ticks": ARCHIVE_DECODED_TICKS_SQL,

@@ -28,7 +28,7 @@ from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators import tables as tb
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_ORDER
-from tickwise.functions.latest import latest_per_key
+from tickwise.functions.latest import latest_not_null, latest_per_key
 from tickwise.sources.store import append_rows, read_keyed, read_table, replace_days
 
 SERVING = ("trades", "order_book", "market", "foreign_flow")
@@ -41,6 +41,7 @@ KEY_RULES = {
     "market": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
     "foreign_flow": (["symbol", "trade_timestamp", "day"], TICK_ORDER, False),
     "daily_reference": (["symbol", "day"], TICK_ORDER, True),
+    "limit_alerts": (["symbol", "day", "side"], TICK_ORDER, True),
     "quarantine": (["partition", "offset", "day"], ["partition", "offset"], False),
 }
 
@@ -62,6 +63,7 @@ class ServingSink:
         tables: Sequence[str] = SERVING,
         zone: str = EXCHANGE_ZONE,
         write_mode: str = "append",
+        watchlist: DataFrame | None = None,
     ):
         if write_mode not in ("append", "merge"):
             raise ValueError("write_mode must be 'append' or 'merge'")
@@ -70,6 +72,7 @@ class ServingSink:
         self.tables = tuple(tables)
         self.zone = zone
         self.write_mode = write_mode
+        self.watchlist = watchlist
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -78,6 +81,8 @@ class ServingSink:
         keep = ("value",) if "quarantine" in self.tables else ()
         decoded = dec.decode_records(batch, keep=keep)
         resolved = idf.with_outcome(idf.resolve_symbols(decoded, self.dictionary))
+        if self.watchlist is not None:
+            resolved = idf.of_watched_symbols(resolved, self.watchlist)
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(resolved)
@@ -103,7 +108,8 @@ class ServingSink:
             self._put("foreign_flow", tb.foreign_flow_rows(identified, z))
         if "daily_reference" in self.tables:
             self._put("daily_reference", tb.daily_reference_rows(identified, z))
-
+        if "limit_alerts" in self.tables:
+            self._put("limit_alerts", tb.limit_alert_rows(idf.priced(identified), z))
 
     def _put(self, name: str, rows: DataFrame) -> None:
         path = self.path(name)
@@ -124,6 +130,40 @@ class ServingSink:
             batch.unpersist()
 
 
+class CurrentValuesSink(ServingSink):
+    """Keeps one serving table and, from it, each symbol's latest non-null ``metrics``.
+
+    The values are kept per symbol and day, and every batch revises only the days that it touches.  A late tick that
+    replaces a second's row therefore also takes back the values that row had.
+    """
+
+    def __init__(self, dictionary: DataFrame, tables_root: str, table: str, metrics: Sequence[str], watchlist: DataFrame | None = None):
+        super().__init__(dictionary, tables_root, (table,), watchlist=watchlist)
+        self.metrics = list(metrics)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.batch_id = batch_id
+        super().__call__(batch, batch_id)
+
+    def _put(self, name: str, rows: DataFrame) -> None:
+        super()._put(name, rows)
+        touched = [r.day for r in rows.select("day").distinct().collect()]
+        keys, order, _ = KEY_RULES[name]
+        stored = read_table(rows.sparkSession, self.path(name), rows.schema).filter(F.col("day").isin(touched))
+        values = latest_not_null(latest_per_key(stored, keys, order), ["symbol", "day"], self.metrics, "trade_timestamp")
+        revision_sink(self.path("current"))(values, self.batch_id)
+
+
+def read_current_values(spark: SparkSession, tables_root: str, metrics: Sequence[str]) -> DataFrame:
+    """One row per symbol from what a ``CurrentValuesSink`` keeps."""
+    schema = f"symbol STRING, day DATE, {', '.join(f'{m} DOUBLE' for m in metrics)}, batch_id BIGINT"
+    path = os.path.join(tables_root, "current")
+    days = read_keyed(spark, path, ["symbol", "day"], ["batch_id"], schema=schema)
+    if days is None:
+        days = spark.createDataFrame([], schema)
+    return latest_not_null(days, ["symbol"], metrics, "day")
+
+
 def start_serving(
     spark: SparkSession,
     feed: DataFrame,
@@ -134,9 +174,10 @@ def start_serving(
     available_now: bool = True,
     processing_time: str | None = None,
     write_mode: str = "append",
+    sink: ServingSink | None = None,
 ):
-    """Start the serving pipeline over a streaming ``feed``; returns the ``StreamingQuery``."""
-    sink = ServingSink(dictionary, tables_root, tables, write_mode=write_mode)
+    """Start the serving pipeline over a streaming ``feed``, or another ``sink``; returns the ``StreamingQuery``."""
+    sink = sink or ServingSink(dictionary, tables_root, tables, write_mode=write_mode)
     writer = feed.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
@@ -187,7 +228,3 @@ def revision_sink(path: str, partition_by: Sequence[str] = ()):
         w.parquet(path)
 
     return write
-
-
-def tick_order() -> F.Column:
-    return F.struct(*[F.col(c) for c in TICK_ORDER])

@@ -1,19 +1,16 @@
-"""Stateful streaming queries: rolling windows and per-symbol current values."""
+"""Stateful streaming queries: rolling windows and session starts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.clock import EXCHANGE_ZONE, local_date
-from tickwise.functions.labels import sentiment
 from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators import rolling as r
 from tickwise.operators.tables import with_depth
-from tickwise.streaming.pipeline import revision_sink, tick_order
+from tickwise.streaming.pipeline import revision_sink
 
 DEFAULT_DELAY = "30 minutes"
 
@@ -54,23 +51,6 @@ def session_start_seconds(ticks: DataFrame, source: str = "priced", zone: str =
     ).agg(F.min("trade_timestamp").alias("session_start"))
 
 
-def current_values(ticks: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per symbol, each metric's value from the latest tick (in tick order) where it is not null."""
-    o = tick_order()
-    return ticks.groupBy("symbol").agg(
-        *[F.max_by(F.col(m), F.when(F.col(m).isNotNull(), o)).alias(m) for m in metrics]
-    )
-
-
-def current_quote(ticks: DataFrame) -> DataFrame:
-    return current_values(idf.priced(ticks), ["price", "diff_percentage", "diff_value"])
-
-
-def current_sentiment(ticks: DataFrame) -> DataFrame:
-    depth = current_values(with_depth(idf.priced(ticks)), ["buy_volume_depth_percentage"])
-    return depth.withColumn("sentiment", sentiment(F.col("buy_volume_depth_percentage")))
-
-
 def start_update_query(df: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Run an aggregating stream in update mode into a revision table at ``path``."""
     w = df.writeStream.outputMode("update").foreachBatch(revision_sink(path)).option("checkpointLocation", checkpoint)

@@ -187,3 +187,13 @@ def test_backfill_from_the_archive_equals_backfill_from_the_log(spark):
         assert rows_of(x) == rows_of(y), name
     plan = spark.read.parquet(archive).filter(F.col("day") == F.lit(day))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_refreshing_a_refreshed_dictionary_adds_nothing(spark):
+    from tickwise.plans.stores import refresh_symbol_dictionary, refreshed_dictionary_path
+
+    folder = data_dir("sf0.001")
+    first = refresh_symbol_dictionary(spark, folder)
+    again = refresh_symbol_dictionary(spark, folder, refreshed_dictionary_path(spark, folder))
+    assert again.where("source = 'feed'").count() == 0
+    assert rows_of(again.drop("source").collect()) == rows_of(first.drop("source").collect())

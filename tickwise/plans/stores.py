@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,16 +149,18 @@ def audit_trade_store(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_symbol_dictionary(spark: SparkSession, folder: str, dictionary_path: str | None = None) -> DataFrame:
     """Add newly listed instruments to the dictionary and write it for the next run.
 
-    ``dictionary_path`` names the dictionary to start from, by default the folder's own.  The new one is written to
-    ``refreshed_dictionary_path``.
+    ``dictionary_path`` names the dictionary to start from, by default the folder's own.  Every run writes a
+    folder of its own; ``refreshed_dictionary_path`` names the newest.
     """
     dictionary = read_dictionary(spark, dictionary_path) if dictionary_path else inputs.dictionary(spark, folder)
     ticks = ticks_with(inputs.records(spark, folder)).where("symbol is not null and session is not null and event_ts is not null")
-    path = refreshed_dictionary_path(spark, folder)
+    path = os.path.join(work_root(spark, folder, "dictionaries"), f"run={time.time_ns()}")
     refreshed = mg.refresh_dictionary(dictionary, ticks).checkpoint()
-    refreshed.write.mode("overwrite").parquet(path)
+    refreshed.write.parquet(path)
     return refreshed
 
 
 def refreshed_dictionary_path(spark: SparkSession, folder: str) -> str:
-    return os.path.join(work_root(spark, folder, "dimensions"), "symbol_dictionary")
+    """Where the latest ``refresh_symbol_dictionary`` run over ``folder`` wrote its dictionary."""
+    root = work_root(spark, folder, "dictionaries")
+    return os.path.join(root, f"run={spark.read.parquet(root).agg(F.max('run')).first()[0]}")

@@ -56,6 +56,14 @@ def marginal_bytes(candidate: str, surrounding: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def _surrounding(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate, blank where it holds the candidate again: a copy must not make it known."""
+    word, reach = text[start:end], SURROUNDING_CHARS + end - start
+    blank = " " * len(word)
+    before, after = text[max(0, start - reach) : start].replace(word, blank), text[end : end + reach].replace(word, blank)
+    return before[-SURROUNDING_CHARS:] + after[:SURROUNDING_CHARS]
+
+
 def _novel_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     found, at = [], 0
     while m := _CANDIDATE.search(text, at):
@@ -66,8 +74,7 @@ def _novel_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int
             continue
         if any(start < e and s < end for s, e, _ in taken):
             continue
-        around = text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]
-        if marginal_bytes(word, around) >= LEAST_NOVELTY * len(word):
+        if marginal_bytes(word, _surrounding(text, start, end)) >= LEAST_NOVELTY * len(word):
             found.append((start, end, "novel"))
     return found
 

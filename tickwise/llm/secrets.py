@@ -28,12 +28,17 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE_WORDS = ("api", "auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "private", "pwd",
                    "secret", "signature", "token")
 _SENSITIVE = "(?<![A-Za-z])(?:" + "|".join(SENSITIVE_WORDS) + ")"
-_CANDIDATE = re.compile(_SENSITIVE + r"[^\n]{0,60}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+_AFTER_SENSITIVE = re.compile(_SENSITIVE + r"[^\n]{0,60}\Z", re.IGNORECASE | re.ASCII)
+_MOST_BEFORE = 60 + max(map(len, SENSITIVE_WORDS))
+# Long strings: first what stands between equals signs, as the value in name=value, then whole runs with such signs.
+_LONG_STRINGS = (
+    re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"), re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"),
+)
 # Only texts that match these need the scans above.
 _MAY_ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"
 _MAY_ACCESS = "AKIA[A-Z0-9]"
 _MAY_HEX = "[0-9a-f]{32}"
-_MAY_NOVEL = r"(?i)(" + "|".join(SENSITIVE_WORDS) + r")[^\n]{0,60}[^A-Za-z0-9+/_=\n-][A-Za-z0-9+/_=-]{16}"
+_MAY_NOVEL = r"(?i)(" + "|".join(SENSITIVE_WORDS) + r")[^\n]{0,60}[^A-Za-z0-9+/_\n-][A-Za-z0-9+/_=-]{16}"
 
 # Names common in source code and configuration: they compress well wherever they stand.
 IDENTIFIERS = (
@@ -65,17 +70,25 @@ def _surrounding(text: str, start: int, end: int) -> str:
 
 
 def _novel_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    found, at = [], 0
-    while m := _CANDIDATE.search(text, at):
-        start, end = m.span(1)
-        at = end
-        word = m[1]
-        if not (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)):
-            continue
-        if any(start < e and s < end for s, e, _ in taken):
-            continue
-        if marginal_bytes(word, _surrounding(text, start, end)) >= LEAST_NOVELTY * len(word):
-            found.append((start, end, "novel"))
+    """Every long string soon after a sensitive word on its line that its surroundings do not explain."""
+    found: list[tuple[int, int, str]] = []
+    taken = sorted(taken)
+    for strings in _LONG_STRINGS:
+        others = sorted(taken + found)
+        at = 0
+        for m in strings.finditer(text):
+            start, end = m.span()
+            while at < len(others) and others[at][1] <= start:
+                at += 1
+            if at < len(others) and others[at][0] < end:
+                continue
+            word = m[0]
+            if not (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)):
+                continue
+            if not _AFTER_SENSITIVE.search(text, max(0, start - _MOST_BEFORE), start):
+                continue
+            if marginal_bytes(word, _surrounding(text, start, end)) >= LEAST_NOVELTY * len(word):
+                found.append((start, end, "novel"))
     return found
 
 

@@ -12,13 +12,14 @@ A passage is a window of 50 words.  Comparing every window of a corpus with ever
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.texts import id_and_text, raw_texts
@@ -124,7 +125,20 @@ def _windows_near_phrases(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c) for c in (shard, window[first].view(np.int64), doc_id[first], doc_id[last])], schema=_WINDOWS)
 
 
-_KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_KEPT = pa.schema([
+    ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("removed", _SPANS), ("text_sha256", pa.string()),
+])
+
+
+def removed_spans(text: bytes, keep: np.ndarray) -> list[dict[str, int]]:
+    """Where the words that are not kept stand in the text, in code points; neighbours make one span."""
+    data = np.frombuffer(text, np.uint8)
+    block = Block(data, np.array([0, len(data)]))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], keep, [True]]).astype(np.int8)))
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    starts, ends = characters[block.start[edges[::2]]], characters[block.end[edges[1::2] - 1]]
+    return [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def _without_repeats(documents: pa.Table, owned: pa.Table) -> pa.Table:
@@ -136,7 +150,7 @@ def _without_repeats(documents: pa.Table, owned: pa.Table) -> pa.Table:
     for doc_id, packed in zip(documents.column("doc_id"), documents.column("text"), strict=True):
         doc_id, text = doc_id.as_py(), unpack.decompress(packed.as_py())
         words = text.split()
-        removed = 0
+        removed, spans, digest = 0, [], None
         if len(hashes) and len(words) >= WINDOW_WORDS:
             windows = window_hashes(text)
             at = np.minimum(np.searchsorted(hashes, windows), len(hashes) - 1)
@@ -147,9 +161,10 @@ def _without_repeats(documents: pa.Table, owned: pa.Table) -> pa.Table:
             keep = np.cumsum(change[:-1]) == 0
             removed = len(words) - int(keep.sum())
             if removed:
+                spans, digest = removed_spans(text, keep), sha256(text).hexdigest()
                 words = list(compress(words, keep.tolist()))
-        out.append((doc_id, len(words) + removed, removed, b" ".join(words).decode("utf-8", "replace")))
-    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True) if out else [()] * 4, _KEPT, strict=True)], schema=_KEPT)
+        out.append((doc_id, len(words) + removed, removed, b" ".join(words).decode("utf-8", "replace"), spans, digest))
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True) if out else [()] * len(_KEPT), _KEPT, strict=True)], schema=_KEPT)
 
 
 def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +177,9 @@ def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document without the 50-word passages that also start in a document with a smaller id.
 
-    Returns ``doc_id, n_words, n_removed, kept``: the words left, joined by single spaces.  Passages are judged on the
-    input, not on what is left.  A null, empty or short text keeps its words.  Rows with the same id are one another's
+    Returns ``doc_id, n_words, n_removed``; ``kept``, the words left, joined by single spaces; and ``removed``, the spans of
+    the text that go (``start, end`` in code points).  Where there are any, ``text_sha256`` tells the text from others with
+    the same id.  Passages are judged on the input, not on what is left.  A null, empty or short text keeps its words.  Rows with the same id are one another's
     equals: neither loses a passage to the other.  Rows without an id are left out.  An empty table gives an empty result.
 
     Texts cross the network compressed.  Every exchange is spread over the session's shuffle partitions, and a passage
@@ -185,5 +201,14 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     owner = F.min("first_doc").over(Window.partitionBy("window"))
     owned = windows.withColumn("owner", owner).where("owner < last_doc").select("shard", "window", "owner")
     return packed.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(
-        _without_repeats, "doc_id long, n_words long, n_removed long, kept string"
+        _without_repeats,
+        "doc_id long, n_words long, n_removed long, kept string, removed array<struct<start: long, end: long>>, text_sha256 string",
     )
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without some spans, given in order; all else stays as it is, white space included."""
+    edge = lambda i, name: F.element_at(spans, i)[name].cast("int")
+    part = lambda i: F.substring(text, F.when(i > 1, edge(i - 1, "end")).otherwise(0) + 1, edge(i, "start") - F.when(i > 1, edge(i - 1, "end")).otherwise(0))
+    rest = F.substring(text, edge(-1, "end") + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.size(spans)), part), ""), rest)).otherwise(text)

@@ -247,7 +247,18 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def _without_repeated_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row for each id and text.  Only rows whose id occurs again are compared; rows without an id all stay."""
+    again = docs.groupBy(docs[id_column].alias("repeated_id")).count().where("count > 1 and repeated_id is not null").select("repeated_id")
+    is_again = docs[id_column] == again["repeated_id"]
+    return docs.join(again, is_again, "left_anti").unionByName(docs.join(again, is_again, "left_semi").dropDuplicates([id_column, text_column]))
+
+
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its group of near duplicates."""
+    """The rows, with all their columns, whose id is the smallest of its group of near duplicates.
+
+    Rows that repeat both id and text are reduced to one.
+    """
     others = group_near_duplicates(docs, id_column, text_column).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_id"))
-    return docs.join(others, docs[id_column] == others["duplicate_id"], "left_anti")
+    rows = _without_repeated_rows(docs, id_column, text_column)
+    return rows.join(others, rows[id_column] == others["duplicate_id"], "left_anti")

@@ -65,3 +65,26 @@ def test_nearest_neighbours(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(found)
     assert [r["vec_id"] for r in found[100]] == list(range(101, 121))
     assert nearest.nearest_neighbours(table.where("false"), table["vec_id"] == 0).count() == 0
+
+
+def test_every_query_gets_all_neighbours_that_are_due(spark):
+    # Sixteen vectors at right angles: each has the other fifteen as neighbours, all with score 0.
+    table = spark.createDataFrame([(i, [float(i == j) for j in range(16)]) for i in range(16)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table["vec_id"] >= 0).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(16) for j in range(16) if i != j}
+
+
+def test_one_long_vector_does_not_hide_the_others(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BUCKET_VECTORS", 30)
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((1500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest.nearest_neighbours(table, table["vec_id"] % 20 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert all(len(found[q]) == 20 for q in range(0, 1500, 20))
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -99)
+    assert sum(len(found[q] & set(np.argsort(-scores[q])[:20].tolist())) for q in found) >= 0.9 * 20 * len(found)

@@ -3,6 +3,9 @@
 Each table projects vectors on a few random directions and cuts every projection into cells.  A query visits its own
 bucket and the perturbed ones around it in the order of how likely they hold a near neighbour, until the visited ones
 hold it with a set probability.  Everything found is ranked by its exact score.
+
+Vectors are hashed in octaves of their norm, each scaled to its own largest, so that a few long ones do not press all
+others into a few cells.  A query that finds too few neighbours this way is compared with every vector.
 """
 
 from __future__ import annotations
@@ -20,14 +23,16 @@ from pyspark.sql import functions as F
 from tickwise.llm.words import mix
 
 TABLES, PROJECTIONS = 5, 3
-# Cell width and the distance of a near neighbour, for vectors scaled to a largest norm of 1.
+# Cell width and the distance of a near neighbour, for vectors scaled to norms between 0.5 and 1.
 CELL_WIDTH, NEAR_DISTANCE = 1.2, 1.15
 # Probability of finding a near neighbour in one table at which a query stops visiting buckets.
 VISITED_SUCCESS = 0.45
 # Perturbed buckets lie up to this many cells away in each direction.
 REACH = 2
-# Larger buckets are split between tasks.
+# Buckets with more vectors, or more queries, are split between tasks.
 BUCKET_VECTORS = 10_000
+# Norms below this many halvings of the largest share the last octave.
+LAST_OCTAVE = 30
 
 _normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2**0.5)))
 
@@ -39,8 +44,8 @@ def _table(number: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     return rng.standard_normal((dimensions + 1, PROJECTIONS)), rng.random(PROJECTIONS) * CELL_WIDTH
 
 
-def _bucket(number: int, dimensions: int, cells: np.ndarray) -> np.ndarray:
-    key = np.full(cells.shape[:-1], number * 1_000_003 + dimensions, np.uint64)
+def _bucket(number: int, dimensions: int, octaves: np.ndarray | int, cells: np.ndarray) -> np.ndarray:
+    key = np.full(cells.shape[:-1], number * 1_000_003 + dimensions, np.uint64) + (np.asarray(octaves).astype(np.uint64) << np.uint64(40))
     for i in range(PROJECTIONS):
         key = mix(key * np.uint64(31) + cells[..., i].astype(np.int64).view(np.uint64))
     return key.view(np.int64)
@@ -72,19 +77,27 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
 _HASHED = "bucket long, vec_id long, vector array<double>"
 
 
-def _hasher(largest_norm: float, queries: bool):
+def _hasher(largest_norm: float, octaves: list[int] | None = None):
+    """Buckets of vectors, or those that queries visit in each of ``octaves``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in _by_length(batch):
-                scaled = matrix / (np.linalg.norm(matrix, axis=1, keepdims=True) if queries else largest_norm)
-                rest = 0 * scaled[:, :1] if queries else np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
+                if octaves is None:
+                    own = batch.column("octave").to_numpy()[rows]
+                    scaled = matrix / (largest_norm / 2.0 ** own[:, None])
+                    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
+                else:
+                    scaled = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+                    rest = 0 * scaled[:, :1]
                 for number in range(TABLES):
                     directions, shifts = _table(number, matrix.shape[1])
                     projected = np.hstack([scaled, rest]) @ directions + shifts
-                    cells = list(probed_cells(projected)) if queries else np.floor(projected / CELL_WIDTH)[:, None]
+                    cells = np.floor(projected / CELL_WIDTH)[:, None] if octaves is None else list(probed_cells(projected))
                     at = pa.array(np.repeat(rows, [len(c) for c in cells]))
-                    bucket = _bucket(number, matrix.shape[1], np.concatenate(cells))
-                    yield pa.record_batch([pa.array(bucket), batch.column("vec_id").take(at), batch.column("vector").take(at)], names=["bucket", "vec_id", "vector"])
+                    for octave in [own] if octaves is None else octaves:
+                        bucket = _bucket(number, matrix.shape[1], octave, np.concatenate(cells))
+                        yield pa.record_batch([pa.array(bucket), batch.column("vec_id").take(at), batch.column("vector").take(at)], names=["bucket", "vec_id", "vector"])
 
     return run
 
@@ -113,13 +126,27 @@ def _ranker(k: int):
     return run
 
 
+def _best_in_buckets(probes: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` of the vectors in the buckets it visits.  Every part of a bucket's queries meets every piece of its vectors."""
+    number = lambda name: F.ceil(F.count("*") / BUCKET_VECTORS).cast("int").alias(name)
+    split = vectors.groupBy("bucket").agg(number("pieces")).join(probes.groupBy("bucket").agg(number("parts")), "bucket").checkpoint()
+    one = lambda of: F.pmod(F.hash("vec_id"), F.col(of))
+    each = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    probes = probes.join(split, "bucket").select("bucket", each("pieces").alias("piece"), one("parts").alias("part"), "vec_id", "vector")
+    vectors = vectors.join(split, "bucket").select("bucket", one("pieces").alias("piece"), each("parts").alias("part"), "vec_id", "vector")
+    key = ["bucket", "piece", "part"]
+    found = probes.groupBy(*key).cogroup(vectors.groupBy(*key)).applyInArrow(_ranker(k), "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for every row where ``is_query`` holds: ``query_id, rank, vec_id, score``.
 
     The score is the inner product in double precision; ties go to the smaller id, and a row is no neighbour of its own
     id.  Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows without an id;
     vectors of different lengths are never compared.  Of equal vectors only the first ``k + 1`` ids can be among the
-    nearest, so only those are searched.  Buckets are split where they are large.
+    nearest, so only those are searched.  A query has fewer than ``k`` rows only where there are no more vectors to find.
     """
     vector = F.transform(vectors[vector_column], lambda x: x.cast("double"))
     rows = vectors.select(vectors[id_column].cast("long").alias("vec_id"), vector.alias("vector"), is_query.alias("is_query")).where(
@@ -127,12 +154,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     )
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     searched = rows.select("vec_id", "vector").distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
-    largest = searched.select(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
-    hashed = searched.mapInArrow(_hasher(largest, queries=False), _HASHED)
-    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_VECTORS).cast("int").alias("pieces")).checkpoint()
-    probes = rows.where("is_query").select("vec_id", "vector").mapInArrow(_hasher(largest, queries=True), _HASHED)
-    probes = probes.join(sizes, "bucket").select("bucket", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "vec_id", "vector")
-    hashed = hashed.join(sizes, "bucket").select("bucket", F.pmod(F.hash("vec_id"), F.col("pieces")).alias("piece"), "vec_id", "vector")
-    found = probes.groupBy("bucket", "piece").cogroup(hashed.groupBy("bucket", "piece")).applyInArrow(_ranker(k), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    largest = searched.select(F.max(norm)).first()[0] or 1.0
+    octave = F.when(norm > largest / 2.0**LAST_OCTAVE, F.floor(F.log2(F.lit(largest) / norm))).otherwise(LAST_OCTAVE).cast("int")
+    hashed = searched.withColumn("octave", octave)
+    octaves = sorted(r[0] for r in hashed.select("octave").distinct().collect())
+    queries = rows.where("is_query").select("vec_id", "vector")
+    found = _best_in_buckets(queries.mapInArrow(_hasher(largest, octaves), _HASHED), hashed.mapInArrow(_hasher(largest), _HASHED), k).checkpoint()
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(complete, "vec_id", "left_anti").checkpoint()
+    if short.isEmpty():
+        return found
+    same_length = F.size("vector").cast("long").alias("bucket")
+    # New columns, since both sides come from the same rows.
+    asked = short.select(same_length, *(F.col(c).alias(c) for c in ("vec_id", "vector")))
+    rest = _best_in_buckets(asked, searched.select(same_length, "vec_id", "vector"), k)
+    return found.join(complete.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(found.columns).unionByName(rest)

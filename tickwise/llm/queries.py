@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, chat, licenses, near_duplicates, nearest, packing, phrases, quality, secrets, token_counts
+from tickwise.llm import bpe, chat, licenses, near_duplicates, nearest, packing, phrases, quality, repeats, secrets, token_automaton, token_counts, whitening
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -76,3 +76,26 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations, read the output back, and digest its turns and the text under the loss mask."""
     return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without their repeats."""
+    return repeats.run_digests(repeats.find_periodic_runs(docs))
+
+
+def encode_by_automaton(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's BPE ids, found by an automaton, and of the text they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    decoded = token_automaton.decode_documents(token_automaton.encode_documents(_read(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the first four principal components, one row for each component."""
+    found = whitening.whiten(_read(spark, folder, "embeddings"))
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"), F.expr("explained[at]").alias("explained"), "identity_error"
+    )

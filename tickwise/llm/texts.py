@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +24,19 @@ def raw_texts(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
         yield doc_id, text.as_py() or b""
 
 
+def small_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Rows whose last field is text or bytes, in batches that hold about ``size`` of it."""
+    held, gathered = [], 0
+    for row in rows:
+        held.append(row)
+        gathered += len(row[-1])
+        if gathered >= size:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+            held, gathered = [], 0
+    if held:
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+
+
 def by_batch(rows_of: Callable[[pa.RecordBatch], list[tuple]], schema: pa.Schema) -> Callable:
     """A ``mapInArrow`` function that turns each batch's list of rows into a batch of ``schema``."""
 

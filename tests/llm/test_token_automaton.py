@@ -53,10 +53,10 @@ def test_random_texts(path):
         text = "".join(rng.choices(parts, k=rng.randrange(9)))
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode(text), "<u4").tolist() == ids, text
-        assert own.decode(encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert own.spelling.decode(encode(text)) == library.decode(ids, skip_special_tokens=False)
     for _ in range(500):
         ids = rng.choices(range(50257), k=4)
-        assert own.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
+        assert own.spelling.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_documents(spark, path, monkeypatch):

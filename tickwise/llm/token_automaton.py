@@ -26,7 +26,7 @@ from tickwise.llm.stretches import has_adjacent_white_space
 from tickwise.llm.texts import id_and_text, small_batches
 
 # Encoded stretches are remembered up to this many, then forgotten together.
-REMEMBERED_STRETCHES = 500_000
+REMEMBERED_STRETCHES = 300_000
 # Where a single space or newline parts two other characters, a new word begins; a stretch after a space leaves it out.
 _BETWEEN_WORDS = re.compile(r"(?<!\s) (?=\S)|(?<!\s)(?=\n\S)")
 
@@ -147,6 +147,18 @@ class _Stretches(dict):
         return ids
 
 
+class Spelling:
+    """The bytes that each id stands for."""
+
+    def __init__(self, labels: dict[int, bytes]) -> None:
+        ordered = [labels.get(i, b"") for i in range(max(labels) + 1)]
+        self.labels, self.ends = np.frombuffer(b"".join(ordered), "u1"), np.concatenate([[0], np.cumsum([len(x) for x in ordered])])
+
+    def decode(self, ids: bytes) -> str:
+        """The text that ids spell; bytes that aren't UTF-8 become replacement characters."""
+        return gather(self.labels, self.ends, np.frombuffer(ids, "<u4").astype(np.int64))[0].tobytes().decode(errors="replace")
+
+
 class Tokenizer:
     """A byte-level BPE tokenizer read from its JSON file, with the automaton compiled from its merges."""
 
@@ -164,9 +176,7 @@ class Tokenizer:
         self.added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         byte = byte_alphabet()
         labels = {i: bytes(map(byte.__getitem__, token)) for token, i in vocabulary.items() if token not in self.added}
-        labels |= {i: content.encode() for content, i in self.added.items()}
-        ordered = [labels.get(i, b"") for i in range(max(labels) + 1)]
-        self.labels, self.label_ends = np.frombuffer(b"".join(ordered), "u1"), np.concatenate([[0], np.cumsum([len(x) for x in ordered])])
+        self.spelling = Spelling(labels | {i: content.encode() for content, i in self.added.items()})
 
     def encoder(self):
         """A function from a text, and whether it has adjacent white space, to its ids as little-endian 32-bit numbers."""
@@ -186,10 +196,6 @@ class Tokenizer:
 
         return encode
 
-    def decode(self, ids: bytes) -> str:
-        """The text that ids spell; bytes that aren't UTF-8 become replacement characters."""
-        return gather(self.labels, self.label_ends, np.frombuffer(ids, "<u4").astype(np.int64))[0].tobytes().decode(errors="replace")
-
 
 compile_tokenizer = lru_cache(maxsize=2)(Tokenizer)
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
@@ -218,7 +224,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids`` with ``decoded``, the text that the ids spell, special tokens included; null ids spell nothing."""
-    shared = encoded.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_path))
+    shared = encoded.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_path).spelling)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = shared.value.decode

@@ -247,18 +247,23 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
-def _without_repeated_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row for each id and text.  Only rows whose id occurs again are compared; rows without an id all stay."""
-    again = docs.groupBy(docs[id_column].alias("repeated_id")).count().where("count > 1 and repeated_id is not null").select("repeated_id")
-    is_again = docs[id_column] == again["repeated_id"]
-    return docs.join(again, is_again, "left_anti").unionByName(docs.join(again, is_again, "left_semi").dropDuplicates([id_column, text_column]))
-
-
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its group of near duplicates.
+    """One row of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Rows that repeat both id and text are reduced to one.
+    Rows without an id all stay.  Rows that repeat both id and text are reduced to one.  Texts that share an id are
+    judged one by one.  A null or empty text is like no other.
     """
-    others = group_near_duplicates(docs, id_column, text_column).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_id"))
-    rows = _without_repeated_rows(docs, id_column, text_column)
-    return rows.join(others, rows[id_column] == others["duplicate_id"], "left_anti")
+    own, text = docs[id_column].cast("long"), docs[text_column]
+    again = docs.groupBy(own.alias("id")).count().where("count > 1 and id is not null").select("id").checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), own.alias("doc_id"), text.alias("text"))
+    if again.isEmpty():
+        others = group_near_duplicates(rows).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_id"))
+        return rows.join(others, rows["doc_id"] == others["duplicate_id"], "left_anti").select("row.*")
+    rows = rows.withColumn("own_id", F.col("doc_id"))
+    several = rows.join(again, rows["doc_id"] == again["id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    # Stand-in ids lie above all others and differ for each id and text.
+    stand_in = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    rows = rows.join(again, rows["doc_id"] == again["id"], "left_anti").unionByName(several.withColumn("doc_id", stand_in)).checkpoint()
+    groups = group_near_duplicates(rows).join(rows.select("doc_id", "own_id"), "doc_id")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("own_id", "doc_id"))["doc_id"].alias("kept_id"))
+    return rows.join(kept, rows["doc_id"] == kept["kept_id"], "left_semi").unionByName(rows.where("doc_id is null")).select("row.*")

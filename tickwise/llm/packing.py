@@ -49,10 +49,10 @@ class _Encoded(dict):
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED_STRETCHES:
             self.clear()
-        line, newline, rest = stretch.partition("\n")
-        if newline and (line or rest) and not _ADJACENT.search(self.before + stretch):
-            ids = self[line] + self.plain[newline] + self.plain[rest]
-        elif stretch[-1:] in _CLOSING and stretch[-2:-1].isalpha():
+        if "\n" in stretch[:-1] and not _ADJACENT.search(self.before + stretch):
+            first, *later = stretch.split("\n")
+            return self[first] + b"".join([self.plain["\n"] + self.plain[line] for line in later])
+        if stretch[-1:] in _CLOSING and stretch[-2:-1].isalpha():
             ids = self[stretch[:-1]] + self.plain[stretch[-1]]
         else:
             ids = array("I", self.encode(self.before + stretch)).tobytes()

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -197,3 +198,65 @@ def test_refreshing_a_refreshed_dictionary_adds_nothing(spark):
     again = refresh_symbol_dictionary(spark, folder, refreshed_dictionary_path(spark, folder))
     assert again.where("source = 'feed'").count() == 0
     assert rows_of(again.drop("source").collect()) == rows_of(first.drop("source").collect())
+
+
+def test_streams_write_to_named_tables(spark):
+    """Named tables that were filled from part of the log show what streams add to them later."""
+    from tickwise.plans import rolling, streams
+    from tickwise.plans.catalog import create_tables
+
+    folder = data_dir("sf0.001")
+    part = tempfile.mkdtemp(prefix="log-", dir="/tmp")
+    records = spark.read.parquet(f"{folder}/feed_records.parquet")
+    records.where("offset % 3 = 0").write.parquet(f"{part}/feed_records.parquet")
+    spark.read.parquet(f"{folder}/symbol_dictionary.parquet").write.parquet(f"{part}/symbol_dictionary.parquet")
+    create_tables(spark, part, "quotes_live")
+    expected = {"trades": serving.built(spark, folder, "trades"), "aggregate_trades": rolling.aggregate_trades(spark, folder)}
+    for name, job in (("trades", streams.stream_trades_sink), ("aggregate_trades", streams.stream_aggregate_trades)):
+        want = rows_of(expected[name].collect())
+        assert rows_of(spark.table(f"quotes_live.{name}").collect()) != want
+        assert rows_of(job(spark, folder, namespace="quotes_live").collect()) == want
+        assert rows_of(spark.table(f"quotes_live.{name}").collect()) == want
+        job(spark, folder, namespace="quotes_live")
+        assert rows_of(spark.table(f"quotes_live.{name}").collect()) == want
+
+
+@pytest.mark.parametrize(("format", "options"), [("json", {}), ("csv", {"nullValue": "\\N", "header": "true"}), ("orc", {"compression": "zstd"})])
+def test_exports_hold_each_row_once(spark, format, options):
+    from tickwise.plans.catalog import create_tables, export_serving_tables
+
+    folder = data_dir("sf0.001")
+    target = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    described = {r.table_name: r.row_count for r in create_tables(spark, folder, "quotes_export").collect()}
+    for _ in range(2):
+        counts = export_serving_tables(spark, folder, format, options, target).collect()
+        assert {n: sum(r.row_count for r in counts if r.table_name == n) for n in described} == described
+        for name in described:
+            table = spark.table(f"quotes_export.{name}")
+            back = spark.read.schema(table.schema).format(format).options(**options).load(f"{target}/{name}")
+            assert rows_of(back.collect()) == rows_of(table.collect()), name
+
+
+def test_exports_never_leave_two_rows_of_a_key(spark):
+    from tickwise.sources.connector import Connector
+
+    connector = Connector(tempfile.mkdtemp(prefix="export-", dir="/tmp"), "json")
+    schema = "symbol string, second int, price double"
+    connector.deliver("t", spark.createDataFrame([("A", 1, 1.5), ("A", 2, None)], schema), ["symbol", "second"])
+    connector.deliver("t", spark.createDataFrame([("A", 2, None), ("B", 1, 2.5)], schema), ["symbol", "second"])
+    with pytest.raises(ValueError, match="older rows"):
+        connector.deliver("t", spark.createDataFrame([("A", 1, 9.0)], schema), ["symbol", "second"])
+    assert rows_of(connector.read(spark, "t", schema).collect()) == [("A", 1, 1.5), ("A", 2, None), ("B", 1, 2.5)]
+    with pytest.raises(ValueError, match="nullValue"):
+        Connector("/x", "csv")
+
+
+def test_streams_write_through_a_connector(spark):
+    from tickwise.plans import streams
+    from tickwise.sources.connector import Connector
+
+    folder = data_dir("sf0.001")
+    connector = Connector(tempfile.mkdtemp(prefix="export-", dir="/tmp"), "json", {"compression": "gzip"})
+    want = rows_of(serving.built(spark, folder, "order_book").collect())
+    for _ in range(2):
+        assert rows_of(streams.stream_order_book_sink(spark, folder, connector=connector).collect()) == want

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.functions.clock import EXCHANGE_ZONE
+from tickwise.functions.latest import latest_per_key
 from tickwise.operators import tables as tb
 from tickwise.operators.merge import upsert
 from tickwise.plans import inputs
@@ -20,7 +21,7 @@ from tickwise.schema import (
 )
 from tickwise.session import work_root
 from tickwise.sources.catalog import TABLE_COLUMNS
-from tickwise.sources.store import merge_rows, read_keyed, read_table, replace_days
+from tickwise.sources.store import merge_rows, read_table, replace_days
 
 # Published columns and key of each serving table.
 TABLES = {
@@ -54,12 +55,15 @@ def read_serving(spark: SparkSession, path: str, name: str, keep_day: bool = Fal
     partitioning: a day predicate on the result is pushed below the rule and
     prunes the table's day partitions.
     """
+    stored = read_table(spark, path, f"{TABLE_COLUMNS[name]}, day DATE")
+    return None if stored is None else one_row_per_key(stored, name, keep_day)
+
+
+def one_row_per_key(stored: DataFrame, name: str, keep_day: bool = False) -> DataFrame:
+    """The published columns of a serving table's stored rows under its key rule."""
     columns, key = TABLES[name]
-    earliest = name == "daily_reference"
     keys = key if "day" in key else [*key, "day"]
-    df = read_keyed(spark, path, keys, TICK_ORDER, earliest=earliest, schema=f"{TABLE_COLUMNS[name]}, day DATE")
-    if df is None:
-        return None
+    df = latest_per_key(stored, keys, TICK_ORDER, earliest=name == "daily_reference")
     return df.select(*columns, "day") if keep_day and "day" not in columns else df.select(*columns)
 
 
@@ -122,11 +126,14 @@ def built(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return serving_rows(spark, folder, name).select(*columns)
 
 
-def table(spark: SparkSession, folder: str, name: str, tables_root: str | None = None) -> DataFrame:
-    """A serving table: read from ``tables_root`` (key rule applied) when given, else built from the log."""
+def table(spark: SparkSession, folder: str, name: str, tables_root: str | None = None, keep_day: bool = False) -> DataFrame:
+    """A serving table: read from ``tables_root`` (key rule applied) when given, else built from the log.
+
+    With ``keep_day`` a stored table keeps its partition column, so that a condition on the day prunes files.
+    """
     if tables_root is None:
         return built(spark, folder, name)
-    stored = read_serving(spark, os.path.join(tables_root, name), name)
+    stored = read_serving(spark, os.path.join(tables_root, name), name, keep_day)
     if stored is None:
         raise FileNotFoundError(f"no stored {name} table under {tables_root}")
     return stored

@@ -10,6 +10,8 @@ tables unchanged when no new records arrived.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from tickwise.functions.labels import sentiment
 from tickwise.operators import identify as idf
 from tickwise.operators.dashboard import QUOTE_METRICS
 from tickwise.plans import inputs
-from tickwise.plans.serving import built, read_serving
-from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
+from tickwise.plans.serving import built, one_row_per_key, read_serving
 from tickwise.session import work_root
+from tickwise.sources.catalog import TABLE_COLUMNS, WINDOW_COLUMNS, table_folder
+from tickwise.sources.connector import Connector
 from tickwise.sources.feed import read_feed_stream, table_path
 from tickwise.sources.store import is_dir, read_keyed, read_table
 from tickwise.streaming import pipeline as pl
@@ -52,27 +55,50 @@ def _await(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _named_folders(spark: SparkSession, namespace: str, tables: Sequence[str]) -> dict[str, str]:
+    return {name: table_folder(spark, f"`{namespace}`.`{name}`") for name in tables}
+
+
 def run_serving(
-    spark: SparkSession, folder: str, job: str, tables, max_files: int | None = None, write_mode: str = "append"
+    spark: SparkSession, folder: str, job: str, tables: Sequence[str], max_files: int | None = None, write_mode: str = "append",
+    namespace: str | None = None, connector: Connector | None = None,
 ) -> str:
-    """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder."""
+    """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder.
+
+    With ``namespace`` the stream writes to the tables that ``create_tables`` made there, and with ``connector`` to an
+    outside store.  Its checkpoint lies beside the first named table, or under the store's format, so that each new
+    place is filled from the earliest record.
+    """
     root = work_root(spark, folder, job)
-    tables_root = os.path.join(root, "tables")
+    tables_root: str | dict[str, str] = os.path.join(root, "tables")
+    checkpoint = os.path.join(root, "checkpoint")
+    if namespace is not None:
+        tables_root = _named_folders(spark, namespace, tables)
+        checkpoint = os.path.join(tables_root[tables[0]], "_checkpoints", job)
+    elif connector is not None:
+        checkpoint = f"{checkpoint}-{crc32(repr(connector).encode())}"
     dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
-        q = pl.start_serving(
-            spark, _feed_stream(spark, folder, max_files), dictionary, tables_root,
-            os.path.join(root, "checkpoint"), tables, write_mode=write_mode,
-        )
+        sink = pl.ServingSink(dictionary, tables_root, tables, write_mode=write_mode, connector=connector)
+        q = pl.start_serving(spark, _feed_stream(spark, folder, max_files), dictionary, "", checkpoint, sink=sink)
         _await(q)
     finally:
         dictionary.unpersist()
-    return tables_root
+    return os.path.join(root, "tables")
 
 
-def _serving_table(spark: SparkSession, folder: str, job: str, name: str, max_files: int | None = None) -> DataFrame:
-    tables_root = run_serving(spark, folder, job, (name,), max_files)
-    df = read_serving(spark, os.path.join(tables_root, name), name)
+def _serving_table(
+    spark: SparkSession, folder: str, job: str, name: str, max_files: int | None, namespace: str | None, connector: Connector | None
+) -> DataFrame:
+    """The table that a stream keeps, one row per key, wherever it is kept."""
+    tables_root = run_serving(spark, folder, job, (name,), max_files, namespace=namespace, connector=connector)
+    if namespace is not None:
+        return spark.table(f"`{namespace}`.`{name}`")
+    if connector is not None:
+        stored = connector.read(spark, name, f"{TABLE_COLUMNS[name]}, day DATE")
+        df = None if stored is None else one_row_per_key(stored, name)
+    else:
+        df = read_serving(spark, os.path.join(tables_root, name), name)
     if df is None:
         return spark.createDataFrame([], built(spark, folder, name).schema)
     return df
@@ -98,24 +124,34 @@ def feed_to_serving_tables(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def stream_trades_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _serving_table(spark, folder, "stream_trades", "trades", max_files)
+def stream_trades_sink(
+    spark: SparkSession, folder: str, max_files: int | None = None, namespace: str | None = None, connector: Connector | None = None
+) -> DataFrame:
+    return _serving_table(spark, folder, "stream_trades", "trades", max_files, namespace, connector)
 
 
-def stream_order_book_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _serving_table(spark, folder, "stream_order_book", "order_book", max_files)
+def stream_order_book_sink(
+    spark: SparkSession, folder: str, max_files: int | None = None, namespace: str | None = None, connector: Connector | None = None
+) -> DataFrame:
+    return _serving_table(spark, folder, "stream_order_book", "order_book", max_files, namespace, connector)
 
 
-def stream_market_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _serving_table(spark, folder, "stream_market", "market", max_files)
+def stream_market_sink(
+    spark: SparkSession, folder: str, max_files: int | None = None, namespace: str | None = None, connector: Connector | None = None
+) -> DataFrame:
+    return _serving_table(spark, folder, "stream_market", "market", max_files, namespace, connector)
 
 
-def stream_foreign_flow_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _serving_table(spark, folder, "stream_foreign_flow", "foreign_flow", max_files)
+def stream_foreign_flow_sink(
+    spark: SparkSession, folder: str, max_files: int | None = None, namespace: str | None = None, connector: Connector | None = None
+) -> DataFrame:
+    return _serving_table(spark, folder, "stream_foreign_flow", "foreign_flow", max_files, namespace, connector)
 
 
-def stream_daily_reference_sink(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _serving_table(spark, folder, "stream_daily_reference", "daily_reference", max_files)
+def stream_daily_reference_sink(
+    spark: SparkSession, folder: str, max_files: int | None = None, namespace: str | None = None, connector: Connector | None = None
+) -> DataFrame:
+    return _serving_table(spark, folder, "stream_daily_reference", "daily_reference", max_files, namespace, connector)
 
 
 def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -124,30 +160,36 @@ def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None =
     return pl.read_quarantine(spark, os.path.join(tables_root, "quarantine"))
 
 
-def _run_update(spark: SparkSession, folder: str, job: str, build, max_files: int | None = None) -> str:
-    root = work_root(spark, folder, job)
+def _window_table(
+    spark: SparkSession, folder: str, name: str, windows: Callable[[DataFrame], DataFrame], max_files: int | None, namespace: str | None
+) -> DataFrame:
+    """Keep a rolling table from the log, in its own folder or in the named table of ``namespace``."""
+    root = work_root(spark, folder, f"stream_{name}")
+    path, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
+    if namespace is not None:
+        path = _named_folders(spark, namespace, [name])[name]
+        checkpoint = os.path.join(path, "_checkpoints", f"stream_{name}")
     dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
         ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), dictionary)
-        path = os.path.join(root, "table")
-        _await(st.start_update_query(build(ticks), path, os.path.join(root, "checkpoint")))
+        _await(st.start_update_query(windows(ticks), path, checkpoint))
     finally:
         dictionary.unpersist()
-    return path
+    if namespace is not None:
+        return spark.table(f"`{namespace}`.`{name}`")
+    return pl.read_revised(spark, path, ["symbol", "ingest_time"], WINDOW_COLUMNS[name])
 
 
 def stream_aggregate_trades(
-    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None
+    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None, namespace: str | None = None
 ) -> DataFrame:
-    path = _run_update(spark, folder, "stream_aggregate_trades", lambda t: st.rolling_trades(t, delay), max_files)
-    return pl.read_revised(spark, path, ["symbol", "ingest_time"], AGGREGATE_TRADES_COLUMNS)
+    return _window_table(spark, folder, "aggregate_trades", lambda t: st.rolling_trades(t, delay), max_files, namespace)
 
 
 def stream_aggregate_foreign(
-    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None
+    spark: SparkSession, folder: str, delay: str = st.DEFAULT_DELAY, max_files: int | None = None, namespace: str | None = None
 ) -> DataFrame:
-    path = _run_update(spark, folder, "stream_aggregate_foreign", lambda t: st.rolling_foreign(t, delay), max_files)
-    return pl.read_revised(spark, path, ["symbol", "ingest_time"], AGGREGATE_FOREIGN_COLUMNS)
+    return _window_table(spark, folder, "aggregate_foreign", lambda t: st.rolling_foreign(t, delay), max_files, namespace)
 
 
 def _current_values(

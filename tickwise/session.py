@@ -49,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the stored-table and checkpoint layout; a new layout starts from fresh folders
 # instead of resuming checkpoints or merging tables written in an older one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def work_root(spark: SparkSession, folder: str, job: str) -> str:

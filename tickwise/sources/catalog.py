@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.schema import AGGREGATE_FOREIGN_COLUMNS, AGGREGATE_TRADES_COLUMNS
 from tickwise.sources.store import append_rows
@@ -31,6 +32,15 @@ TABLE_COLUMNS = {
                        f"{_TICK_ORDER_COLUMNS}",
 }
 WINDOW_COLUMNS = {"aggregate_trades": AGGREGATE_TRADES_COLUMNS, "aggregate_foreign": AGGREGATE_FOREIGN_COLUMNS}
+_FOLDER = "tickwise.folder"
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder behind a named table, for writers: rows appended to it count when the name is read next."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == _FOLDER).first()
+    if found is None:
+        raise ValueError(f"{table} is not a keyed table made by create_keyed_table")
+    return found["value"]
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -46,13 +56,13 @@ def create_keyed_table(
 ) -> None:
     """Store ``rows`` by day under ``path`` and name them ``table``.
 
-    Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.  A file
+    Streams and batch jobs find the folder by the name (``table_folder``).  Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.  A file
     without rows holds the columns of a table that is still empty.
     """
     append_rows(rows, path)
     rows.drop("day").limit(0).write.mode("append").parquet(f"{path}/day=1970-01-01")
     ranked = ", ".join(f"`{c}` {'ASC' if earliest else 'DESC'}" for c in order)
     spark.sql(f"""
-        CREATE VIEW {table} AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
+        CREATE VIEW {table} TBLPROPERTIES ('{_FOLDER}' = '{path}') AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
           SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {ranked}) AS place FROM parquet.`{path}`
         ) WHERE place = 1""")

@@ -17,7 +17,7 @@ mode each batch is merged into the days it touches.  So
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ from tickwise.operators import identify as idf
 from tickwise.operators import tables as tb
 from tickwise.schema import QUARANTINE_COLUMNS, TICK_ORDER
 from tickwise.functions.latest import latest_not_null, latest_per_key
+from tickwise.sources.connector import Connector
 from tickwise.sources.store import append_rows, read_keyed, read_table, replace_days
 
 SERVING = ("trades", "order_book", "market", "foreign_flow")
@@ -51,7 +52,8 @@ class ServingSink:
 
     ``write_mode="append"`` (the default) appends each batch and leaves the key
     rule to readers and to compaction, so a batch costs in proportion to its own
-    size.  ``write_mode="merge"`` merges each batch into the days it touches and
+    size.  ``tables_root`` is the tables' folder, or gives each table's own.  With a
+    ``connector`` they go to its data source instead.  ``write_mode="merge"`` merges each batch into the days it touches and
     rewrites them, so the stored files hold exactly one row per key after every
     batch, at the cost of rewriting those days each time.
     """
@@ -59,23 +61,27 @@ class ServingSink:
     def __init__(
         self,
         dictionary: DataFrame,
-        tables_root: str,
+        tables_root: str | Mapping[str, str],
         tables: Sequence[str] = SERVING,
         zone: str = EXCHANGE_ZONE,
         write_mode: str = "append",
         watchlist: DataFrame | None = None,
+        connector: Connector | None = None,
     ):
         if write_mode not in ("append", "merge"):
             raise ValueError("write_mode must be 'append' or 'merge'")
+        if connector is not None and write_mode != "append":
+            raise ValueError("a connector's tables can only be appended to")
         self.dictionary = dictionary
         self.root = tables_root
+        self.connector = connector
         self.tables = tuple(tables)
         self.zone = zone
         self.write_mode = write_mode
         self.watchlist = watchlist
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return os.path.join(self.root, name) if isinstance(self.root, str) else self.root[name]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         keep = ("value",) if "quarantine" in self.tables else ()
@@ -112,6 +118,9 @@ class ServingSink:
             self._put("limit_alerts", tb.limit_alert_rows(idf.priced(identified), z))
 
     def _put(self, name: str, rows: DataFrame) -> None:
+        if self.connector is not None:
+            self.connector.append(name, rows)
+            return
         path = self.path(name)
         if self.write_mode == "append":
             append_rows(rows, path)
@@ -168,7 +177,7 @@ def start_serving(
     spark: SparkSession,
     feed: DataFrame,
     dictionary: DataFrame,
-    tables_root: str,
+    tables_root: str | Mapping[str, str],
     checkpoint: str,
     tables: Sequence[str] = SERVING,
     available_now: bool = True,
@@ -195,8 +204,8 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_revised(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
-    """A table of revised rows (aggregates) with the latest revision per key."""
-    df = read_keyed(spark, path, keys, ["batch_id"])
+    """A table of revised windows with the current row per key: the one that counts the most ticks."""
+    df = read_keyed(spark, path, [*keys, "day"], ["ticks"])
     return None if df is None else df.select(*columns)
 
 
@@ -206,25 +215,21 @@ def read_windows_after_warmup(
     """A stream-fed rolling-window table read with warm-up applied (latest revision per window)."""
     from tickwise.operators.rolling import warmup_filter
 
-    df = read_keyed(spark, path, ["symbol", "ingest_time"], ["batch_id"])
+    df = read_keyed(spark, path, ["symbol", "ingest_time", "day"], ["ticks"])
     if df is None:
         return None
     return warmup_filter(df, starts, warmup_seconds).select(*columns)
 
 
 def read_session_starts(spark: SparkSession, path: str) -> DataFrame | None:
-    """Session starts kept by ``state.session_start_seconds``: the latest revision per key."""
-    return read_revised(spark, path, ["symbol", "day", "session"], ["symbol", "day", "session", "session_start"])
+    """Session starts kept by ``state.session_start_seconds``: each revision is earlier than the one before."""
+    return read_keyed(spark, path, ["symbol", "day", "session"], ["session_start"], earliest=True)
 
 
-def revision_sink(path: str, partition_by: Sequence[str] = ()):
+def revision_sink(path: str):
     """``foreachBatch`` writer that appends each batch's updated rows tagged with the batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        w = out.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     return write

@@ -10,7 +10,7 @@ from tickwise.operators import decode as dec
 from tickwise.operators import identify as idf
 from tickwise.operators import rolling as r
 from tickwise.operators.tables import with_depth
-from tickwise.streaming.pipeline import revision_sink
+from tickwise.sources.store import append_rows
 
 DEFAULT_DELAY = "30 minutes"
 
@@ -28,13 +28,13 @@ def _deduplicated(ticks: DataFrame, delay: str) -> DataFrame:
 def rolling_trades(ticks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     priced = with_depth(idf.priced(ticks)).select(*r.TRADE_INPUTS)
     windows = r.finish_trades(r.windowed(_deduplicated(priced, delay), *r.TRADES_WINDOW, r.trade_measures()))
-    return windows.select(*r.AGGREGATE_TRADES_COLUMNS, F.col("last.trade_timestamp").alias("last_second"))
+    return r.stored_windows(windows, r.AGGREGATE_TRADES_COLUMNS)
 
 
 def rolling_foreign(ticks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     flow = ticks.filter(F.col("room").isNotNull()).select(*r.FOREIGN_INPUTS)
     windows = r.windowed(_deduplicated(flow, delay), *r.FOREIGN_WINDOW, r.foreign_measures())
-    return windows.select(*r.AGGREGATE_FOREIGN_COLUMNS, F.col("last.trade_timestamp").alias("last_second"))
+    return r.stored_windows(windows, r.AGGREGATE_FOREIGN_COLUMNS)
 
 
 def session_start_seconds(ticks: DataFrame, source: str = "priced", zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -52,8 +52,9 @@ def session_start_seconds(ticks: DataFrame, source: str = "priced", zone: str =
 
 
 def start_update_query(df: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Run an aggregating stream in update mode into a revision table at ``path``."""
-    w = df.writeStream.outputMode("update").foreachBatch(revision_sink(path)).option("checkpointLocation", checkpoint)
+    """Run an aggregating stream in update mode: each revised row is appended to the table at ``path``, under its day."""
+    write = lambda batch, _: append_rows(batch, path)
+    w = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()

@@ -148,3 +148,19 @@ def test_trading_hours_edges(spark):
     utc = [(t - dt.timedelta(hours=7),) for t in local]
     df = spark.createDataFrame(utc, "ts timestamp")
     assert [r.ok for r in df.select(in_trading_hours(F.col("ts")).alias("ok")).collect()] == [False, True, False, True, False]
+
+
+def test_text_after_an_envelope_makes_it_invalid(spark):
+    # Made up for the test: damaged ends of otherwise valid envelopes.
+    whole = envelope("S#hose:1|AAA", T0)
+    ends = [b"", b" ", b"]", b"} ", b"] tail", b"}] tail", b", {}", b"," + whole, whole, b"x", b"],["]
+    got = {r.offset: r.message for r in dec.decode_envelopes(records(spark, [(i, whole + end) for i, end in enumerate(ends)])).collect()}
+    assert got == {i: "S#hose:1|AAA" if not end.strip() else None for i, end in enumerate(ends)}
+
+
+def test_numbers_beyond_a_double_are_null(spark):
+    from tickwise.functions.parse import to_double
+
+    texts = ["1e999", "-1e999", "9" * 400, "1e300", "12.5", "-3", "1e-999", "NaN", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r.d for r in df.select(to_double(F.col("t")).alias("d")).collect()] == [None, None, None, 1e300, 12.5, -3.0, 0.0, None, None]

@@ -260,3 +260,30 @@ def test_streams_write_through_a_connector(spark):
     want = rows_of(serving.built(spark, folder, "order_book").collect())
     for _ in range(2):
         assert rows_of(streams.stream_order_book_sink(spark, folder, connector=connector).collect()) == want
+
+
+def test_backfill_empties_tables_that_have_no_rows_left(spark):
+    folder, root = tempfile.mkdtemp(prefix="log-", dir="/tmp"), tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/symbol_dictionary.parquet").write.parquet(f"{folder}/symbol_dictionary.parquet")
+    rows = serving_rows(spark, source, "foreign_flow")
+    day = rows.first().day
+    for name in stores.SERVING_TABLES:
+        replace_days(spark, serving_rows(spark, source, name), os.path.join(root, name), reads_target=False)
+    before = read_serving(spark, os.path.join(root, "foreign_flow"), "foreign_flow", keep_day=True).where(F.col("day") != F.lit(day))
+    before = rows_of(before.collect())
+    spark.read.parquet(f"{source}/feed_records.parquet").limit(0).write.parquet(f"{folder}/feed_records.parquet")
+    counts = stores.backfill_day(spark, folder, day, root).collect()
+    assert {r.table_name: r.day_rows for r in counts} == dict.fromkeys(stores.SERVING_TABLES, 0)
+    assert rows_of(read_serving(spark, os.path.join(root, "foreign_flow"), "foreign_flow", keep_day=True).collect()) == before
+
+
+def test_dashboard_jobs_read_only_the_days_they_ask_for(spark):
+    from tickwise.plans import dashboard
+
+    folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    replace_days(spark, serving_rows(spark, folder, "trades"), os.path.join(root, "trades"), reads_target=False)
+    for job in (dashboard.time_lookup, dashboard.recent_price_series):
+        stored = job(spark, folder, tables_root=root)
+        assert "PartitionFilters: [isnotnull(day" in stored._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(stored.collect()) == rows_of(job(spark, folder).collect())

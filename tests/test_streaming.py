@@ -250,3 +250,28 @@ def test_stream_session_starts_feed_warmup_on_read(spark):
     got = pl.read_windows_after_warmup(spark, agg, cols, pl.read_session_starts(spark, starts), FOREIGN_WARMUP_SECONDS)
     want = rolling_plans.aggregate_foreign_after_warmup(spark, folder)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_ticks_from_the_future_silence_no_window(spark):
+    from tickwise.operators import identify as idf
+    from tickwise.operators import rolling as r
+    from tickwise.operators.decode import ticks_with
+    from tickwise.operators.tables import with_depth
+    from tickwise.plans import inputs, streams
+    from tickwise.sources.feed import read_feed
+
+    folder, log = data_dir("sf0.01"), tempfile.mkdtemp(prefix="log-", dir="/tmp")
+    spark.read.parquet(f"{folder}/symbol_dictionary.parquet").write.parquet(f"{log}/symbol_dictionary.parquet")
+    records = spark.read.parquet(f"{folder}/gateway_records.parquet").orderBy("timestamp")
+    # Several files in log order, so that the watermark moves between micro-batches.
+    records.repartitionByRange(4, "timestamp").sortWithinPartitions("timestamp").write.parquet(f"{log}/gateway_records.parquet")
+    for i, part in enumerate(sorted(p for p in os.listdir(f"{log}/gateway_records.parquet") if p.startswith("part-"))):
+        os.utime(f"{log}/gateway_records.parquet/{part}", (1.7e9 + i, 1.7e9 + i))
+    ticks = idf.identified(idf.resolve_symbols(ticks_with(read_feed(spark, f"{folder}/gateway_records.parquet")), inputs.dictionary(spark, folder)))
+    kept = ticks.where("event_ts <= kafka_ts + interval 5 minutes")
+    assert 0 < kept.count() < ticks.count()
+    trades = r.aggregate_trades_windows(inputs.distinct(with_depth(idf.priced(kept)).select(*r.TRADE_INPUTS)))
+    foreign = r.aggregate_foreign_windows(inputs.distinct(kept.where("room is not null").select(*r.FOREIGN_INPUTS)))
+    for table, windows, columns in (("aggregate_trades", trades, r.AGGREGATE_TRADES_COLUMNS), ("aggregate_foreign", foreign, r.AGGREGATE_FOREIGN_COLUMNS)):
+        got = streams.stream_clock_guard(spark, log, max_files=1, table=table)
+        assert rows_of(got.collect()) == rows_of(windows.select(*columns).collect()), table

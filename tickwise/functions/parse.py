@@ -20,6 +20,8 @@ def _try_cast(c: Column, type_name: str) -> Column:
 # Decimal number text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; surrounding blanks are allowed, as Spark's casts trim them.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# Without exponent and short enough to fit a double.
+PLAIN_NUMBER_TEXT = r"^\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*$"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
@@ -29,12 +31,13 @@ def decimal_value(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Decimal text to DOUBLE; anything that is not a decimal number gives null.
+    """Decimal text to DOUBLE; anything that is not a decimal number, or is beyond a double's range, gives null.
 
     The pattern test rejects what a bare double cast would accept ('NaN',
     'Infinity', '12d', hex) and is cheaper than a failing cast on empty fields.
     """
-    return F.when(c.rlike(DECIMAL_TEXT), _try_cast(c, "double"))
+    number = _try_cast(c, "double")
+    return F.when(c.rlike(PLAIN_NUMBER_TEXT), number).when(c.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def to_bigint(c: Column) -> Column:

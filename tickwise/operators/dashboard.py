@@ -72,10 +72,13 @@ def series(table: DataFrame, metric: str, symbols: Sequence[str] | None = None)
     )
 
 
-def recent(series_df: DataFrame, as_of: datetime, span: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Rows with as_of - span <= trade_timestamp <= as_of."""
-    lo = as_of - span
-    return series_df.filter(F.col("trade_timestamp").between(F.lit(lo), F.lit(as_of)))
+def recent(table: DataFrame, as_of: datetime, span: timedelta = timedelta(minutes=30), zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Rows with as_of - span <= trade_timestamp <= as_of; of a stored table, only the days between are read."""
+    first, last = F.lit(as_of - span), F.lit(as_of)
+    cond = F.col("trade_timestamp").between(first, last)
+    if "day" in table.columns:
+        cond = cond & F.col("day").between(local_date(first, zone), local_date(last, zone))
+    return table.filter(cond)
 
 
 def latest_second(table: DataFrame) -> datetime | None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.parse import epoch_text_to_timestamp, to_bigint, to_double
 from tickwise.schema import ENVELOPES_SCHEMA, FRAME_FIELDS, TICK_COLUMNS
 
+# Message of the member that follows the envelope's text.
+_END = "end of record"
 _EXACT_TIMESTAMP = "timestamp decimal(38,18)"
 # Inside a message the quotes are escaped, so only the member itself matches.
 _TIMESTAMP_IS_STRING = r'"timestamp"\s*:\s*"'
@@ -16,7 +18,8 @@ _TIMESTAMP_IS_STRING = r'"timestamp"\s*:\s*"'
 def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with the envelope parsed once: ``partition, offset, kafka_ts, env, value_text`` (+ ``keep``).
 
-    The text is read as the only member of a JSON array, so joined envelopes and text after one parse to nothing.
+    The text is read as the first of two members of a JSON array.  Joined envelopes give more members, and text that
+    closes the array early hides the second, so neither counts as an envelope.
     Bytes that are not valid UTF-8 are not a UTF-8 JSON envelope, so they parse to nothing.
     """
     raw = F.col("value").cast("string")
@@ -25,10 +28,10 @@ def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_ts"),
-        F.from_json(F.concat(F.lit("["), text, F.lit("]")), ENVELOPES_SCHEMA, {"allowSingleQuotes": "false"}).alias("envs"),
+        F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"message":"{_END}"}}]')), ENVELOPES_SCHEMA, {"allowSingleQuotes": "false"}).alias("envs"),
         text.alias("value_text"),
         *keep,
-    ).select("partition", "offset", "kafka_ts", F.when(F.size("envs") == 1, F.get("envs", 0)).alias("env"), "value_text", *keep)
+    ).select("partition", "offset", "kafka_ts", F.when((F.size("envs") == 2) & (F.get("envs", 1)["message"] == _END), F.get("envs", 0)).alias("env"), "value_text", *keep)
 
 
 def _timestamp_text() -> F.Column:

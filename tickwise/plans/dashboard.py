@@ -74,17 +74,15 @@ def recent_price_series(
     The key rule never removes a second, only extra rows of one, so the latest
     second is taken from the priced ticks (or the stored files) without it.
     """
-    trades = table_of(spark, folder, "trades", tables_root)
+    trades = table_of(spark, folder, "trades", tables_root, keep_day=True)
     if as_of is None:
         if tables_root is None:
             seconds = inputs.priced_copies(spark, folder)
         else:
             seconds = spark.read.parquet(os.path.join(tables_root, "trades"))
+            seconds = seconds.where(F.col("day") == F.lit(seconds.agg(F.max("day")).first()[0]))
         as_of = db.latest_second(seconds)
-    s = db.series(trades, "price", symbols)
-    if as_of is None:
-        return s.filter(F.lit(False))
-    return db.recent(s, as_of, span)
+    return db.series(trades.limit(0) if as_of is None else db.recent(trades, as_of, span), "price", symbols)
 
 
 def symbol_series(
@@ -105,14 +103,15 @@ def time_lookup(
     spark: SparkSession, folder: str, at: datetime | None = None, tables_root: str | None = None
 ) -> DataFrame:
     """Every symbol's trades row at second ``at`` (default: the busiest second of the table)."""
-    trades = table_of(spark, folder, "trades", tables_root)
+    trades = table_of(spark, folder, "trades", tables_root, keep_day=True)
+    columns = TABLES["trades"][0]
     if at is None:
         top = trades.groupBy("trade_timestamp").count().orderBy("count", "trade_timestamp", ascending=[False, True])
         first = top.first()
         if first is None:
-            return trades.filter(F.lit(False))
+            return trades.filter(F.lit(False)).select(*columns)
         at = first["trade_timestamp"]
-    return db.time_lookup(trades, at)
+    return db.time_lookup(trades, at).select(*columns)
 
 
 def latest_market_stats(

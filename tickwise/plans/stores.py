@@ -71,7 +71,8 @@ def backfill_day(
     counts = []
     for name in SERVING_TABLES:
         path = os.path.join(tables_root, name)
-        replace_days(spark, rows[name], path, reads_target=False)
+        # Written as that one partition, so a day without rows is emptied too.
+        rows[name].drop("day").write.mode("overwrite").parquet(os.path.join(path, f"day={day}"))
         stored = spark.read.schema(rows[name].schema).parquet(path).filter(F.col("day") == F.lit(day))
         n = read_keyed_count(stored, tb.SERVING_KEY)
         counts.append((name, n))

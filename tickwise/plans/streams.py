@@ -30,11 +30,11 @@ from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
 
 
-def _feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def _feed_stream(spark: SparkSession, folder: str, max_files: int | None = None, log: str = "feed_records") -> DataFrame:
     """The folder's log replayed as a stream of files."""
-    opts = {"pathGlobFilter": "feed_records.parquet"}
-    if is_dir(spark, table_path(folder, "feed_records")):
-        return read_feed_stream(spark, table_path(folder, "feed_records"), options=_max(max_files))
+    opts = {"pathGlobFilter": f"{log}.parquet"}
+    if is_dir(spark, table_path(folder, log)):
+        return read_feed_stream(spark, table_path(folder, log), options=_max(max_files))
     return read_feed_stream(spark, folder, options={**opts, **_max(max_files)})
 
 
@@ -161,17 +161,27 @@ def stream_quarantine(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def _window_table(
-    spark: SparkSession, folder: str, name: str, windows: Callable[[DataFrame], DataFrame], max_files: int | None, namespace: str | None
+    spark: SparkSession, folder: str, name: str, windows: Callable[[DataFrame], DataFrame], max_files: int | None,
+    namespace: str | None = None, log: str = "feed_records", ahead: str | None = None,
 ) -> DataFrame:
-    """Keep a rolling table from the log, in its own folder or in the named table of ``namespace``."""
-    root = work_root(spark, folder, f"stream_{name}")
+    """Keep a rolling table from the log, in its own folder or in the named table of ``namespace``.
+
+    With ``ahead``, ticks stamped more than that later than their log time are kept out, and their records are put into
+    a quarantine table beside the rolling one.
+    """
+    root = work_root(spark, folder, f"stream_{name}" if ahead is None else f"stream_{name}_of_{log}")
     path, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     if namespace is not None:
         path = _named_folders(spark, namespace, [name])[name]
         checkpoint = os.path.join(path, "_checkpoints", f"stream_{name}")
     dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
-        ticks = st.stream_ticks(_feed_stream(spark, folder, max_files), dictionary)
+        feed = _feed_stream(spark, folder, max_files, log)
+        ticks = st.stream_ticks(feed, dictionary)
+        if ahead is not None:
+            ticks = st.on_time(ticks, ahead)
+            set_aside = st.stamped_ahead(feed, ahead)
+            _await(st.start_append_query(set_aside, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint-quarantine")))
         _await(st.start_update_query(windows(ticks), path, checkpoint))
     finally:
         dictionary.unpersist()
@@ -192,6 +202,18 @@ def stream_aggregate_foreign(
     return _window_table(spark, folder, "aggregate_foreign", lambda t: st.rolling_foreign(t, delay), max_files, namespace)
 
 
+def stream_clock_guard(
+    spark: SparkSession, folder: str, ahead: str = "5 minutes", delay: str = st.DEFAULT_DELAY, max_files: int | None = None, table: str = "aggregate_trades"
+) -> DataFrame:
+    """Rolling measures from the gateways' log, whose senders' clocks differ.
+
+    Ticks stamped more than ``ahead`` later than their record's log time count nowhere and make no other tick late.
+    ``table`` is ``aggregate_trades`` or ``aggregate_foreign``.
+    """
+    windows = {"aggregate_trades": st.rolling_trades, "aggregate_foreign": st.rolling_foreign}[table]
+    return _window_table(spark, folder, table, lambda t: windows(t, delay), max_files, log="gateway_records", ahead=ahead)
+
+
 def _current_values(
     spark: SparkSession, folder: str, job: str, table: str, metrics: list[str], max_files: int | None, watchlist: DataFrame | None = None
 ) -> DataFrame:

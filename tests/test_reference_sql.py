@@ -43,6 +43,10 @@ JOBS = {
     "feed_outcome_counts": quality.feed_outcome_counts,
     "latest_market_stats": dashboard.latest_market_stats,
     "latest_foreign_flow": dashboard.latest_foreign_flow,
+    "missed_trades": analysis.missed_trades,
+    "quoted_spread": analysis.quoted_spread,
+    "unusual_volume": analysis.unusual_volume,
+    "return_correlations": analysis.return_correlations,
     "daily_market_summary": reports.daily_market_summary,
     "feed_silence_gaps": quality.feed_silence_gaps,
     "watchlist_ticks": decoding.watchlist_ticks,

@@ -488,7 +488,83 @@ SELECT CAST(second + INTERVAL 7 HOUR AS DATE) AS day, symbol, count(*) FILTER (W
   count(*) FILTER (WHERE d) AS different, sum(again)::BIGINT AS repeated
 FROM keys GROUP BY ALL""")
 
+MISSED_TRADES_SQL = _with(_ONCE + """,
+seen AS (
+  SELECT *, CAST(trade_timestamp + INTERVAL 7 HOUR AS DATE) AS day FROM once WHERE total_volume IS NOT NULL
+),
+known AS (
+  SELECT *, max(total_volume) OVER w AS top, lag(event_ts) OVER (PARTITION BY symbol, day ORDER BY event_ts, "partition", "offset") AS missed_from
+  FROM seen WINDOW w AS (PARTITION BY symbol, day ORDER BY event_ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT "partition", "offset", symbol, day, missed_from, event_ts AS missed_until,
+  (total_volume::HUGEINT - coalesce(top, 0) - coalesce(traded_volume, 0))::BIGINT AS missed_volume
+FROM known WHERE total_volume::HUGEINT - coalesce(top, 0) - coalesce(traded_volume, 0) > 0""")
+
+QUOTED_SPREAD_SQL = _with(_ONCE + """,
+quotes AS (
+  SELECT *, lt::DATE AS day, CASE WHEN lt::TIME < TIME '12:00' THEN TIME '11:30' ELSE TIME '15:00' END AS closes
+  FROM (SELECT *, event_ts + INTERVAL 7 HOUR AS lt FROM once WHERE buy_price_1 > 0 AND sell_price_1 > 0)
+  WHERE isodow(lt) <= 5 AND (lt::TIME >= TIME '09:00' AND lt::TIME < TIME '11:30' OR lt::TIME >= TIME '13:00' AND lt::TIME < TIME '15:00')
+),
+stood AS (
+  SELECT *, epoch_us(coalesce(lead(lt) OVER (PARTITION BY symbol, day, closes ORDER BY event_ts, "partition", "offset"), day + closes)) - epoch_us(lt) AS us
+  FROM quotes
+)
+SELECT symbol, day, sum(us) / 1e6 AS quoted_seconds,
+  sum(us * (sell_price_1 - buy_price_1) / ((sell_price_1 + buy_price_1) / 2)) / sum(us) AS mean_spread
+FROM stood GROUP BY ALL""")
+
+UNUSUAL_VOLUME_SQL = _with(_TRADES_CTE + """,
+rows_ AS (
+  SELECT symbol, trade_timestamp, total_volume, lt::DATE AS day, lt::TIME AS t
+  FROM (SELECT *, trade_timestamp + INTERVAL 7 HOUR AS lt FROM latest WHERE total_volume IS NOT NULL)
+),
+ranked AS (SELECT symbol, day, row_number() OVER (PARTITION BY symbol ORDER BY day) AS nth FROM (SELECT DISTINCT symbol, day FROM rows_)),
+placed AS (SELECT * FROM rows_ JOIN ranked USING (symbol, day)),
+compared AS (
+  SELECT a.symbol, a.day, a.trade_timestamp, a.total_volume, d.day AS earlier,
+    coalesce(arg_max(b.total_volume, b.t), 0) AS reached
+  FROM placed a JOIN ranked d ON d.symbol = a.symbol AND d.nth BETWEEN a.nth - 5 AND a.nth - 1
+  LEFT JOIN placed b ON b.symbol = d.symbol AND b.day = d.day AND b.t <= a.t
+  GROUP BY ALL
+),
+summed AS (
+  SELECT symbol, day, trade_timestamp, total_volume, count(*) AS n, sum(reached) AS s FROM compared GROUP BY ALL
+)
+SELECT symbol, day, trade_timestamp AS reached_at, total_volume, (s / n)::DOUBLE AS usual_volume
+FROM summed WHERE s > 0 AND n * total_volume::HUGEINT >= 3 * s
+QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY trade_timestamp) = 1""")
+
+RETURN_CORRELATIONS_SQL = _with(""",
+open_ AS (
+  SELECT symbol, price, event_ts, "partition", "offset", lt::DATE AS day, epoch_us(event_ts) AS us
+  FROM (SELECT *, event_ts + INTERVAL 7 HOUR AS lt FROM priced)
+  WHERE isodow(lt) <= 5 AND (lt::TIME >= TIME '09:00' AND lt::TIME < TIME '11:30' OR lt::TIME >= TIME '13:00' AND lt::TIME < TIME '15:00')
+),
+moments AS (
+  SELECT symbol, day, unnest(generate_series(day + INTERVAL 2 HOUR, day + INTERVAL 8 HOUR, INTERVAL 5 MINUTE)) AS moment
+  FROM (SELECT DISTINCT symbol, day FROM open_)
+),
+prices AS (
+  SELECT m.symbol, m.day, m.moment, arg_max(t.price, (t.event_ts, t."partition", t."offset")) AS price
+  FROM moments m LEFT JOIN open_ t ON t.symbol = m.symbol AND t.day = m.day AND t.event_ts < m.moment GROUP BY ALL
+),
+changes AS (
+  SELECT a.symbol, a.moment, a.price / b.price - 1 AS r
+  FROM prices a JOIN prices b ON a.symbol = b.symbol AND a.moment = b.moment + INTERVAL 5 MINUTE
+  WHERE b.price <> 0 AND a.price IS NOT NULL
+    AND ((a.moment + INTERVAL 7 HOUR)::TIME <= TIME '11:30' OR (b.moment + INTERVAL 7 HOUR)::TIME >= TIME '13:00')
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS moments,
+  CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM changes a JOIN changes b ON a.moment = b.moment AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 2""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "missed_trades": MISSED_TRADES_SQL,
+    "quoted_spread": QUOTED_SPREAD_SQL,
+    "unusual_volume": UNUSUAL_VOLUME_SQL,
+    "return_correlations": RETURN_CORRELATIONS_SQL,
     "price_candles": PRICE_CANDLES_SQL,
     "daily_order_flow": DAILY_ORDER_FLOW_SQL,
     "intraday_volume_profile": INTRADAY_VOLUME_PROFILE_SQL,

@@ -62,16 +62,20 @@ def watchlist_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.distinct(idf.watchlist_ticks(ticks, ids).select(*TICK_COLUMNS))
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record that cannot become a stored tick once, with its first reason and the local day of its log time."""
+    summary = dec.record_summary(inputs.records(spark, folder), keep=("value",))
+    resolved = idf.resolve_symbols(summary, inputs.dictionary(spark, folder))
+    return inputs.distinct(idf.with_outcome(resolved).filter(F.col("reason").isNotNull()).select(
+        *QUARANTINE_COLUMNS, local_date(F.col("kafka_ts")).alias("day")
+    ))
+
+
 def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot become stored ticks, with the first reason each fails.
 
     Written to a quarantine table partitioned by the local day of the log
     timestamp (a rerun replaces records it rejects again); returns this log's rejected records.
     """
-    summary = dec.record_summary(inputs.records(spark, folder), keep=("value",))
-    resolved = idf.resolve_symbols(summary, inputs.dictionary(spark, folder))
-    rejected = idf.with_outcome(resolved).filter(F.col("reason").isNotNull()).select(
-        *QUARANTINE_COLUMNS, local_date(F.col("kafka_ts")).alias("day")
-    )
     path = os.path.join(work_root(spark, folder, "quarantine"), "quarantine")
-    return merge_rows(spark, inputs.distinct(rejected), path, ["partition", "offset"]).select(*QUARANTINE_COLUMNS)
+    return merge_rows(spark, rejected_records(spark, folder), path, ["partition", "offset"]).select(*QUARANTINE_COLUMNS)

@@ -21,10 +21,11 @@ from tickwise.operators import identify as idf
 from tickwise.operators.dashboard import QUOTE_METRICS
 from tickwise.plans import inputs
 from tickwise.plans.serving import built, one_row_per_key, read_serving
+from tickwise.plans.stores import refreshed_dictionary_path
 from tickwise.session import work_root
 from tickwise.sources.catalog import TABLE_COLUMNS, WINDOW_COLUMNS, table_folder
 from tickwise.sources.connector import Connector
-from tickwise.sources.feed import read_feed_stream, table_path
+from tickwise.sources.feed import read_dictionary, read_feed_stream, table_path
 from tickwise.sources.store import is_dir, read_keyed, read_table
 from tickwise.streaming import pipeline as pl
 from tickwise.streaming import state as st
@@ -61,13 +62,14 @@ def _named_folders(spark: SparkSession, namespace: str, tables: Sequence[str]) -
 
 def run_serving(
     spark: SparkSession, folder: str, job: str, tables: Sequence[str], max_files: int | None = None, write_mode: str = "append",
-    namespace: str | None = None, connector: Connector | None = None,
+    namespace: str | None = None, connector: Connector | None = None, refreshed_dictionary: bool = False,
 ) -> str:
     """Run the serving pipeline over the whole log (``max_files`` log files per micro-batch); returns the tables folder.
 
     With ``namespace`` the stream writes to the tables that ``create_tables`` made there, and with ``connector`` to an
     outside store.  Its checkpoint lies beside the first named table, or under the store's format, so that each new
-    place is filled from the earliest record.
+    place is filled from the earliest record.  With ``refreshed_dictionary`` each micro-batch uses what the latest
+    ``refresh_symbol_dictionary`` run wrote.
     """
     root = work_root(spark, folder, job)
     tables_root: str | dict[str, str] = os.path.join(root, "tables")
@@ -79,7 +81,8 @@ def run_serving(
         checkpoint = f"{checkpoint}-{crc32(repr(connector).encode())}"
     dictionary = _read_once(inputs.dictionary(spark, folder))
     try:
-        sink = pl.ServingSink(dictionary, tables_root, tables, write_mode=write_mode, connector=connector)
+        source = (lambda: read_dictionary(spark, refreshed_dictionary_path(spark, folder))) if refreshed_dictionary else dictionary
+        sink = pl.ServingSink(source, tables_root, tables, write_mode=write_mode, connector=connector)
         q = pl.start_serving(spark, _feed_stream(spark, folder, max_files), dictionary, "", checkpoint, sink=sink)
         _await(q)
     finally:

@@ -52,11 +52,12 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 def create_keyed_table(
     spark: SparkSession, table: str, rows: DataFrame, path: str, columns: Sequence[str], keys: Sequence[str],
-    order: Sequence[str], earliest: bool = False,
+    order: Sequence[str], earliest: bool = False, condition: str = "true",
 ) -> None:
     """Store ``rows`` by day under ``path`` and name them ``table``.
 
-    Streams and batch jobs find the folder by the name (``table_folder``).  Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.  A file
+    Streams and batch jobs find the folder by the name (``table_folder``).  Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.
+    A key whose winning row fails ``condition`` is not shown: appending such a row takes the key out of the table.  A file
     without rows holds the columns of a table that is still empty.
     """
     append_rows(rows, path)
@@ -65,4 +66,4 @@ def create_keyed_table(
     spark.sql(f"""
         CREATE VIEW {table} TBLPROPERTIES ('{_FOLDER}' = '{path}') AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
           SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {ranked}) AS place FROM parquet.`{path}`
-        ) WHERE place = 1""")
+        ) WHERE place = 1 AND ({condition})""")

@@ -17,7 +17,7 @@ mode each batch is merged into the days it touches.  So
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,8 @@ class ServingSink:
 
     ``write_mode="append"`` (the default) appends each batch and leaves the key
     rule to readers and to compaction, so a batch costs in proportion to its own
-    size.  ``tables_root`` is the tables' folder, or gives each table's own.  With a
+    size.  ``dictionary`` may be a function, which is asked again for every batch, so
+    that a running stream takes up a dictionary that has grown.  ``tables_root`` is the tables' folder, or gives each table's own.  With a
     ``connector`` they go to its data source instead.  ``write_mode="merge"`` merges each batch into the days it touches and
     rewrites them, so the stored files hold exactly one row per key after every
     batch, at the cost of rewriting those days each time.
@@ -60,7 +61,7 @@ class ServingSink:
 
     def __init__(
         self,
-        dictionary: DataFrame,
+        dictionary: DataFrame | Callable[[], DataFrame],
         tables_root: str | Mapping[str, str],
         tables: Sequence[str] = SERVING,
         zone: str = EXCHANGE_ZONE,
@@ -86,7 +87,8 @@ class ServingSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         keep = ("value",) if "quarantine" in self.tables else ()
         decoded = dec.decode_records(batch, keep=keep)
-        resolved = idf.with_outcome(idf.resolve_symbols(decoded, self.dictionary))
+        dictionary = self.dictionary() if callable(self.dictionary) else self.dictionary
+        resolved = idf.with_outcome(idf.resolve_symbols(decoded, dictionary))
         if self.watchlist is not None:
             resolved = idf.of_watched_symbols(resolved, self.watchlist)
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)

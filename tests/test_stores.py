@@ -87,49 +87,50 @@ def test_named_tables_hold_one_row_per_key_after_later_writes(spark, tmp_path):
     assert rows_of(again.collect()) == rows_of(described.values())
 
 
-def test_compaction_leaves_days_alone_that_grow_meanwhile(spark, monkeypatch):
+def _named_trades(spark, table, rows):
     from tickwise.schema import TICK_ORDER
-    from tickwise.sources import store
+    from tickwise.sources.catalog import create_keyed_table
 
+    columns, keys = serving.TABLES["trades"]
     path = os.path.join(tempfile.mkdtemp(prefix="tables-", dir="/tmp"), "trades")
-    rows = serving_rows(spark, data_dir("sf0.001"), "trades").persist()
-    day = rows.first().day
-    store.append_rows(rows, path)
-    store.append_rows(rows, path)
-    real = store.latest_per_key
+    spark.sql("CREATE DATABASE IF NOT EXISTS quotes_compact_test")
+    create_keyed_table(spark, table, rows, path, columns, [*keys, "day"], TICK_ORDER)
+    return path
 
-    class Slow:
-        """Stands for the compacted rows; another batch of one day lands while they are written."""
 
-        def __init__(self, df):
-            self.write = self
-            self.df = df
+def test_compaction_keeps_the_table_and_leaves_one_row_per_key(spark):
+    from tickwise.sources.catalog import compact_table, keyed_table
+    from tickwise.sources.store import append_rows
 
-        def parquet(self, staging):
-            self.df.write.parquet(staging)
-            store.append_rows(rows.filter(rows["day"] == day), path)
+    table, rows = "quotes_compact_test.whole", serving_rows(spark, data_dir("sf0.001"), "trades").persist()
+    path = _named_trades(spark, table, rows)
+    append_rows(rows, path)  # a replayed micro-batch
+    before, files = rows_of(spark.table(table).collect()), set(spark.read.parquet(path).inputFiles())
+    assert keyed_table(spark, table).stored_rows(spark).count() == 2 * rows.count()
+    for _ in range(2):
+        compact_table(spark, table, overlap_seconds=0)
+        assert keyed_table(spark, table).stored_rows(spark).count() == rows.count()
+        assert rows_of(spark.table(table).collect()) == before
+    assert set(spark.read.parquet(path).inputFiles()) == files
 
-    monkeypatch.setattr(store, "latest_per_key", lambda *a, **k: Slow(real(*a, **k)))
-    store.compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
-    kept = {r.day: r["count"] for r in spark.read.parquet(path).groupBy("day").count().collect()}
-    assert kept == {r.day: r["count"] * (3 if r.day == day else 1) for r in rows.groupBy("day").count().collect()}
 
+def test_batches_that_land_during_compaction_count(spark, monkeypatch):
+    from tickwise.sources import catalog
+    from tickwise.sources.store import append_rows
 
-def test_compaction_keeps_the_table_and_leaves_one_row_per_key(spark):
-    from tickwise.schema import TICK_ORDER
-    from tickwise.sources.store import append_rows, compact_days
+    table, rows = "quotes_compact_test.growing", serving_rows(spark, data_dir("sf0.001"), "trades").persist()
+    part = F.pmod(F.col("offset"), F.lit(3))
+    path = _named_trades(spark, table, rows.where(part == 0))
 
-    folder = data_dir("sf0.001")
-    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
-    path = os.path.join(root, "trades")
-    rows = serving_rows(spark, folder, "trades")
-    append_rows(rows, path)
-    append_rows(rows, path)  # a replayed micro-batch
-    before = rows_of(read_serving(spark, path, "trades").collect())
-    assert spark.read.parquet(path).count() == 2 * rows.count()
-    compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
-    assert spark.read.parquet(path).count() == rows.count()
-    assert rows_of(read_serving(spark, path, "trades").collect()) == before
+    def slowly(winners, compacted):
+        """One batch lands before the copy is written, and one after."""
+        append_rows(rows.where(part == 1), path)
+        append_rows(winners, compacted)
+        append_rows(rows.where(part == 2), path)
+
+    monkeypatch.setattr(catalog, "append_rows", slowly)
+    catalog.compact_table(spark, table)
+    assert rows_of(spark.table(table).collect()) == rows_of(serving.built(spark, data_dir("sf0.001"), "trades").collect())
 
 
 def test_day_predicates_prune_stored_tables(spark):

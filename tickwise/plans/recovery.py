@@ -32,7 +32,7 @@ def create_quarantine(spark: SparkSession, folder: str, namespace: str) -> None:
     drop_table(spark, table)
     path = os.path.join(work_root(spark, folder, "catalog"), f"{namespace}-{uuid.uuid4().hex}", "quarantine")
     rows = rejected_records(spark, folder).withColumn("revision", F.lit(0))
-    create_keyed_table(spark, table, rows, path, QUARANTINE_COLUMNS, ["`partition`", "`offset`"], ["revision"], condition="reason IS NOT NULL")
+    create_keyed_table(spark, table, rows, path, QUARANTINE_COLUMNS, ["partition", "offset"], ["revision"], condition="reason IS NOT NULL")
 
 
 def _touched_windows(ticks: DataFrame, length: str, slide: str) -> DataFrame:

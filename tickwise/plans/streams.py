@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from tickwise.functions.labels import sentiment
 from tickwise.operators import identify as idf
 from tickwise.operators.dashboard import QUOTE_METRICS
 from tickwise.plans import inputs
-from tickwise.plans.serving import built, one_row_per_key, read_serving
+from tickwise.plans.serving import TABLES, built, one_row_per_key, read_serving
 from tickwise.plans.stores import refreshed_dictionary_path
+from tickwise.schema import TICK_ORDER
 from tickwise.session import work_root
-from tickwise.sources.catalog import TABLE_COLUMNS, WINDOW_COLUMNS, table_folder
+from tickwise.sources.catalog import TABLE_COLUMNS, WINDOW_COLUMNS, compact_table, create_keyed_table, drop_table, keyed_table, table_folder
 from tickwise.sources.connector import Connector
 from tickwise.sources.feed import read_dictionary, read_feed_stream, table_path
 from tickwise.sources.store import is_dir, read_keyed, read_table
@@ -267,25 +269,24 @@ def stream_limit_alerts(spark: SparkSession, folder: str, max_files: int | None
 
 
 def compact_serving_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the stream-fed serving tables day by day as exactly one row per key.
+    """Keep the serving tables from the stream by name, then compact them to one row per key.
 
-    Micro-batches append, so a table holds superseded rows and replayed copies
-    until compaction.  Returns per table and day the stored rows before and after.
+    Micro-batches append, so a table holds superseded rows and replayed copies until compaction.  Returns per table and
+    day the stored rows before and after.
     """
-    from tickwise.schema import TICK_ORDER
-    from tickwise.sources.store import compact_days
-
-    tables_root = run_serving(spark, folder, "stream_serving", pl.SERVING)
-    out = None
+    namespace, root = "quotes_compacted", os.path.join(work_root(spark, folder, "compacted"), uuid4().hex)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    for name in pl.SERVING:
+        columns, keys = TABLES[name]
+        drop_table(spark, f"{namespace}.{name}")
+        empty = spark.createDataFrame([], f"{TABLE_COLUMNS[name]}, day DATE")
+        create_keyed_table(spark, f"{namespace}.{name}", empty, os.path.join(root, name), columns, [*keys, "day"], TICK_ORDER)
+    run_serving(spark, folder, "compacted", pl.SERVING, namespace=namespace)
+    counts = []
     for name in pl.SERVING:
-        path = os.path.join(tables_root, name)
-        before = spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows_before")).persist()
-        before.count()
-        compact_days(spark, path, ["symbol", "trade_timestamp"], TICK_ORDER)
-        after = spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows_after"))
-        per_day = before.join(after, "day", "full").select(
-            F.lit(name).alias("table_name"), "day",
-            F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
-        )
-        out = per_day if out is None else out.unionByName(per_day)
-    return out
+        stored = lambda: keyed_table(spark, f"{namespace}.{name}").stored_rows(spark).groupBy("day").count().collect()
+        before = {r["day"]: r["count"] for r in stored()}
+        compact_table(spark, f"{namespace}.{name}", overlap_seconds=0)  # the stream has ended, so no file is being written
+        after = {r["day"]: r["count"] for r in stored()}
+        counts += [(name, day, n, after.get(day, 0)) for day, n in before.items()]
+    return spark.createDataFrame(counts, "table_name string, day date, rows_before bigint, rows_after bigint")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +36,64 @@ TABLE_COLUMNS = {
                        f"{_TICK_ORDER_COLUMNS}",
 }
 WINDOW_COLUMNS = {"aggregate_trades": AGGREGATE_TRADES_COLUMNS, "aggregate_foreign": AGGREGATE_FOREIGN_COLUMNS}
-_FOLDER = "tickwise.folder"
+_DEFINITION = "tickwise.definition"
 
 
-def table_folder(spark: SparkSession, table: str) -> str:
-    """The folder behind a named table, for writers: rows appended to it count when the name is read next."""
-    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == _FOLDER).first()
+@dataclass(frozen=True)
+class KeyedTable:
+    """What a named table carries with it: where its rows lie, and which of them counts for a key.
+
+    Writers append to ``folder``.  Once compacted, rows older than ``since`` (seconds since the epoch) are read from
+    ``compacted`` instead.
+    """
+
+    folder: str
+    stored: list[str]
+    columns: list[str]
+    keys: list[str]
+    order: list[str]
+    earliest: bool = False
+    condition: str = "true"
+    compacted: str | None = None
+    since: float = 0
+
+    def _source(self) -> str:
+        """All stored rows.  Files older than ``since`` are left out when the folder is listed."""
+        stored = ", ".join(f"`{c}`" for c in self.stored)
+        if self.compacted is None:
+            return f"SELECT {stored} FROM parquet.`{self.folder}`"
+        newer = f"_metadata.file_modification_time >= timestamp_micros({int(self.since * 1e6)})"
+        return f"SELECT {stored} FROM parquet.`{self.compacted}` UNION ALL SELECT {stored} FROM parquet.`{self.folder}` WHERE {newer}"
+
+    def _winners(self) -> str:
+        ranked = ", ".join(f"`{c}` {'ASC' if self.earliest else 'DESC'}" for c in self.order)
+        keys = ", ".join(f"`{c}`" for c in self.keys)
+        return f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {ranked}) AS place FROM ({self._source()})) WHERE place = 1"
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(self._source())
+
+    def winning_rows(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(self._winners()).drop("place")
+
+    def define(self, spark: SparkSession, table: str) -> None:
+        """Create the view ``table``, or put this definition in the place of its last one."""
+        definition = json.dumps(asdict(self)).replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{c}`" for c in self.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{_DEFINITION}' = '{definition}') AS SELECT {columns} FROM ({self._winners()}) WHERE {self.condition}")
+
+
+def keyed_table(spark: SparkSession, table: str) -> KeyedTable:
+    """The definition that a named table carries."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == _DEFINITION).first()
     if found is None:
         raise ValueError(f"{table} is not a keyed table made by create_keyed_table")
-    return found["value"]
+    return KeyedTable(**json.loads(found["value"]))
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder behind a named table, for writers: rows appended to it count when the name is read next."""
+    return keyed_table(spark, table).folder
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -56,14 +109,26 @@ def create_keyed_table(
 ) -> None:
     """Store ``rows`` by day under ``path`` and name them ``table``.
 
-    Streams and batch jobs find the folder by the name (``table_folder``).  Reading the name lists the folder anew and applies the key rule, so rows appended later count at once.
-    A key whose winning row fails ``condition`` is not shown: appending such a row takes the key out of the table.  A file
-    without rows holds the columns of a table that is still empty.
+    Streams and batch jobs find the folder by the name (``table_folder``).  Reading the name lists the folder anew and
+    applies the key rule, so rows appended later count at once.  A key whose winning row fails ``condition`` is not shown:
+    appending such a row takes the key out of the table.  A file without rows holds the columns of a table that is still
+    empty.
     """
     append_rows(rows, path)
     rows.drop("day").limit(0).write.mode("append").parquet(f"{path}/day=1970-01-01")
-    ranked = ", ".join(f"`{c}` {'ASC' if earliest else 'DESC'}" for c in order)
-    spark.sql(f"""
-        CREATE VIEW {table} TBLPROPERTIES ('{_FOLDER}' = '{path}') AS SELECT {", ".join(f"`{c}`" for c in columns)} FROM (
-          SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {ranked}) AS place FROM parquet.`{path}`
-        ) WHERE place = 1 AND ({condition})""")
+    KeyedTable(path, rows.columns, list(columns), list(keys), list(order), earliest, condition).define(spark, table)
+
+
+def compact_table(spark: SparkSession, table: str, overlap_seconds: float = 86_400) -> None:
+    """Copy a named table's current rows, one per key, to a new folder, and read them from there.
+
+    No file is changed or removed, so a batch that lands at any moment counts.  Files younger than ``overlap_seconds`` are
+    still read beside the copy; it must exceed the time that a writer needs from opening a file to committing it.  Older
+    ones are no longer read, and whoever owns the storage may archive them.
+    """
+    definition, since = keyed_table(spark, table), time.time() - overlap_seconds
+    compacted = f"{definition.folder}/_compacted/{uuid.uuid4().hex}"
+    winners = definition.winning_rows(spark)
+    append_rows(winners, compacted)
+    winners.drop("day").limit(0).write.mode("append").parquet(f"{compacted}/day=1970-01-01")
+    replace(definition, compacted=compacted, since=since).define(spark, table)

@@ -9,7 +9,7 @@ key, so later batches can be merged without losing the rule.
   collapses, so a replay leaves the table unchanged.
 * Batch rebuilds are **merged by key** (``merge_rows``) into the days they touch, so
   rows that the log no longer holds survive.
-* ``compact_days`` rewrites days as exactly one row per key.
+* Named tables are compacted by ``tickwise.sources.catalog.compact_table``.
 """
 
 from __future__ import annotations
@@ -58,9 +58,10 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "day")
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ("day",)) -> None:
-    out = _by_day(df) if tuple(partition_by) == ("day",) else df
-    out.write.mode("append").partitionBy(*partition_by).parquet(path)
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows under their day.  Files are sorted by symbol and time, so that a reader of one symbol skips most."""
+    order = [c for c in ("day", "symbol", "trade_timestamp", "ingest_time") if c in df.columns]
+    _by_day(df).sortWithinPartitions(*order).write.mode("append").partitionBy("day").parquet(path)
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, reads_target: bool = True) -> None:
@@ -122,26 +123,3 @@ def read_keyed(
     if df is None:
         return None
     return latest_per_key(df, keys, order, earliest=earliest)
-
-
-def compact_days(
-    spark: SparkSession,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    days: Sequence[str] | None = None,
-    earliest: bool = False,
-) -> None:
-    """Rewrite the given days (default all) as exactly one row per key.
-
-    A day to which another writer adds files meanwhile is left as it is, for the next run.
-    """
-    stored = spark.read.parquet(path)
-    df = stored if days is None else stored.filter(F.col("day").isin([str(d) for d in days]))
-    staging = os.path.join(path, "_staging", _uuid.uuid4().hex)
-    latest_per_key(df, keys, order, earliest=earliest).write.parquet(staging)
-    added = set(spark.read.parquet(path).inputFiles()) - set(stored.inputFiles())
-    grown = sorted({file.split("/day=")[1].split("/")[0] for file in added})
-    rows = spark.read.schema(df.schema).parquet(staging).filter(~F.col("day").cast("string").isin(grown))
-    replace_days(spark, rows, path, reads_target=False)
-    _remove_own(spark, staging)

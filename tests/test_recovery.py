@@ -10,11 +10,16 @@ from tickwise.plans.stores import refreshed_dictionary_path
 
 
 def test_recovered_records_leave_quarantine_and_reach_every_table(spark):
-    folder, grown = data_dir("sf0.01"), tempfile.mkdtemp(prefix="log-", dir="/tmp")
+    source = data_dir("sf0.001")
+    folder, grown = (tempfile.mkdtemp(prefix="log-", dir="/tmp") for _ in range(2))
+    for place in (folder, grown):
+        spark.read.parquet(f"{source}/feed_records.parquet").write.parquet(f"{place}/feed_records.parquet")
+    # A dictionary that lacks half of its instruments; the feed names most of them.
+    known = spark.read.parquet(f"{source}/symbol_dictionary.parquet").where("crc32(symbol) % 2 = 0")
+    known.write.parquet(f"{folder}/symbol_dictionary.parquet")
     recovered = replay_quarantine(spark, folder).collect()
     assert recovered
     # The same log with the new dictionary from the start.
-    spark.read.parquet(f"{folder}/feed_records.parquet").write.parquet(f"{grown}/feed_records.parquet")
     spark.read.parquet(refreshed_dictionary_path(spark, folder)).drop("source").write.parquet(f"{grown}/symbol_dictionary.parquet")
     rejected = lambda f: {(r["partition"], r["offset"]) for r in decoding.quarantine_feed_records(spark, f).collect()}
     assert {(r["partition"], r["offset"]) for r in recovered} == rejected(folder) - rejected(grown)

@@ -1,10 +1,12 @@
 """Documents grouped by the Jaccard similarity of their five-word shingles.
 
 1. Documents with equal shingle sets form a class, represented by its smallest id.
-2. Representatives that share one of several min-hash keys may be similar; whatever such keys connect is a family.
-   A pair at the threshold shares no key once in two million times, and more similar pairs far more rarely.
+2. Every representative puts its shingles into one order that holds for all documents, the most widespread last.  Two
+   similar sets always share one of their first few shingles (see ``prefix_lengths``), so no similar pair is missed.
+   Whatever such shared keys connect is a family.
 3. Within a family, each document searches the inverted lists of its shingles for documents that occur often enough:
    the many short lists are merged by a heap, and the few long ones only probed for what the merge has found.
+   A family too large for one task is dealt into pieces, and documents visit only pieces that hold one of their keys.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from tickwise.llm.words import blocks, mix, rolling_hash
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-KEYS, HASHES_PER_KEY = 20, 3
+# How many widespread shingles one task reports, and how many come last in the common order.  Any order gives the same
+# result; a good one keeps pages apart that share only their boilerplate.
+REPORTED, WIDESPREAD = 100_000, 300_000
 # A family with more shingles than fit one task is searched in blocks of about this many.
 BLOCK_SHINGLES = 2_000_000
 # Documents of a large family that join each of its blocks, so that alike documents connect across blocks.
@@ -35,8 +39,6 @@ PIVOTS = 32
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-# Multiplying by an odd number reorders all hashes.
-_ORDERS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -53,30 +55,99 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield rolling_hash(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
 
 
-def _keys(shingles: np.ndarray) -> list[int]:
-    """Min-hash keys: each joins the smallest shingles under three orders."""
-    least = np.full(len(_ORDERS), 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        least = np.minimum(least, (shingles[at : at + 4096] * _ORDERS[:, None]).min(axis=1))
-    parts = least.reshape(KEYS, HASHES_PER_KEY)
-    key = np.arange(KEYS, dtype=np.uint64)
-    for i in range(HASHES_PER_KEY):
-        key = mix(key + parts[:, i])
-    return key.view(np.int64).tolist()
+def prefix_lengths(n: int) -> tuple[int, int]:
+    """How many of a set's ``n`` first shingles hold the first one shared with any similar set: if that is no smaller, or no larger.
+
+    Similar sets of n and m <= n shingles share at least 0.8 n and, since 1.8 times their overlap is 0.8 (n + m) or
+    more, at least 8/9 m.  All of these stand at or behind the first shared one.
+    """
+    return n - -(-2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT)) + 1, n - -(-LEAST_PERCENT * n // 100) + 1
+
+
+class _Widespread:
+    """The shingles found in the most texts, counted in blocks; those that stand in one text of a block are left out."""
+
+    def __init__(self) -> None:
+        self.shingles, self.times = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.waiting, self.n_waiting = [], 0
+
+    def add(self, shingles: np.ndarray) -> None:
+        self.waiting.append(shingles)
+        self.n_waiting += len(shingles)
+        if self.n_waiting >= 1_000_000:
+            self.count()
+
+    def count(self) -> None:
+        if not self.waiting:
+            return
+        found, times = np.unique(np.concatenate(self.waiting), return_counts=True)
+        self.waiting, self.n_waiting = [], 0
+        shingles = np.concatenate([self.shingles, found[times > 1]])
+        times = np.concatenate([self.times, times[times > 1]])
+        self.shingles, place = np.unique(shingles, return_inverse=True)
+        self.times = np.bincount(place, times, len(self.shingles)).astype(np.int64)
+        if len(self.shingles) > REPORTED:
+            most = np.sort(np.argpartition(self.times, -REPORTED)[-REPORTED:])
+            self.shingles, self.times = self.shingles[most], self.times[most]
 
 
 _SKETCH = pa.schema([
-    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum_a", pa.int64()), ("sum_b", pa.int64()), ("keys", pa.list_(pa.int64())),
+    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum_a", pa.int64()), ("sum_b", pa.int64()),
+    ("widespread", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
 ])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text, and a last one without an id for the task's widespread shingles."""
+    widespread = _Widespread()
     for batch in batches:
         rows = []
         for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
-            sums = np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist()
-            rows.append((doc_id, len(s), *sums, _keys(s) if len(s) else None))
-        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [()] * 5, _SKETCH, strict=True)], schema=_SKETCH)
+            widespread.add(s)
+            rows.append((doc_id, len(s), *np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist(), None, None))
+        yield _batch(rows, _SKETCH)
+    widespread.count()
+    yield _batch([(None, 0, 0, 0, widespread.shingles.view(np.int64), widespread.times)], _SKETCH)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+class Order:
+    """One order of all shingles: by hash, then the widespread ones, the rarer first."""
+
+    def __init__(self, widespread: np.ndarray) -> None:
+        self.places = np.argsort(widespread)
+        self.shingles = widespread[self.places]
+
+    def first(self, shingles: np.ndarray, n: int) -> np.ndarray:
+        """The first ``n`` of a sorted set."""
+        if not len(self.shingles):
+            return shingles[:n]
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        last = self.shingles[at] == shingles
+        rare, widespread = shingles[~last], shingles[last]
+        if len(rare) >= n:
+            return rare[:n]
+        return np.concatenate([rare, widespread[np.argsort(self.places[at[last]])][: n - len(rare)]])
+
+
+_PREFIX = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("short", pa.int32()), ("keys", pa.list_(pa.int64()))])
+
+
+def _prefixes(order: Order):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
+                if len(s):
+                    short, long = prefix_lengths(len(s))
+                    rows.append((doc_id, len(s), short, order.first(s, long).view(np.int64)))
+            yield _batch(rows, _PREFIX)
+
+    return run
 
 
 class Postings(dict):
@@ -147,17 +218,18 @@ def similar_groups(sets: Sequence[Sequence[int]]) -> list[int]:
     return [groups.find(i) for i in range(len(sets))]
 
 
-def _links_in_block(batches: pa.Table) -> pa.Table:
-    """Links between the documents of one block, enough to connect every similar pair."""
-    ids = batches.column("doc_id").to_pylist()
-    families = batches.column("family").to_pylist()
-    sets = [np.frombuffer(s, np.uint64).tolist() for s in batches.column("shingles").to_pylist()]
-    out = []
-    for _, members in groupby(sorted(range(len(ids)), key=lambda i: (families[i], ids[i])), key=families.__getitem__):
-        members = list(members)
-        groups = similar_groups([sets[i] for i in members])
-        out += [(ids[i], ids[members[g]]) for i, g in zip(members, groups, strict=True) if i != members[g]]
-    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect every similar pair of a block.  Rows come sorted by block, and one block is held at a time."""
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "doc_id", "shingles")), strict=True))
+    for _, members in groupby(rows, key=lambda row: row[0]):
+        ids, sets = [], []
+        for _, doc_id, shingles in members:
+            ids.append(doc_id)
+            sets.append(np.frombuffer(shingles, np.uint64).tolist())
+        yield _batch([(ids[i], ids[g]) for i, g in enumerate(similar_groups(sets)) if i != g], _LINKS)
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,20 +252,36 @@ def _links_of_strays(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
 
-def _search_large_families(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between blocks of families that were searched in several.
+def _search_large_families(sets: DataFrame, links: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Links between pieces of families that were searched in several.
 
-    A family's largest group so far stays where it is; the documents outside it visit every block of the family.
+    A family's largest group so far stays where it is.  Each document outside it visits the pieces of its family that
+    hold one of its keys.  Many visitors of one piece come in several parties, so that no task holds more than a piece
+    and a party.
     """
     found = components(links)
-    grouped = sets.join(found, sets["doc_id"] == found["node"], "left").select(
-        sets["*"], F.coalesce("component", "doc_id").alias("group")
+    members = sets.select("doc_id", "family", _piece().alias("piece"), (F.octet_length("shingles") / 8).cast("long").alias("n")).distinct()
+    grouped = members.join(found, members["doc_id"] == found["node"], "left").select(
+        members["*"], F.coalesce("component", "doc_id").alias("group")
     )
     largest = grouped.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    strays = grouped.join(largest, "family").where(F.col("group") != F.col("largest"))
-    visits = strays.select("doc_id", "family", F.explode(F.sequence(F.lit(0), _last_piece())).alias("piece"), "shingles", F.lit(False).alias("own"))
-    own = sets.select("doc_id", "family", _piece().alias("piece"), "shingles", F.lit(True).alias("own"))
-    return own.unionByName(visits).groupBy("family", "piece").applyInArrow(_links_of_strays, "a long, b long")
+    strays = grouped.join(largest, "family").where(F.col("group") != F.col("largest")).select("doc_id", "family", "n")
+    keys = _exploded(prefixes)
+    held = keys.join(members, "doc_id").groupBy("family", "key", "piece").agg(F.max("in_short").alias("held_in_short"))
+    visits = (
+        keys.join(strays, "doc_id").join(held, ["family", "key"]).where("in_short or held_in_short")
+        .groupBy("family", "piece", "doc_id").agg(F.max("n").alias("n")).checkpoint()
+    )
+    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parties"))
+    party = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parties")).cast("int").alias("party")
+    visiting = visits.join(parties, ["family", "piece"]).select("doc_id", "family", "piece", party)
+    visitors = sets.select("doc_id", "family", "shingles").join(visiting, ["doc_id", "family"]).select(
+        "doc_id", "family", "piece", "party", "shingles", F.lit(False).alias("own")
+    )
+    own = sets.select("doc_id", "family", _piece().alias("piece"), "shingles").join(parties, ["family", "piece"]).select(
+        "doc_id", "family", "piece", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"), "shingles", F.lit(True).alias("own")
+    )
+    return own.unionByName(visitors).groupBy("family", "piece", "party").applyInArrow(_links_of_strays, "a long, b long")
 
 
 def _last_piece():
@@ -204,23 +292,34 @@ def _piece():
     return F.pmod(F.xxhash64("doc_id"), _last_piece() + 1).cast("int")
 
 
-def _links_between_similar(texts: DataFrame, families: DataFrame) -> DataFrame:
+def _exploded(prefixes: DataFrame) -> DataFrame:
+    """One row for each key of each document; ``in_short`` tells whether a larger set may meet it there."""
+    return prefixes.select("doc_id", "size", "short", F.posexplode("keys").alias("at", "key")).select(
+        "doc_id", "size", "key", (F.col("at") < F.col("short")).alias("in_short")
+    )
+
+
+def _links_between_similar(texts: DataFrame, families: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
         _shingle_rows, "doc_id long, family long, size long, shingles binary"
     ).checkpoint()
     small, large = sets.where(F.col("size") <= BLOCK_SHINGLES), sets.where(F.col("size") > BLOCK_SHINGLES)
-    whole = small.select("doc_id", "family", "shingles", F.pmod(F.xxhash64("family"), F.lit(shards)).alias("block"))
+    whole = small.select("doc_id", "shingles", "family", F.lit(0).alias("piece"))
     if large.isEmpty():
-        return whole.groupBy("block").applyInArrow(_links_in_block, "a long, b long")
-    block = F.xxhash64("family", "piece").alias("block")
-    dealt = large.withColumn("piece", _piece()).select("doc_id", "family", "shingles", block)
+        return _search_blocks(whole)
+    dealt = large.withColumn("piece", _piece())
     first = F.row_number().over(Window.partitionBy("family").orderBy("doc_id"))
-    pivots = large.withColumn("nth", first).where(F.col("nth") <= PIVOTS).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
-    blocks_ = whole.unionByName(dealt).unionByName(pivots.select("doc_id", "family", "shingles", block))
-    links = blocks_.groupBy("block").applyInArrow(_links_in_block, "a long, b long").checkpoint()
-    return links.unionByName(_search_large_families(large, links))
+    pivots = large.select("doc_id", "family", "size").withColumn("nth", first).where(F.col("nth") <= PIVOTS).select("doc_id", "family")
+    pivots = large.join(pivots.distinct(), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
+    pieces = dealt.unionByName(pivots.select(dealt.columns)).select("doc_id", "shingles", "family", "piece")
+    links = _search_blocks(whole.unionByName(pieces)).checkpoint()
+    return links.unionByName(_search_large_families(large, links, prefixes))
+
+
+def _search_blocks(sets: DataFrame) -> DataFrame:
+    blocks_ = sets.select(F.concat_ws("/", "family", "piece").alias("block"), "doc_id", "shingles")
+    return blocks_.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_links_in_blocks, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -231,16 +330,26 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     share their id's component.  Rows without an id are left out; an empty table gives an empty result.
     """
     texts = id_and_text(docs, id_column, text_column).where("doc_id is not null")
-    sketches = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>").checkpoint()
+    read = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, widespread array<long>, times array<long>").checkpoint()
+    sketches = read.where("doc_id is not null").select("doc_id", "n_shingles", "sum_a", "sum_b")
+    counts = read.where("doc_id is null").select(F.explode(F.arrays_zip("widespread", "times")).alias("c"))
+    # At most WIDESPREAD numbers reach the driver, whatever the corpus.
+    widespread = counts.groupBy("c.widespread").agg(F.sum("c.times").alias("times")).orderBy(F.desc("times"), "widespread").limit(WIDESPREAD)
+    order = Order(np.array([r[0] for r in widespread.collect()][::-1], np.int64).view(np.uint64))
+
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
-    keys = sketches.join(classes, same_set).where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    families = components(keys.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
+    classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    first_ids = classes.select(F.col("first_id").alias("doc_id"))
+    prefixes = texts.mapInArrow(_prefixes(order), "doc_id long, size long, short int, keys array<long>").join(first_ids, "doc_id", "left_semi").checkpoint()
+    keys = _exploded(prefixes)
+    # A larger set meets the smallest that holds the key in its short prefix, and so do all between them.
+    smallest = keys.where("in_short").groupBy("key").agg(F.min(F.struct("size", "doc_id")).alias("s"))
+    met = keys.join(smallest, "key").where("size >= s.size and doc_id <> s.doc_id")
+    families = components(met.select(F.col("doc_id").alias("a"), F.col("s.doc_id").alias("b")))
     shingles = families.join(classes, F.col("node") == F.col("first_id"))
     sizes = shingles.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     families = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
-    similar = components(_links_between_similar(texts, families))
+    similar = components(_links_between_similar(texts, families, prefixes))
     return (
         sketches.join(classes, same_set, "left").join(similar, F.col("first_id") == similar["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

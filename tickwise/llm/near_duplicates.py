@@ -16,7 +16,6 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from heapq import merge
 from itertools import groupby
-from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -150,37 +149,59 @@ def _prefixes(order: Order):
     return run
 
 
-class Postings(dict):
-    """Inverted lists: the documents of each shingle, in the order they were added."""
+class Postings:
+    """Inverted lists: the documents of each shingle, in the order they were added, which is that of their sizes."""
+
+    def __init__(self, sizes: Sequence[int]) -> None:
+        self.sizes, self.early, self.all = sizes, {}, {}
 
     def add(self, document: int, shingles: Sequence[int]) -> None:
-        for s in shingles:
-            self.setdefault(s, []).append(document)
-
-    def search(self, shingles: Sequence[int], sizes: Sequence[int]) -> list[int]:
-        """Added documents similar to a set of shingles (divide, merge, skip)."""
-        least = -(-LEAST_PERCENT * len(shingles) // 100)
-        lists = sorted([self[s] for s in shingles if s in self], key=len)
-        if len(lists) < least:
+        size = self.sizes[document]
+        short = prefix_lengths(size)[0] - (size - len(shingles))
+        for at, s in enumerate(shingles):
+            self.all.setdefault(s, []).append(document)
+            if at < short:
+                self.early.setdefault(s, []).append(document)
+
+    def search(self, document: int, shingles: Sequence[int]) -> list[int]:
+        """Added documents similar to another, no smaller one (divide, merge, skip).
+
+        The short lists of its rarest shingles are merged by a heap.  The other lists are only probed for what that has
+        found, the shorter first, until too many have missed.
+        """
+        size = self.sizes[document]
+        least = -(-LEAST_PERCENT * size // 100)
+        if len(shingles) < least:
             return []
-        long = min(least - 1, int(least / (0.01 * log2(len(lists[-1]) + 1) + 1)))
-        short, probed = lists[: len(lists) - long], lists[len(lists) - long :]
+        short = [self.early[s] for s in shingles[: len(shingles) - least + 1] if s in self.early]
+        lists = [self.all.get(s, ()) for s in shingles] if short else []
         found = []
-        for document, occurrences in groupby(merge(*short)):
-            shared = sum(1 for _ in occurrences)
-            if shared < least - long:
-                continue
-            missing = -(-LEAST_PERCENT * (len(shingles) + sizes[document]) // (100 + LEAST_PERCENT)) - shared
-            for left, p in zip(range(long, 0, -1), probed, strict=True):
-                if not 0 < missing <= left:
+        for other, _ in groupby(merge(*short)):
+            may_miss = len(shingles) - -(-LEAST_PERCENT * (size + self.sizes[other]) // (100 + LEAST_PERCENT))
+            for held in lists:
+                if may_miss < 0:
                     break
-                at = bisect_left(p, document)
-                missing -= at < len(p) and p[at] == document
-            if missing <= 0:
-                found.append(document)
+                at = bisect_left(held, other)
+                may_miss -= at == len(held) or held[at] != other
+            if may_miss >= 0:
+                found.append(other)
         return found
 
 
+def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[list[int]]]:
+    """The order of the sets by size; their sizes; and, so ordered, their shingles as numbers, the rarest first.
+
+    Shingles that stand in one set only are left out, since no search can find them.
+    """
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    sizes = [len(sets[i]) for i in order]
+    _, places, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    numbers = np.empty(len(times), np.int64)
+    numbers[np.argsort(times, kind="stable")] = np.arange(len(times))
+    alone = np.count_nonzero(times == 1)
+    return order, sizes, [np.sort(n[n >= alone]).tolist() for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
+
+
 class _Groups:
     def __init__(self, n: int) -> None:
         self.parent = list(range(n))
@@ -191,31 +212,41 @@ class _Groups:
             i = self.parent[i]
         return i
 
+    def join(self, i: int, others: Sequence[int]) -> None:
+        for j in others:
+            self.parent[self.find(j)] = self.find(i)
+
 
 def similar_groups(sets: Sequence[Sequence[int]]) -> list[int]:
     """The group of each set, where every similar pair is connected.
 
     A set first searches the leaders, one per group so far.  That joins most alike sets without comparing all pairs.
-    If groups then remain beside one of several sets, those outside the largest search all sets, since a link between
-    two groups has an end outside the largest.
+    If groups then remain beside one of several sets, those outside the largest are compared with all sets, since a link
+    between two groups has an end outside the largest.
     """
-    groups, leaders, sizes = _Groups(len(sets)), Postings(), [len(s) for s in sets]
+    order, sizes, sets = _by_size(sets)
+    groups, leaders = _Groups(len(sets)), Postings(sizes)
     for i, s in enumerate(sets):
-        found = leaders.search(s, sizes)
-        for j in found:
-            groups.parent[groups.find(j)] = groups.find(i)
+        found = leaders.search(i, s)
+        groups.join(i, found)
         if not found:
             leaders.add(i, s)
-    roots = Counter(map(groups.find, range(len(sets))))
-    if 1 < len(roots) < len(sets):
-        largest = roots.most_common(1)[0][0]
-        everything = Postings()
+    roots = [groups.find(i) for i in range(len(sets))]
+    counts = Counter(roots)
+    if 1 < len(counts) < len(sets):
+        largest = counts.most_common(1)[0][0]
+        settled, strays = Postings(sizes), Postings(sizes)
         for i, s in enumerate(sets):
-            everything.add(i, s)
-        for i in [i for i in range(len(sets)) if groups.find(i) != largest]:
-            for j in everything.search(sets[i], sizes):
-                groups.parent[groups.find(j)] = groups.find(i)
-    return [groups.find(i) for i in range(len(sets))]
+            groups.join(i, strays.search(i, s))
+            if roots[i] == largest:
+                settled.add(i, s)
+            else:
+                groups.join(i, settled.search(i, s))
+                strays.add(i, s)
+    found = [0] * len(sets)
+    for i, at in enumerate(order):
+        found[at] = order[groups.find(i)]
+    return found
 
 
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -228,7 +259,7 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ids, sets = [], []
         for _, doc_id, shingles in members:
             ids.append(doc_id)
-            sets.append(np.frombuffer(shingles, np.uint64).tolist())
+            sets.append(np.frombuffer(shingles, np.uint64))
         yield _batch([(ids[i], ids[g]) for i, g in enumerate(similar_groups(sets)) if i != g], _LINKS)
 
 
@@ -239,17 +270,14 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _links_of_strays(rows: pa.Table) -> pa.Table:
-    """Links from the visiting documents of a block to its own."""
+    """Links between the visiting documents of a piece and its own."""
     ids, own = rows.column("doc_id").to_pylist(), rows.column("own").to_pylist()
-    sets = [np.frombuffer(s, np.uint64).tolist() for s in rows.column("shingles").to_pylist()]
-    postings, sizes, out = Postings(), [len(s) for s in sets], []
-    for i, s in enumerate(sets):
-        if own[i]:
-            postings.add(i, s)
-    for i, s in enumerate(sets):
-        if not own[i]:
-            out += [(ids[i], ids[j]) for j in postings.search(s, sizes)]
-    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+    order, sizes, sets = _by_size([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
+    sides, out = {True: Postings(sizes), False: Postings(sizes)}, []
+    for i, (at, s) in enumerate(zip(order, sets, strict=True)):
+        out += [(ids[at], ids[order[j]]) for j in sides[not own[at]].search(i, s)]
+        sides[own[at]].add(i, s)
+    return pa.Table.from_batches([_batch(out, _LINKS)])
 
 
 def _search_large_families(sets: DataFrame, links: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -342,9 +370,14 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     first_ids = classes.select(F.col("first_id").alias("doc_id"))
     prefixes = texts.mapInArrow(_prefixes(order), "doc_id long, size long, short int, keys array<long>").join(first_ids, "doc_id", "left_semi").checkpoint()
     keys = _exploded(prefixes)
-    # A larger set meets the smallest that holds the key in its short prefix, and so do all between them.
-    smallest = keys.where("in_short").groupBy("key").agg(F.min(F.struct("size", "doc_id")).alias("s"))
-    met = keys.join(smallest, "key").where("size >= s.size and doc_id <> s.doc_id")
+    # Similar sets differ in size by a factor of 1.25 at most, so they lie in one band of sizes or in two adjacent ones.
+    # Of each key's sets in a band, larger ones meet only the smallest, which connects them all.
+    band = F.floor(F.log(1.26, "size"))
+    smallest = keys.where("in_short").groupBy("key", band.alias("band")).agg(
+        F.min(F.struct("size", "doc_id")).alias("s"), F.max("size").alias("largest")
+    )
+    may_meet = (band - F.col("band")).between(0, 1) & F.expr(f"size >= s.size and 100 * largest >= {LEAST_PERCENT} * size and doc_id <> s.doc_id")
+    met = keys.join(smallest, "key").where(may_meet)
     families = components(met.select(F.col("doc_id").alias("a"), F.col("s.doc_id").alias("b")))
     shingles = families.join(classes, F.col("node") == F.col("first_id"))
     sizes = shingles.groupBy("component").agg(F.sum("n_shingles").alias("size"))

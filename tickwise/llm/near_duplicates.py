@@ -6,7 +6,7 @@
    Whatever such shared keys connect is a family.
 3. Within a family, each document searches the inverted lists of its shingles for documents that occur often enough:
    the many short lists are merged by a heap, and the few long ones only probed for what the merge has found.
-   A family too large for one task is dealt into pieces, and documents visit only pieces that hold one of their keys.
+   A family too large for one task is dealt into pieces, and documents visit only pieces that hold enough of their keys.
 """
 
 from __future__ import annotations
@@ -54,13 +54,13 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield rolling_hash(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
 
 
-def prefix_lengths(n: int) -> tuple[int, int]:
-    """How many of a set's ``n`` first shingles hold the first one shared with any similar set: if that is no smaller, or no larger.
+def prefix_lengths(n: int, k: int = 1) -> tuple[int, int]:
+    """How many first shingles of a set of ``n`` hold the first ``k`` it shares with a similar set: no smaller, or no larger.
 
     Similar sets of n and m <= n shingles share at least 0.8 n and, since 1.8 times their overlap is 0.8 (n + m) or
-    more, at least 8/9 m.  All of these stand at or behind the first shared one.
+    more, at least 8/9 m.  All but k - 1 of these stand at or behind the k-th shared one.
     """
-    return n - -(-2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT)) + 1, n - -(-LEAST_PERCENT * n // 100) + 1
+    return n - -(-2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT)) + k, n - -(-LEAST_PERCENT * n // 100) + k
 
 
 class _Widespread:
@@ -142,7 +142,7 @@ def _prefixes(order: Order):
             rows = []
             for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
                 if len(s):
-                    short, long = prefix_lengths(len(s))
+                    short, long = prefix_lengths(len(s), 1 + len(s) // 20)
                     rows.append((doc_id, len(s), short, order.first(s, long).view(np.int64)))
             yield _batch(rows, _PREFIX)
 
@@ -280,27 +280,26 @@ def _links_of_strays(rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(out, _LINKS)])
 
 
-def _search_large_families(sets: DataFrame, links: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -> DataFrame:
     """Links between pieces of families that were searched in several.
 
     A family's largest group so far stays where it is.  Each document outside it visits the pieces of its family that
-    hold one of its keys.  Many visitors of one piece come in several parties, so that no task holds more than a piece
+    hold enough of its keys.  Many visitors of one piece come in several parties, so that no task holds more than a piece
     and a party.
     """
     found = components(links)
-    members = sets.select("doc_id", "family", _piece().alias("piece"), (F.octet_length("shingles") / 8).cast("long").alias("n")).distinct()
+    members = sets.select("doc_id", "family", _piece().alias("piece")).distinct()
     grouped = members.join(found, members["doc_id"] == found["node"], "left").select(
         members["*"], F.coalesce("component", "doc_id").alias("group")
     )
     largest = grouped.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    strays = grouped.join(largest, "family").where(F.col("group") != F.col("largest")).select("doc_id", "family", "n")
-    keys = _exploded(prefixes)
+    strays = grouped.join(largest, "family").where(F.col("group") != F.col("largest")).select("doc_id", "family")
     held = keys.join(members, "doc_id").groupBy("family", "key", "piece").agg(F.max("in_short").alias("held_in_short"))
     visits = (
         keys.join(strays, "doc_id").join(held, ["family", "key"]).where("in_short or held_in_short")
-        .groupBy("family", "piece", "doc_id").agg(F.max("n").alias("n")).checkpoint()
+        .groupBy("family", "piece", "doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).checkpoint()
     )
-    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parties"))
+    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parties"))
     party = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parties")).cast("int").alias("party")
     visiting = visits.join(parties, ["family", "piece"]).select("doc_id", "family", "piece", party)
     visitors = sets.select("doc_id", "family", "shingles").join(visiting, ["doc_id", "family"]).select(
@@ -327,7 +326,23 @@ def _exploded(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_similar(texts: DataFrame, families: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _shared_keys(prefixes: DataFrame) -> DataFrame:
+    """The keys that several documents hold, of documents with enough of them to be similar to another.
+
+    Two similar sets share 1 + m // 20 keys, m being the smaller size.  As m is at least 0.8 n, that is 1 + n // 25 or
+    more.  Long texts that only quote the same passage fall short of it.
+    """
+    keys = _exploded(prefixes)
+    several = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
+    shared = keys.join(several, "key").checkpoint()
+    enough = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).select("doc_id")
+    return shared.join(enough, "doc_id").select("doc_id", "size", "key", "in_short").checkpoint()
+
+
+_ENOUGH = "n >= 1 + floor(size / 25)"
+
+
+def _links_between_similar(texts: DataFrame, families: DataFrame, keys: DataFrame) -> DataFrame:
     """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
     sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
         _shingle_rows, "doc_id long, family long, size long, shingles binary"
@@ -342,7 +357,7 @@ def _links_between_similar(texts: DataFrame, families: DataFrame, prefixes: Data
     pivots = large.join(pivots.distinct(), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
     pieces = dealt.unionByName(pivots.select(dealt.columns)).select("doc_id", "shingles", "family", "piece")
     links = _search_blocks(whole.unionByName(pieces)).checkpoint()
-    return links.unionByName(_search_large_families(large, links, prefixes))
+    return links.unionByName(_search_large_families(large, links, keys))
 
 
 def _search_blocks(sets: DataFrame) -> DataFrame:
@@ -369,7 +384,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")).checkpoint()
     first_ids = classes.select(F.col("first_id").alias("doc_id"))
     prefixes = texts.mapInArrow(_prefixes(order), "doc_id long, size long, short int, keys array<long>").join(first_ids, "doc_id", "left_semi").checkpoint()
-    keys = _exploded(prefixes)
+    keys = _shared_keys(prefixes)
     # Similar sets differ in size by a factor of 1.25 at most, so they lie in one band of sizes or in two adjacent ones.
     # Of each key's sets in a band, larger ones meet only the smallest, which connects them all.
     band = F.floor(F.log(1.26, "size"))
@@ -382,7 +397,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     shingles = families.join(classes, F.col("node") == F.col("first_id"))
     sizes = shingles.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     families = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
-    similar = components(_links_between_similar(texts, families, prefixes))
+    similar = components(_links_between_similar(texts, families, keys))
     return (
         sketches.join(classes, same_set, "left").join(similar, F.col("first_id") == similar["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

@@ -19,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
@@ -280,6 +280,12 @@ def _links_of_strays(rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(out, _LINKS)])
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpointed rows of numbers, marked for broadcast if they take no more than the session's own limit for that."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if 8 * (1 + len(rows.columns)) * rows.count() <= limit else rows
+
+
 def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -> DataFrame:
     """Links between pieces of families that were searched in several.
 
@@ -299,9 +305,10 @@ def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -
         keys.join(strays, "doc_id").join(held, ["family", "key"]).where("in_short or held_in_short")
         .groupBy("family", "piece", "doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).checkpoint()
     )
-    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parties"))
+    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parties")).checkpoint()
+    parties = _broadcast_if_small(parties)
     party = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parties")).cast("int").alias("party")
-    visiting = visits.join(parties, ["family", "piece"]).select("doc_id", "family", "piece", party)
+    visiting = _broadcast_if_small(visits.join(parties, ["family", "piece"]).select("doc_id", "family", "piece", party).checkpoint())
     visitors = sets.select("doc_id", "family", "shingles").join(visiting, ["doc_id", "family"]).select(
         "doc_id", "family", "piece", "party", "shingles", F.lit(False).alias("own")
     )
@@ -333,10 +340,18 @@ def _shared_keys(prefixes: DataFrame) -> DataFrame:
     more.  Long texts that only quote the same passage fall short of it.
     """
     keys = _exploded(prefixes)
-    several = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    shared = keys.join(several, "key").checkpoint()
-    enough = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).select("doc_id")
-    return shared.join(enough, "doc_id").select("doc_id", "size", "key", "in_short").checkpoint()
+    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Kept as two arrays for each document, which take a fifth of the space of one row for each key.
+    shared = keys.join(several, "key").repartition("doc_id").groupBy("doc_id", "size").agg(
+        F.collect_set(F.when(F.col("in_short"), F.col("key"))).alias("early"),
+        F.collect_set(F.when(~F.col("in_short"), F.col("key"))).alias("late"),
+    )
+    shared = shared.withColumn("n", F.size("early") + F.size("late")).where(_ENOUGH).select("doc_id", "size", "early", "late").checkpoint()
+
+    def marked(keys: str, in_short: bool) -> Column:
+        return F.transform(keys, lambda key: F.struct(key.alias("key"), F.lit(in_short).alias("in_short")))
+
+    return shared.select("doc_id", "size", F.inline(F.concat(marked("early", True), marked("late", False))))
 
 
 _ENOUGH = "n >= 1 + floor(size / 25)"
@@ -344,17 +359,21 @@ _ENOUGH = "n >= 1 + floor(size / 25)"
 
 def _links_between_similar(texts: DataFrame, families: DataFrame, keys: DataFrame) -> DataFrame:
     """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
-    sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
-        _shingle_rows, "doc_id long, family long, size long, shingles binary"
-    ).checkpoint()
-    small, large = sets.where(F.col("size") <= BLOCK_SHINGLES), sets.where(F.col("size") > BLOCK_SHINGLES)
-    whole = small.select("doc_id", "shingles", "family", F.lit(0).alias("piece"))
-    if large.isEmpty():
+
+    def sets(families: DataFrame) -> DataFrame:
+        return texts.join(_broadcast_if_small(families), "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
+            _shingle_rows, "doc_id long, family long, size long, shingles binary"
+        )
+
+    too_large = F.col("size") > BLOCK_SHINGLES
+    whole = sets(families.where(~too_large)).select("doc_id", "shingles", "family", F.lit(0).alias("piece"))
+    if families.where(too_large).isEmpty():
         return _search_blocks(whole)
+    large = sets(families.where(too_large)).checkpoint()
     dealt = large.withColumn("piece", _piece())
     first = F.row_number().over(Window.partitionBy("family").orderBy("doc_id"))
     pivots = large.select("doc_id", "family", "size").withColumn("nth", first).where(F.col("nth") <= PIVOTS).select("doc_id", "family")
-    pivots = large.join(pivots.distinct(), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
+    pivots = large.join(_broadcast_if_small(pivots.distinct().checkpoint()), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
     pieces = dealt.unionByName(pivots.select(dealt.columns)).select("doc_id", "shingles", "family", "piece")
     links = _search_blocks(whole.unionByName(pieces)).checkpoint()
     return links.unionByName(_search_large_families(large, links, keys))
@@ -396,7 +415,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     families = components(met.select(F.col("doc_id").alias("a"), F.col("s.doc_id").alias("b")))
     shingles = families.join(classes, F.col("node") == F.col("first_id"))
     sizes = shingles.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    families = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
+    families = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size").checkpoint()
     similar = components(_links_between_similar(texts, families, keys))
     return (
         sketches.join(classes, same_set, "left").join(similar, F.col("first_id") == similar["node"], "left")

@@ -188,10 +188,11 @@ class Postings:
         return found
 
 
-def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[list[int]]]:
+def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[np.ndarray]]:
     """The order of the sets by size; their sizes; and, so ordered, their shingles as numbers, the rarest first.
 
-    Shingles that stand in one set only are left out, since no search can find them.
+    Shingles that stand in one set only are left out, since no search can find them.  Sets stay arrays until their turn
+    comes, since lists of numbers take ten times the memory.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = [len(sets[i]) for i in order]
@@ -199,7 +200,7 @@ def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[
     numbers = np.empty(len(times), np.int64)
     numbers[np.argsort(times, kind="stable")] = np.arange(len(times))
     alone = np.count_nonzero(times == 1)
-    return order, sizes, [np.sort(n[n >= alone]).tolist() for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
+    return order, sizes, [np.sort(n[n >= alone]).astype(np.int32) for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
 
 
 class _Groups:
@@ -226,7 +227,7 @@ def similar_groups(sets: Sequence[Sequence[int]]) -> list[int]:
     """
     order, sizes, sets = _by_size(sets)
     groups, leaders = _Groups(len(sets)), Postings(sizes)
-    for i, s in enumerate(sets):
+    for i, s in enumerate(map(np.ndarray.tolist, sets)):
         found = leaders.search(i, s)
         groups.join(i, found)
         if not found:
@@ -236,7 +237,7 @@ def similar_groups(sets: Sequence[Sequence[int]]) -> list[int]:
     if 1 < len(counts) < len(sets):
         largest = counts.most_common(1)[0][0]
         settled, strays = Postings(sizes), Postings(sizes)
-        for i, s in enumerate(sets):
+        for i, s in enumerate(map(np.ndarray.tolist, sets)):
             groups.join(i, strays.search(i, s))
             if roots[i] == largest:
                 settled.add(i, s)
@@ -274,7 +275,7 @@ def _links_of_strays(rows: pa.Table) -> pa.Table:
     ids, own = rows.column("doc_id").to_pylist(), rows.column("own").to_pylist()
     order, sizes, sets = _by_size([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
     sides, out = {True: Postings(sizes), False: Postings(sizes)}, []
-    for i, (at, s) in enumerate(zip(order, sets, strict=True)):
+    for i, (at, s) in enumerate(zip(order, map(np.ndarray.tolist, sets), strict=True)):
         out += [(ids[at], ids[order[j]]) for j in sides[not own[at]].search(i, s)]
         sides[own[at]].add(i, s)
     return pa.Table.from_batches([_batch(out, _LINKS)])
@@ -359,17 +360,15 @@ _ENOUGH = "n >= 1 + floor(size / 25)"
 
 def _links_between_similar(texts: DataFrame, families: DataFrame, keys: DataFrame) -> DataFrame:
     """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
-
-    def sets(families: DataFrame) -> DataFrame:
-        return texts.join(_broadcast_if_small(families), "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
-            _shingle_rows, "doc_id long, family long, size long, shingles binary"
-        )
-
+    sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
+        _shingle_rows, "doc_id long, family long, size long, shingles binary"
+    )
     too_large = F.col("size") > BLOCK_SHINGLES
-    whole = sets(families.where(~too_large)).select("doc_id", "shingles", "family", F.lit(0).alias("piece"))
     if families.where(too_large).isEmpty():
-        return _search_blocks(whole)
-    large = sets(families.where(too_large)).checkpoint()
+        return _search_blocks(sets.select("doc_id", "shingles", "family", F.lit(0).alias("piece")))
+    sets = sets.checkpoint()
+    whole = sets.where(~too_large).select("doc_id", "shingles", "family", F.lit(0).alias("piece"))
+    large = sets.where(too_large)
     dealt = large.withColumn("piece", _piece())
     first = F.row_number().over(Window.partitionBy("family").orderBy("doc_id"))
     pivots = large.select("doc_id", "family", "size").withColumn("nth", first).where(F.col("nth") <= PIVOTS).select("doc_id", "family")

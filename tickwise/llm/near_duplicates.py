@@ -40,6 +40,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    """Sorted and without repeats; quicker than ``np.unique`` on short arrays."""
+    shingles = np.sort(shingles)
+    return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer than five words is one shingle."""
     for first, last, block in blocks(texts):
@@ -49,7 +55,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for i in range(last - first):
             a, b = int(block.first[i]), int(block.first[i + 1])
             if b - a >= SHINGLE_WORDS:
-                yield np.unique(shingles[a : b - SHINGLE_WORDS + 1])
+                yield _distinct(shingles[a : b - SHINGLE_WORDS + 1])
             else:
                 yield rolling_hash(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
 

@@ -101,11 +101,16 @@ def window_hashes(text: bytes) -> np.ndarray:
     return rolling_hash(Block(data, np.array([0, len(data)])).hashes(), WINDOW_WORDS)
 
 
-_WINDOWS = pa.schema([("shard", pa.int32()), ("window", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64())])
+_WINDOWS = pa.schema([
+    ("shard", pa.int32()), ("window", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("near", pa.list_(pa.int64())),
+])
 
 
 def _windows_near_phrases(documents: pa.Table, phrases: pa.Table) -> pa.Table:
-    """Each distinct window of a shard that holds a shared phrase, with the first and last document it starts in."""
+    """Each distinct window of a shard that holds a shared phrase, with the first and last document it starts in.
+
+    One more row lists the documents that have such windows (``near``), as no other can lose a passage.
+    """
     hashes, doc_ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     if phrases.num_rows and documents.num_rows:
         automaton, unpack = _automaton(phrases.column("phrase").to_pylist()), zstandard.ZstdDecompressor()
@@ -121,8 +126,13 @@ def _windows_near_phrases(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     new = np.ones(len(window) + 1, bool)
     new[1:-1] = window[1:] != window[:-1]
     first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-    shard = np.full(len(first), documents.column("shard")[0].as_py() if documents.num_rows else 0, np.int32)
-    return pa.Table.from_arrays([pa.array(c) for c in (shard, window[first].view(np.int64), doc_id[first], doc_id[last])], schema=_WINDOWS)
+    if not len(first):
+        return _WINDOWS.empty_table()
+    shard = documents.column("shard")[0].as_py()
+    columns = (np.full(len(first), shard), window[first].view(np.int64), doc_id[first], doc_id[last])
+    found = [pa.array(c, f.type) for c, f in zip(columns, _WINDOWS, strict=False)] + [pa.nulls(len(first), _WINDOWS.field("near").type)]
+    near = [pa.array([c], f.type) for c, f in zip((shard, shard, None, None, np.unique(doc_id)), _WINDOWS, strict=True)]
+    return pa.concat_tables([pa.Table.from_arrays(c, schema=_WINDOWS) for c in (found, near)])
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -141,17 +151,22 @@ def removed_spans(text: bytes, keep: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
-def _without_repeats(documents: pa.Table, owned: pa.Table) -> pa.Table:
+def _without_repeats(documents: pa.Table, owned: pa.Table, changed_only: bool) -> pa.Table:
     """The kept words of a shard's documents, given the windows that a smaller document owns."""
+    near = {doc_id for ids in owned.column("near").drop_null().to_pylist() for doc_id in ids}
+    owned = owned.filter(owned.column("near").is_null())
     hashes = owned.column("window").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes, owners = hashes[order], owned.column("owner").to_numpy()[order]
     unpack, out = zstandard.ZstdDecompressor(), []
     for doc_id, packed in zip(documents.column("doc_id"), documents.column("text"), strict=True):
-        doc_id, text = doc_id.as_py(), unpack.decompress(packed.as_py())
+        doc_id = doc_id.as_py()
+        if changed_only and doc_id not in near:
+            continue
+        text = unpack.decompress(packed.as_py())
         words = text.split()
         removed, spans, digest = 0, [], None
-        if len(hashes) and len(words) >= WINDOW_WORDS:
+        if len(hashes) and doc_id in near and len(words) >= WINDOW_WORDS:
             windows = window_hashes(text)
             at = np.minimum(np.searchsorted(hashes, windows), len(hashes) - 1)
             repeats = np.flatnonzero((hashes[at] == windows) & (owners[at] < doc_id))
@@ -163,6 +178,8 @@ def _without_repeats(documents: pa.Table, owned: pa.Table) -> pa.Table:
             if removed:
                 spans, digest = removed_spans(text, keep), sha256(text).hexdigest()
                 words = list(compress(words, keep.tolist()))
+        if changed_only and not removed:
+            continue
         out.append((doc_id, len(words) + removed, removed, b" ".join(words).decode("utf-8", "replace"), spans, digest))
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True) if out else [()] * len(_KEPT), _KEPT, strict=True)], schema=_KEPT)
 
@@ -174,13 +191,14 @@ def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column("shard"), batch.column("doc_id"), texts], names=["shard", "doc_id", "text"])
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", changed_only: bool = False) -> DataFrame:
     """Each document without the 50-word passages that also start in a document with a smaller id.
 
     Returns ``doc_id, n_words, n_removed``; ``kept``, the words left, joined by single spaces; and ``removed``, the spans of
     the text that go (``start, end`` in code points).  Where there are any, ``text_sha256`` tells the text from others with
     the same id.  Passages are judged on the input, not on what is left.  A null, empty or short text keeps its words.  Rows with the same id are one another's
     equals: neither loses a passage to the other.  Rows without an id are left out.  An empty table gives an empty result.
+    With ``changed_only``, documents that lose nothing are left out too, which saves reading most texts again.
 
     Texts cross the network compressed.  Every exchange is spread over the session's shuffle partitions, and a passage
     that very many documents share is reduced to one row per shard before it is shuffled.
@@ -196,12 +214,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     )
     packed = texts.mapInArrow(_packed_texts, "shard int, doc_id long, text binary")
     windows = packed.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
-        _windows_near_phrases, "shard int, window long, first_doc long, last_doc long"
+        _windows_near_phrases, "shard int, window long, first_doc long, last_doc long, near array<long>"
     )
     owner = F.min("first_doc").over(Window.partitionBy("window"))
-    owned = windows.withColumn("owner", owner).where("owner < last_doc").select("shard", "window", "owner")
+    owned = windows.withColumn("owner", owner).where("owner < last_doc or near is not null").select("shard", "window", "owner", "near")
     return packed.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(
-        _without_repeats,
+        lambda documents, owned: _without_repeats(documents, owned, changed_only),
         "doc_id long, n_words long, n_removed long, kept string, removed array<struct<start: long, end: long>>, text_sha256 string",
     )
 

@@ -35,6 +35,9 @@ REPORTED, WIDESPREAD = 100_000, 300_000
 BLOCK_SHINGLES = 2_000_000
 # Documents of a large family that join each of its blocks, so that alike documents connect across blocks.
 PIVOTS = 32
+# Tables of ids of up to this many rows are sent to every task, so that texts stay where they are; larger ones are
+# joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -289,9 +292,9 @@ def _links_of_strays(rows: pa.Table) -> pa.Table:
 def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -> DataFrame:
     """Links between pieces of families that were searched in several.
 
-    A family's largest group so far stays where it is.  Each document outside it visits the pieces of its family that
-    hold enough of its keys.  Many visitors of one piece come in several parties, so that no task holds more than a piece
-    and a party.
+    A family's largest group so far stays where it is.  Each document outside it visits the other pieces of its family
+    that hold enough of its keys; its own piece has been searched.  Many visitors of one piece come in several parties, so
+    that no task holds more than a piece and a party.
     """
     found = components(links)
     members = sets.select("doc_id", "family", _piece().alias("piece")).distinct()
@@ -299,16 +302,18 @@ def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -
         members["*"], F.coalesce("component", "doc_id").alias("group")
     )
     largest = grouped.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    strays = grouped.join(largest, "family").where(F.col("group") != F.col("largest")).select("doc_id", "family")
-    held = keys.join(members, "doc_id").groupBy("family", "key", "piece").agg(F.max("in_short").alias("held_in_short"))
+    placed = grouped.join(largest, "family").select("doc_id", "family", "piece", (F.col("group") != F.col("largest")).alias("stray"))
+    placed_keys = keys.join(_sent_to_all(placed), "doc_id").checkpoint()
+    held = placed_keys.groupBy("family", "key", F.col("piece").alias("other")).agg(F.max("in_short").alias("held_in_short"))
     visits = (
-        keys.join(strays, "doc_id").join(held, ["family", "key"]).where("in_short or held_in_short")
-        .groupBy("family", "piece", "doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).checkpoint()
+        placed_keys.where("stray").join(held, ["family", "key"]).where("other <> piece and (in_short or held_in_short)")
+        .groupBy("family", F.col("other").alias("piece"), "doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        .where(_ENOUGH).checkpoint()
     )
-    parties = visits.groupBy("family", "piece").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parties"))
+    parties = _sent_to_all(visits.groupBy("family", "piece").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parties")))
     party = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parties")).cast("int").alias("party")
     visiting = visits.join(parties, ["family", "piece"]).select("doc_id", "family", "piece", party)
-    visitors = sets.select("doc_id", "family", "shingles").join(visiting, ["doc_id", "family"]).select(
+    visitors = sets.select("doc_id", "family", "shingles").join(_sent_to_all(visiting), ["doc_id", "family"]).select(
         "doc_id", "family", "piece", "party", "shingles", F.lit(False).alias("own")
     )
     own = sets.select("doc_id", "family", _piece().alias("piece"), "shingles").join(parties, ["family", "piece"]).select(
@@ -317,6 +322,12 @@ def _search_large_families(sets: DataFrame, links: DataFrame, keys: DataFrame) -
     return own.unionByName(visitors).groupBy("family", "piece", "party").applyInArrow(_links_of_strays, "a long, b long")
 
 
+def _sent_to_all(ids: DataFrame) -> DataFrame:
+    """A narrow table, made once and ready to be joined with texts, shingles or keys."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _last_piece():
     return F.floor((F.col("size") - 1) / BLOCK_SHINGLES).cast("int")
 
@@ -336,13 +347,13 @@ def _shared_keys(prefixes: DataFrame) -> DataFrame:
     """The keys that several documents hold, of documents with enough of them to be similar to another.
 
     Two similar sets share 1 + m // 20 keys, m being the smaller size.  As m is at least 0.8 n, that is 1 + n // 25 or
-    more.  Long texts that only quote the same passage fall short of it.
+    more.  Long texts that only quote the same passage fall short of it.  Windows move each key once for either count.
     """
-    keys = _exploded(prefixes)
-    several = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    shared = keys.join(several, "key").checkpoint()
-    enough = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(_ENOUGH).select("doc_id")
-    return shared.join(enough, "doc_id").select("doc_id", "size", "key", "in_short").checkpoint()
+    holders, document = Window.partitionBy("key"), Window.partitionBy("doc_id")
+    keys = _exploded(prefixes).withColumn("a", F.min("doc_id").over(holders)).withColumn("b", F.max("doc_id").over(holders))
+    shared = keys.where("a < b").select("doc_id", "size", "key", "in_short")
+    counted = shared.select(F.struct("*").alias("k"), F.count("*").over(document).alias("n"), F.min("size").over(document).alias("size"))
+    return counted.where(_ENOUGH).select("k.*").checkpoint()
 
 
 _ENOUGH = "n >= 1 + floor(size / 25)"
@@ -350,7 +361,7 @@ _ENOUGH = "n >= 1 + floor(size / 25)"
 
 def _links_between_similar(texts: DataFrame, families: DataFrame, keys: DataFrame) -> DataFrame:
     """Links that connect every similar pair of ``families`` (``doc_id, family, size``, the family's shingles)."""
-    sets = texts.join(families, "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
+    sets = texts.join(_sent_to_all(families), "doc_id").select("doc_id", "text", "family", "size").mapInArrow(
         _shingle_rows, "doc_id long, family long, size long, shingles binary"
     ).checkpoint()
     small, large = sets.where(F.col("size") <= BLOCK_SHINGLES), sets.where(F.col("size") > BLOCK_SHINGLES)
@@ -360,7 +371,7 @@ def _links_between_similar(texts: DataFrame, families: DataFrame, keys: DataFram
     dealt = large.withColumn("piece", _piece())
     first = F.row_number().over(Window.partitionBy("family").orderBy("doc_id"))
     pivots = large.select("doc_id", "family", "size").withColumn("nth", first).where(F.col("nth") <= PIVOTS).select("doc_id", "family")
-    pivots = large.join(pivots.distinct(), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
+    pivots = large.join(_sent_to_all(pivots.distinct()), ["doc_id", "family"]).withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece())))
     pieces = dealt.unionByName(pivots.select(dealt.columns)).select("doc_id", "shingles", "family", "piece")
     links = _search_blocks(whole.unionByName(pieces)).checkpoint()
     return links.unionByName(_search_large_families(large, links, keys))
@@ -389,8 +400,9 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")).checkpoint()
     first_ids = classes.select(F.col("first_id").alias("doc_id"))
-    prefixes = texts.mapInArrow(_prefixes(order), "doc_id long, size long, short int, keys array<long>").join(first_ids, "doc_id", "left_semi").checkpoint()
-    keys = _shared_keys(prefixes)
+    copies = sketches.where("n_shingles > 0").select("doc_id").join(first_ids, "doc_id", "left_anti").distinct()
+    representatives = texts.join(_sent_to_all(copies), "doc_id", "left_anti")
+    keys = _shared_keys(representatives.mapInArrow(_prefixes(order), "doc_id long, size long, short int, keys array<long>"))
     # Similar sets differ in size by a factor of 1.25 at most, so they lie in one band of sizes or in two adjacent ones.
     # Of each key's sets in a band, larger ones meet only the smallest, which connects them all.
     band = F.floor(F.log(1.26, "size"))
@@ -421,6 +433,7 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = docs.select(F.struct("*").alias("row"), own.alias("doc_id"), text.alias("text"))
     if again.isEmpty():
         others = group_near_duplicates(rows).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_id"))
+        others = _sent_to_all(others.distinct())
         return rows.join(others, rows["doc_id"] == others["duplicate_id"], "left_anti").select("row.*")
     rows = rows.withColumn("own_id", F.col("doc_id"))
     several = rows.join(again, rows["doc_id"] == again["id"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -197,10 +197,11 @@ class Postings:
         return found
 
 
-def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[list[int]]]:
+def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[np.ndarray]]:
     """The order of the sets by size; their sizes; and, so ordered, their shingles as numbers, the rarest first.
 
-    Shingles that stand in one set only are left out, since no search can find them.
+    Shingles that stand in one set only are left out, since no search can find them.  The numbers stay packed until a set
+    is searched: as Python objects, those of a whole block would take several times the memory.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = [len(sets[i]) for i in order]
@@ -208,7 +209,7 @@ def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[
     numbers = np.empty(len(times), np.int64)
     numbers[np.argsort(times, kind="stable")] = np.arange(len(times))
     alone = np.count_nonzero(times == 1)
-    return order, sizes, [np.sort(n[n >= alone]).tolist() for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
+    return order, sizes, [np.sort(n[n >= alone]) for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
 
 
 class _Groups:
@@ -235,17 +236,18 @@ def similar_groups(sets: Sequence[Sequence[int]]) -> list[int]:
     """
     order, sizes, sets = _by_size(sets)
     groups, leaders = _Groups(len(sets)), Postings(sizes)
-    for i, s in enumerate(sets):
+    for i, s in enumerate(map(np.ndarray.tolist, sets)):
         found = leaders.search(i, s)
         groups.join(i, found)
         if not found:
             leaders.add(i, s)
+    del leaders
     roots = [groups.find(i) for i in range(len(sets))]
     counts = Counter(roots)
     if 1 < len(counts) < len(sets):
         largest = counts.most_common(1)[0][0]
         settled, strays = Postings(sizes), Postings(sizes)
-        for i, s in enumerate(sets):
+        for i, s in enumerate(map(np.ndarray.tolist, sets)):
             groups.join(i, strays.search(i, s))
             if roots[i] == largest:
                 settled.add(i, s)
@@ -263,12 +265,15 @@ _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect every similar pair of a block.  Rows come sorted by block, and one block is held at a time."""
-    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "doc_id", "shingles")), strict=True))
+    rows = (
+        row for batch in batches
+        for row in zip(batch.column("block").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("shingles"), strict=True)
+    )
     for _, members in groupby(rows, key=lambda row: row[0]):
         ids, sets = [], []
         for _, doc_id, shingles in members:
             ids.append(doc_id)
-            sets.append(np.frombuffer(shingles, np.uint64))
+            sets.append(np.frombuffer(shingles.as_buffer(), np.uint64))
         yield _batch([(ids[i], ids[g]) for i, g in enumerate(similar_groups(sets)) if i != g], _LINKS)
 
 
@@ -281,9 +286,9 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _links_of_strays(rows: pa.Table) -> pa.Table:
     """Links between the visiting documents of a piece and its own."""
     ids, own = rows.column("doc_id").to_pylist(), rows.column("own").to_pylist()
-    order, sizes, sets = _by_size([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
+    order, sizes, sets = _by_size([np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")])
     sides, out = {True: Postings(sizes), False: Postings(sizes)}, []
-    for i, (at, s) in enumerate(zip(order, sets, strict=True)):
+    for i, (at, s) in enumerate(zip(order, map(np.ndarray.tolist, sets), strict=True)):
         out += [(ids[at], ids[order[j]]) for j in sides[not own[at]].search(i, s)]
         sides[own[at]].add(i, s)
     return pa.Table.from_batches([_batch(out, _LINKS)])

@@ -205,11 +205,12 @@ def _by_size(sets: Sequence[Sequence[int]]) -> tuple[list[int], list[int], list[
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = [len(sets[i]) for i in order]
-    _, places, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    shingles, times = np.unique(np.concatenate([sets[i] for i in order]), return_counts=True)
     numbers = np.empty(len(times), np.int64)
     numbers[np.argsort(times, kind="stable")] = np.arange(len(times))
     alone = np.count_nonzero(times == 1)
-    return order, sizes, [np.sort(n[n >= alone]) for n in np.split(numbers[places], np.cumsum(sizes)[:-1])]
+    found = (numbers[np.searchsorted(shingles, sets[i])] for i in order)
+    return order, sizes, [np.sort(n[n >= alone]) for n in found]
 
 
 class _Groups:
